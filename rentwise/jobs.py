@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rentwise.plans import analytics, customer, governance, marts, quality, signals
 from rentwise.plans.warehouse import Warehouse
+from rentwise.streaming import streams
 from rentwise.sources.io import publish_table, read_raw, save_report_csv
 
 SALT_KEY = "spark.rentwise.pseudonym.salt"
@@ -326,3 +327,21 @@ def approx_booking_value_quantiles(spark: SparkSession, source_dir: str) -> Data
 def approx_top_pickup_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     return signals.approx_top_pickup_locations(Warehouse(spark, source_dir).stage_searches)
 
+
+
+# Streaming ------------------------------------------------------------------------------------
+
+def stream_bookings_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_bookings_fact(spark, source_dir)
+
+
+def stream_daily_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_daily_sessions(spark, source_dir)
+
+
+def stream_search_burst_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_search_burst_alerts(spark, source_dir)
+
+
+def stream_sessionize_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_sessionize_events(spark, source_dir)
