@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.plans import analytics, customer, governance, marts, quality, signals
+from rentwise.plans import analytics, customer, daily, governance, incremental, marts, quality, signals
 from rentwise.plans.warehouse import Warehouse
 from rentwise.streaming import streams
 from rentwise.sources.io import publish_table, read_raw, save_report_csv
@@ -345,3 +345,19 @@ def stream_search_burst_alerts(spark: SparkSession, source_dir: str) -> DataFram
 
 def stream_sessionize_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return streams.stream_sessionize_events(spark, source_dir)
+
+
+# Batch orchestration ----------------------------------------------------------------------------
+
+def daily_warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily batch end to end; one row per step with its table, row count and status."""
+    return daily.daily_warehouse_build(spark, source_dir)
+
+
+def incremental_replay_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The booking fact as day-by-day incremental loads over the whole period would leave it,
+    published beside the fully built fact for auditing."""
+    replayed = incremental.replay_bookings_fact(Warehouse(spark, source_dir))
+    published = publish_table(spark, replayed.withColumn("dt_booking", F.to_date("tsp_booked")), "bookings_fact_replay",
+                              ["dt_booking"])
+    return published.select(*marts.BOOKINGS_FACT_COLUMNS)

@@ -207,7 +207,7 @@ class Check:
 
     @property
     def name(self) -> str:
-        return f"{self.kind}__{self.table}__{'__'.join(self.columns)}"
+        return f"{self.layer}__{self.kind}__{self.table}__{'__'.join(self.columns)}"
 
 
 def _nn(layer, table, *cols, severity="error"):

@@ -13,16 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentwise.plans import intermediate, marts, staging
 from rentwise.sources.io import read_raw
+from rentwise.sources.schemas import RAW_TABLES
 from rentwise.plans.marts import AS_OF
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, source_dir: str, as_of: str = AS_OF):
+    def __init__(self, spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                 overrides: dict[str, DataFrame] | None = None):
+        """``overrides`` replaces raw tables (by raw name) or built layers (by property name),
+        for example stored intermediates, or the raw versions known on a replayed day."""
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
+        self._raw_overrides = {k: v for k, v in (overrides or {}).items() if k in RAW_TABLES}
+        self.__dict__.update({k: v for k, v in (overrides or {}).items() if k not in RAW_TABLES})
 
     def raw(self, name: str) -> DataFrame:
+        if name in self._raw_overrides:
+            return self._raw_overrides[name]
         return read_raw(self.spark, self.source_dir, name)
 
     # staging
