@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.plans import analytics, customer, daily, governance, incremental, marts, quality, signals
+from rentwise.plans import analytics, churn, customer, daily, governance, incremental, marts, quality, signals
 from rentwise.plans.warehouse import Warehouse
 from rentwise.streaming import streams
 from rentwise.sources.io import publish_table, read_raw, save_report_csv
@@ -361,3 +361,9 @@ def incremental_replay_bookings(spark: SparkSession, source_dir: str) -> DataFra
     published = publish_table(spark, replayed.withColumn("dt_booking", F.to_date("tsp_booked")), "bookings_fact_replay",
                               ["dt_booking"])
     return published.select(*marts.BOOKINGS_FACT_COLUMNS)
+
+
+def churn_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn probability next month for users active in the latest month (logistic regression)."""
+    wh = Warehouse(spark, source_dir)
+    return churn.churn_propensity(wh.sessions_fact, wh.bookings_fact)
