@@ -263,8 +263,9 @@ def warehouse_tables(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All declared checks over every layer, one row per check with its status."""
-    return quality.quality_report(warehouse_tables(Warehouse(spark, source_dir)))
+    """All declared checks over every layer, one row per check with its status. Each layer is
+    checkpointed once, since many checks read it."""
+    return quality.quality_report(warehouse_tables(Warehouse(spark, source_dir, materialize=True)))
 
 
 def high_value_load_gate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -367,3 +368,12 @@ def churn_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Churn probability next month for users active in the latest month (logistic regression)."""
     wh = Warehouse(spark, source_dir)
     return churn.churn_propensity(wh.sessions_fact, wh.bookings_fact)
+
+
+def campaign_conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.campaign_conversion_funnel(Warehouse(spark, source_dir).sessions_fact)
+
+
+def partner_click_to_booking(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return analytics.partner_click_to_booking(wh.valid_searches, wh.bookings_fact)

@@ -9,15 +9,33 @@ from pyspark.sql import functions as F
 
 from rentwise.operators.dedup import keep_latest
 
-# Largest side, in rows, that is ever shipped whole to every task.
+# Largest side that is ever shipped whole to every task, in rows and in estimated bytes.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
+# Spark's size estimate carries file sizes through filters, projections, windows, aggregates,
+# unions and (as a product) joins, so it bounds the result from above, except across a Generate
+# (explode), whose estimate ignores how many rows each input row yields.
+_UNBOUNDED_ESTIMATE = ("Generate",)
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; above the bound Spark keeps a shuffle join.
 
-    The count reads at most ``max_rows + 1`` rows.
+def _estimated_upper_bound(df: DataFrame) -> int | None:
+    plan = df._jdf.queryExecution().optimizedPlan()
+    if any(op in plan.toString() for op in _UNBOUNDED_ESTIMATE):
+        return None
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its size is proven small; otherwise leave the join to
+    a shuffle.
+
+    When the plan cannot multiply rows, Spark's size estimate bounds it without running a job;
+    otherwise the rows are counted (reading at most ``max_rows + 1``).
     """
+    bound = _estimated_upper_bound(df)
+    if bound is not None and bound <= max_bytes:
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

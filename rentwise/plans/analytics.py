@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from rentwise.functions import round_half_up, safe_div, to_ntz
 from rentwise.operators.stats import zscore_outliers
 from rentwise.plans._sql import with_ctes
-from rentwise.plans.intermediate import BOOKINGS_CHAIN, CANCELLATIONS_CHAIN, count_search_bursts
+from rentwise.plans.intermediate import BOOKINGS_CHAIN, CANCELLATIONS_CHAIN, SEARCHES_CHAIN, count_search_bursts
 from rentwise.plans.marts import BOOKINGS_FACT_CHAIN, SESSIONS_FACT_CHAIN, USERS_CHAIN
 from rentwise.plans.staging import LATEST_BOOKINGS_CTE, STAGE_BOOKINGS_CTE, STAGE_SEARCHES_CTE
 
@@ -254,3 +254,70 @@ SELECT upper(trim(currency_code)) AS currency, CAST(date_trunc('month', tsp_book
        count(*) AS nr_bookings, count(*) FILTER (WHERE is_missing_fx_rate_flag) AS nr_missing_rate,
        max(date_diff('day', rate_date_day, CAST(tsp_booked AS DATE)))::INTEGER AS max_rate_age_days
 FROM valid_bookings_rated GROUP BY 1, 2""")
+
+
+def campaign_conversion_funnel(sessions_fact: DataFrame) -> DataFrame:
+    """Per UTM source and campaign: sessions, sessions with a search and with a confirmed or
+    completed booking, base-currency revenue, and the guarded conversion ratios."""
+    g = sessions_fact.groupBy("utm_source", "utm_campaign").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("has_search_flag").cast(T.LongType()).alias("sessions_with_search"),
+        F.sum("has_valid_booking_flag").cast(T.LongType()).alias("sessions_with_booking"),
+        F.sum("total_revenue_amt").alias("total_revenue_amt"),
+    )
+    return g.select(
+        "*",
+        safe_div("sessions_with_search", "sessions").alias("session_to_search"),
+        safe_div("sessions_with_booking", "sessions").alias("session_to_booking"),
+        safe_div("total_revenue_amt", "sessions").alias("revenue_per_session"),
+    )
+
+
+def partner_click_to_booking(valid_searches: DataFrame, bookings_fact: DataFrame) -> DataFrame:
+    """Per partner: clicks in valid searches, sessions that clicked it, gross bookings, bookings
+    made in a session that clicked it, and bookings per click. Both sides are reduced to one row
+    per partner (or partner and session) before they meet."""
+    clicks = valid_searches.where(F.col("valid_partner_id").isNotNull()).select(
+        F.col("valid_partner_id").alias("partner_id"), "session_id"
+    )
+    per_partner = clicks.groupBy("partner_id").agg(
+        F.count(F.lit(1)).alias("nr_clicks"), F.count_distinct("session_id").alias("nr_clicking_sessions")
+    )
+    gross = bookings_fact.where(F.col("is_gross_booking_flag") == 1)
+    clicked_sessions = clicks.select("partner_id", "session_id").distinct()
+    after_click = gross.join(clicked_sessions, ["partner_id", "session_id"], "left_semi").groupBy("partner_id").agg(
+        F.count(F.lit(1)).alias("nr_bookings_after_click")
+    )
+    booked = gross.groupBy("partner_id").agg(F.count(F.lit(1)).alias("nr_gross_bookings"))
+    partners = per_partner.select("partner_id").union(booked.select("partner_id")).distinct()
+    out = partners.join(per_partner, "partner_id", "left").join(booked, "partner_id", "left").join(after_click, "partner_id", "left")
+    zero = F.lit(0).cast(T.LongType())
+    out = out.select(
+        "partner_id",
+        F.coalesce("nr_clicks", zero).alias("nr_clicks"),
+        F.coalesce("nr_clicking_sessions", zero).alias("nr_clicking_sessions"),
+        F.coalesce("nr_gross_bookings", zero).alias("nr_gross_bookings"),
+        F.coalesce("nr_bookings_after_click", zero).alias("nr_bookings_after_click"),
+    )
+    return out.withColumn("bookings_per_click", safe_div("nr_bookings_after_click", "nr_clicks"))
+
+
+CAMPAIGN_CONVERSION_FUNNEL_SQL = with_ctes(*SESSIONS_FACT_CHAIN, select="""
+SELECT utm_source, utm_campaign, count(*) AS sessions, sum(has_search_flag)::BIGINT AS sessions_with_search,
+       sum(has_valid_booking_flag)::BIGINT AS sessions_with_booking, sum(total_revenue_amt) AS total_revenue_amt,
+       sum(has_search_flag) / count(*) AS session_to_search, sum(has_valid_booking_flag) / count(*) AS session_to_booking,
+       sum(total_revenue_amt) / count(*) AS revenue_per_session
+FROM build_sessions_fact GROUP BY 1, 2""")
+
+PARTNER_CLICK_TO_BOOKING_SQL = with_ctes(*SEARCHES_CHAIN, *BOOKINGS_FACT_CHAIN, ("clicks", """
+SELECT valid_partner_id AS partner_id, session_id FROM build_valid_searches WHERE valid_partner_id IS NOT NULL"""), select="""
+SELECT p.partner_id, coalesce(c.n, 0) AS nr_clicks, coalesce(c.s, 0) AS nr_clicking_sessions,
+       coalesce(g.n, 0) AS nr_gross_bookings, coalesce(a.n, 0) AS nr_bookings_after_click,
+       CASE WHEN coalesce(c.n, 0) > 0 THEN coalesce(a.n, 0) / c.n END AS bookings_per_click
+FROM (SELECT partner_id FROM clicks UNION SELECT partner_id FROM build_bookings_fact WHERE is_gross_booking_flag = 1) p
+LEFT JOIN (SELECT partner_id, count(*) AS n, count(DISTINCT session_id) AS s FROM clicks GROUP BY 1) c USING (partner_id)
+LEFT JOIN (SELECT partner_id, count(*) AS n FROM build_bookings_fact WHERE is_gross_booking_flag = 1 GROUP BY 1) g USING (partner_id)
+LEFT JOIN (SELECT b.partner_id, count(*) AS n FROM build_bookings_fact b
+           WHERE b.is_gross_booking_flag = 1
+             AND EXISTS (SELECT 1 FROM clicks k WHERE k.partner_id = b.partner_id AND k.session_id = b.session_id)
+           GROUP BY 1) a USING (partner_id)""")

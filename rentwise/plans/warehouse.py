@@ -12,19 +12,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rentwise.plans import intermediate, marts, staging
-from rentwise.sources.io import read_raw
+from rentwise.sources.io import checkpointed, read_raw
 from rentwise.sources.schemas import RAW_TABLES
 from rentwise.plans.marts import AS_OF
 
 
 class Warehouse:
     def __init__(self, spark: SparkSession, source_dir: str, as_of: str = AS_OF,
-                 overrides: dict[str, DataFrame] | None = None):
+                 overrides: dict[str, DataFrame] | None = None, materialize: bool = False):
         """``overrides`` replaces raw tables (by raw name) or built layers (by property name),
-        for example stored intermediates, or the raw versions known on a replayed day."""
+        for example stored intermediates, or the raw versions known on a replayed day.
+
+        With ``materialize``, every layer is checkpointed once when first used, for jobs that
+        read many layers many times (checks, the daily batch)."""
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
+        self.materialize = materialize
         self._raw_overrides = {k: v for k, v in (overrides or {}).items() if k in RAW_TABLES}
         self.__dict__.update({k: v for k, v in (overrides or {}).items() if k not in RAW_TABLES})
 
@@ -33,69 +37,72 @@ class Warehouse:
             return self._raw_overrides[name]
         return read_raw(self.spark, self.source_dir, name)
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return checkpointed(self.spark, df) if self.materialize else df
+
     # staging
     @cached_property
     def stage_partners(self) -> DataFrame:
-        return staging.stage_partners(self.raw("raw_partners"))
+        return self._keep(staging.stage_partners(self.raw("raw_partners")))
 
     @cached_property
     def stage_sessions(self) -> DataFrame:
-        return staging.stage_sessions(self.raw("raw_sessions"))
+        return self._keep(staging.stage_sessions(self.raw("raw_sessions")))
 
     @cached_property
     def stage_searches(self) -> DataFrame:
-        return staging.stage_searches(self.raw("raw_searches"))
+        return self._keep(staging.stage_searches(self.raw("raw_searches")))
 
     @cached_property
     def stage_bookings(self) -> DataFrame:
-        return staging.stage_bookings(self.raw("raw_bookings"))
+        return self._keep(staging.stage_bookings(self.raw("raw_bookings")))
 
     @cached_property
     def stage_cancellations(self) -> DataFrame:
-        return staging.stage_cancellations(self.raw("raw_cancellations"))
+        return self._keep(staging.stage_cancellations(self.raw("raw_cancellations")))
 
     @cached_property
     def exchange_rates(self) -> DataFrame:
-        return staging.load_exchange_rates(self.raw("exchange_rates"))
+        return self._keep(staging.load_exchange_rates(self.raw("exchange_rates")))
 
     # intermediate
     @cached_property
     def partners(self) -> DataFrame:
-        return intermediate.build_partners(self.stage_partners)
+        return self._keep(intermediate.build_partners(self.stage_partners))
 
     @cached_property
     def valid_sessions(self) -> DataFrame:
-        return intermediate.build_valid_sessions(self.stage_sessions)
+        return self._keep(intermediate.build_valid_sessions(self.stage_sessions))
 
     @cached_property
     def valid_searches(self) -> DataFrame:
-        return intermediate.build_valid_searches(self.stage_searches, self.valid_sessions, self.partners)
+        return self._keep(intermediate.build_valid_searches(self.stage_searches, self.valid_sessions, self.partners))
 
     @cached_property
     def valid_bookings_with_rate_day(self) -> DataFrame:
-        return intermediate.build_valid_bookings(self.stage_bookings, self.partners, self.exchange_rates, keep_rate_day=True)
+        return self._keep(intermediate.build_valid_bookings(self.stage_bookings, self.partners, self.exchange_rates, keep_rate_day=True))
 
     @cached_property
     def valid_bookings(self) -> DataFrame:
-        return self.valid_bookings_with_rate_day.drop("rate_date_day")
+        return self._keep(self.valid_bookings_with_rate_day.drop("rate_date_day"))
 
     @cached_property
     def cancellations(self) -> DataFrame:
-        return intermediate.build_cancellations(self.stage_cancellations, self.stage_bookings)
+        return self._keep(intermediate.build_cancellations(self.stage_cancellations, self.stage_bookings))
 
     # marts
     @cached_property
     def users_dim(self) -> DataFrame:
-        return marts.build_users_dim(self.valid_sessions)
+        return self._keep(marts.build_users_dim(self.valid_sessions))
 
     @cached_property
     def bookings_fact(self) -> DataFrame:
-        return marts.build_bookings_fact(self.valid_bookings, self.partners, self.valid_sessions, self.cancellations)
+        return self._keep(marts.build_bookings_fact(self.valid_bookings, self.partners, self.valid_sessions, self.cancellations))
 
     @cached_property
     def sessions_fact(self) -> DataFrame:
-        return marts.build_sessions_fact(self.valid_sessions, self.valid_searches, self.valid_bookings, self.as_of)
+        return self._keep(marts.build_sessions_fact(self.valid_sessions, self.valid_searches, self.valid_bookings, self.as_of))
 
     @cached_property
     def funnel_mart(self) -> DataFrame:
-        return marts.build_funnel_mart(self.sessions_fact)
+        return self._keep(marts.build_funnel_mart(self.sessions_fact))

@@ -50,12 +50,28 @@ def read_raw_stream(spark: SparkSession, source_dir: str, name: str, max_files_p
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
 
+def writers_per_partition(spark: SparkSession) -> int:
+    """How many tasks write each table partition: one per 64 shuffle partitions of the session,
+    so a large partition (a busy day) is split over several writers on a big cluster."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 64)
+
+
+def cluster_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Shuffle rows by the partition columns plus a small salt, so that each task writes whole
+    files of few partitions instead of every task writing a file into every partition."""
+    salts = writers_per_partition(df.sparkSession)
+    keys = [F.col(c) for c in partition_by]
+    if salts > 1:
+        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts)))
+    return df.repartition(*keys)
+
+
 def write_table(df: DataFrame, location: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
     """Replace (or append to) a Parquet table, optionally partitioned."""
-    writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(location)
+        df.transform(lambda d: cluster_for_write(d, partition_by)).write.mode(mode).partitionBy(*partition_by).parquet(location)
+    else:
+        df.write.mode(mode).parquet(location)
 
 
 def publish_table(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.sources.io import checkpointed, distinct_values
+from rentwise.sources.io import checkpointed, cluster_for_write, distinct_values
 
 BUCKET = "_key_bucket"
 
@@ -98,7 +98,8 @@ class KeyedParquetTable:
         rows = self._prepare(rows)
         current = self.read()
         if current is None:
-            rows.write.mode("overwrite").partitionBy(self.partition_col).parquet(self.location)
+            cluster_for_write(rows, [self.partition_col]).write.mode("overwrite").partitionBy(self.partition_col).parquet(
+                self.location)
             return
         changed = rows.select(*self.keys)
         if delete_keys is not None:
@@ -114,10 +115,11 @@ class KeyedParquetTable:
         present = set(distinct_values(fresh, self.partition_col))
         if set(touched) - present:
             whole = checkpointed(self.spark, current.where(~in_touched).unionByName(fresh))
-            whole.write.mode("overwrite").partitionBy(self.partition_col).parquet(self.location)
+            cluster_for_write(whole, [self.partition_col]).write.mode("overwrite").partitionBy(self.partition_col).parquet(
+                self.location)
             return
         (
-            fresh.write.mode("overwrite")
+            cluster_for_write(fresh, [self.partition_col]).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition_col)
             .parquet(self.location)
