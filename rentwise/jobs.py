@@ -16,7 +16,7 @@ from rentwise.streaming import streams
 from rentwise.sources.io import publish_table, read_raw, save_report_csv
 
 SALT_KEY = "spark.rentwise.pseudonym.salt"
-DEFAULT_SALT = "rentwise-pseudonym"
+DEFAULT_SALT = governance.DEFAULT_SALT
 
 RAW_NAMES = ["raw_partners", "raw_sessions", "raw_searches", "raw_bookings", "raw_cancellations"]
 

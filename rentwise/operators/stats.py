@@ -9,14 +9,11 @@ from pyspark.sql import functions as F
 def with_global_stats(df: DataFrame, column: str, mean_col: str = "avg_rate", std_col: str = "std_rate") -> DataFrame:
     """Attach the mean and population deviation of ``column`` over all rows to every row.
 
-    The one-row aggregate is joined on a constant key and broadcast, so rows never move.
+    Both are uncorrelated scalar subqueries over one merged aggregation, so rows never move and
+    no join is planned.
     """
-    stats = df.agg(F.avg(column).alias(mean_col), F.stddev_pop(column).alias(std_col)).withColumn("_one", F.lit(1))
-    return (
-        df.withColumn("_one", F.lit(1))
-        .join(F.broadcast(stats), "_one", "left")
-        .drop("_one")
-    )
+    stats = df.agg(F.avg(column).alias(mean_col), F.stddev_pop(column).alias(std_col))
+    return df.select("*", stats.select(mean_col).scalar().alias(mean_col), stats.select(std_col).scalar().alias(std_col))
 
 
 def zscore(value: str, mean: str, std: str):

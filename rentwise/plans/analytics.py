@@ -82,15 +82,16 @@ def glossary_kpis(sessions_fact: DataFrame, bookings_fact: DataFrame) -> DataFra
     s = sessions_fact.agg(
         F.count(F.lit(1)).alias("nr_sessions"),
         F.count_if(F.col("has_valid_booking_flag") == 1).alias("nr_converted_sessions"),
-    ).withColumn("_one", F.lit(1))
+    )
     status = F.col("booking_status")
     gross = status.isin("confirmed", "completed")
     b = bookings_fact.agg(
         F.count_if(gross).alias("nr_gross_bookings"),
         F.avg(F.when(gross, F.col("total_amount_brl_amt"))).alias("avg_ticket_brl"),
         F.count_if(status == "cancelled").alias("nr_cancelled_bookings"),
-    ).withColumn("_one", F.lit(1))
-    return s.join(b, "_one").select(
+    )
+    booking_side = [b.select(c).scalar().alias(c) for c in ("nr_gross_bookings", "avg_ticket_brl", "nr_cancelled_bookings")]
+    return s.select("*", *booking_side).select(
         "nr_sessions",
         "nr_converted_sessions",
         safe_div("nr_converted_sessions", "nr_sessions").alias("conversion_rate"),

@@ -36,14 +36,13 @@ def user_month_features(sessions_fact: DataFrame, bookings_fact: DataFrame) -> D
         "user_id", F.to_date(F.date_trunc("MONTH", "tsp_booked")).alias("month")
     ).agg(F.count(F.lit(1)).alias("bookings"), F.sum("gross_revenue_amt").alias("gross_revenue"))
     first = s.groupBy("user_id").agg(F.min("month").alias("_first_month"))
-    latest = s.agg(F.max("month").alias("_latest")).withColumn("_one", F.lit(1))
+    latest = s.agg(F.max("month").alias("_latest")).scalar()
     nxt = s.select("user_id", F.add_months("month", -1).alias("month"), F.lit(1).alias("_active_next"))
     f = (
         s.join(b, ["user_id", "month"], "left")
         .join(first, "user_id")
         .join(nxt, ["user_id", "month"], "left")
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(latest), "_one")
+        .withColumn("_latest", latest)
     )
     month_end = F.last_day("month")
     return f.select(

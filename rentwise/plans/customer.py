@@ -186,10 +186,10 @@ def cohort_retention(users_dim: DataFrame, sessions_fact: DataFrame, bookings_fa
     size, users with a session that month, retention rate and the month's gross revenue per user."""
     cohort = users_dim.select("user_id", _month("first_session_at").alias("cohort_month"))
     sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    latest = sessions_fact.agg(F.max(_month("dt_session")).alias("_latest")).withColumn("_one", F.lit(1))
-    grid = sizes.withColumn("_one", F.lit(1)).join(F.broadcast(latest), "_one").select(
+    latest = sessions_fact.agg(F.max(_month("dt_session")).alias("_latest")).scalar()
+    grid = sizes.select(
         "cohort_month", "cohort_size",
-        F.explode(F.sequence(F.lit(0), F.months_between("_latest", "cohort_month").cast(T.IntegerType()))).alias("period_index"),
+        F.explode(F.sequence(F.lit(0), F.months_between(latest, "cohort_month").cast(T.IntegerType()))).alias("period_index"),
     )
     period = F.months_between("month", "cohort_month").cast(T.IntegerType()).alias("period_index")
     active = (

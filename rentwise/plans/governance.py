@@ -78,3 +78,16 @@ SELECT partner_id, commission_rate, tier_name, partner_status, e AS valid_from,
        lead(e) OVER (PARTITION BY partner_id ORDER BY e ASC NULLS LAST, commission_rate ASC NULLS LAST,
                      tier_name ASC NULLS LAST, partner_status ASC NULLS LAST) IS NULL AS is_current
 FROM emitted"""
+
+
+def pseudonymized_bookings_sql(salt: str) -> str:
+    """DuckDB form of the published pseudonymised booking columns for a given salt."""
+    quoted = salt.replace("'", "''")
+    return with_ctes(*BOOKINGS_FACT_CHAIN, select=f"""
+SELECT booking_id, CASE WHEN user_id IS NOT NULL THEN sha256('{quoted}' || user_id) END AS user_id, partner_id, tsp_booked,
+       booking_status, gross_revenue_amt
+FROM build_bookings_fact""")
+
+
+DEFAULT_SALT = "rentwise-pseudonym"
+PUBLISH_PSEUDONYMIZED_BOOKINGS_SQL = pseudonymized_bookings_sql(DEFAULT_SALT)

@@ -62,15 +62,11 @@ def approx_top_pickup_locations(stage_searches: DataFrame, min_share: float = 0.
     """Pickup places whose share of staged searches is at least ``min_share``, with their counts.
 
     Counting is a partially aggregated group-by, so popular places are combined before the
-    shuffle; the share is taken against the total row count joined as a one-row side.
+    shuffle; the share is taken against the total row count, a scalar subquery.
     """
     counts = stage_searches.groupBy("pickup_location_name").agg(F.count(F.lit(1)).alias("est_searches"))
-    total = stage_searches.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    return (
-        counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-        .where(F.col("est_searches") >= F.col("_n") * min_share)
-        .select("pickup_location_name", "est_searches")
-    )
+    total = stage_searches.agg(F.count(F.lit(1)).alias("_n")).scalar()
+    return counts.where(F.col("est_searches") >= total * min_share).select("pickup_location_name", "est_searches")
 
 
 # DuckDB reference queries.

@@ -68,13 +68,9 @@ def stage_sessions(raw: DataFrame) -> DataFrame:
 def stage_searches(raw: DataFrame) -> DataFrame:
     """Newest version per search, then rows with a reversed date range dropped (a missing
     drop-off keeps the row); place names title-cased, category lower-cased."""
-    latest = keep_latest(
-        raw,
-        ["search_id"],
-        [newest_first("searched_at"),
-         *tie_breakers(["session_id", "pickup_location", "dropoff_location", "pickup_date", "dropoff_date",
-                        "car_category", "num_results", "partner_id_clicked", "price_shown"])],
-    )
+    # Rows sharing a search id are copies, so the newest-first order needs no tie-breaker and
+    # the scan reads only the columns a job uses.
+    latest = keep_latest(raw, ["search_id"], [newest_first("searched_at")])
     dates_ok = F.col("dropoff_date").isNull() | (F.col("dropoff_date") >= F.col("pickup_date"))
     return latest.where(dates_ok).select(
         "search_id",
@@ -129,12 +125,8 @@ def stage_bookings(raw: DataFrame) -> DataFrame:
 def stage_cancellations(raw: DataFrame) -> DataFrame:
     """Newest version per cancellation id; missing reason, actor and refund status become
     'unknown'. Two cancellations of one booking with different ids both stay."""
-    latest = keep_latest(
-        raw,
-        ["cancellation_id"],
-        [newest_first("cancelled_at"),
-         *tie_breakers(["booking_id", "reason", "cancelled_by", "refund_amount", "refund_status", "days_before_pickup"])],
-    )
+    # Rows sharing a cancellation id are copies: no tie-breaker is needed.
+    latest = keep_latest(raw, ["cancellation_id"], [newest_first("cancelled_at")])
     return latest.select(
         "cancellation_id",
         "booking_id",
@@ -185,10 +177,7 @@ SELECT search_id, session_id, searched_at AS tsp_searched,
        {title_case_sql('dropoff_location')} AS dropoff_location_name,
        pickup_date AS dt_pickup, dropoff_date AS dt_dropoff, lower(car_category) AS car_category_name,
        num_results AS results_qty, partner_id_clicked, price_shown AS price_shown_amt
-FROM (SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY searched_at DESC NULLS FIRST,
-        session_id ASC NULLS LAST, pickup_location ASC NULLS LAST, dropoff_location ASC NULLS LAST,
-        pickup_date ASC NULLS LAST, dropoff_date ASC NULLS LAST, car_category ASC NULLS LAST,
-        num_results ASC NULLS LAST, partner_id_clicked ASC NULLS LAST, price_shown ASC NULLS LAST) AS rn
+FROM (SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY searched_at DESC NULLS FIRST) AS rn
       FROM raw_searches) t
 WHERE rn = 1 AND (dropoff_date IS NULL OR dropoff_date >= pickup_date)""")
 
@@ -215,9 +204,7 @@ STAGE_CANCELLATIONS_CTE = ("stage_cancellations", """
 SELECT cancellation_id, booking_id, cancelled_at AS tsp_cancelled, coalesce(reason, 'unknown') AS cancellation_reason,
        coalesce(cancelled_by, 'unknown') AS cancelled_by, refund_amount AS refund_amount_amt,
        coalesce(refund_status, 'unknown') AS refund_status, days_before_pickup AS days_before_pickup_qty
-FROM (SELECT *, row_number() OVER (PARTITION BY cancellation_id ORDER BY cancelled_at DESC NULLS FIRST,
-        booking_id ASC NULLS LAST, reason ASC NULLS LAST, cancelled_by ASC NULLS LAST, refund_amount ASC NULLS LAST,
-        refund_status ASC NULLS LAST, days_before_pickup ASC NULLS LAST) AS rn
+FROM (SELECT *, row_number() OVER (PARTITION BY cancellation_id ORDER BY cancelled_at DESC NULLS FIRST) AS rn
       FROM raw_cancellations) t
 WHERE rn = 1""")
 
