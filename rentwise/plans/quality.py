@@ -64,12 +64,14 @@ def unaccepted_values(df: DataFrame, table: str, column: str, values: Sequence[s
 
 
 def orphan_keys(child: DataFrame, column: str, parent: DataFrame, field_name: str, relation: str) -> DataFrame:
-    """Non-NULL child values with no parent row, with the number of child rows carrying them."""
+    """Non-NULL child values with no parent row, with the number of child rows carrying them.
+
+    Child rows are counted per value before the anti-join, so a value carried by a large share
+    of the rows reaches the join as one row."""
     parents = parent.select(F.col(field_name).alias(column)).distinct()
-    orphans = child.where(F.col(column).isNotNull()).join(parents, column, "left_anti")
-    return orphans.groupBy(F.col(column).alias("child_value")).agg(F.count(F.lit(1)).alias("nr_rows")).select(
-        F.lit(relation).alias("relation"), "child_value", "nr_rows"
-    )
+    per_value = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("nr_rows"))
+    orphans = per_value.join(parents, column, "left_anti")
+    return orphans.select(F.lit(relation).alias("relation"), F.col(column).alias("child_value"), "nr_rows")
 
 
 def outside_range(c: Column, lo: float | None = None, hi: float | None = None) -> Column:
@@ -310,7 +312,10 @@ def _keyed_failures(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
     elif check.kind == "relationships":
         col = check.columns[0]
         parent = tables[check.params["to"]].select(F.col(check.params["field"]).alias(col)).distinct()
-        failures = df.where(F.col(col).isNotNull()).join(parent, col, "left_anti")
+        per_value = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_rows"))
+        orphans = per_value.join(parent, col, "left_anti")
+        return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast(T.LongType()).alias("nr_failures")).select(
+            F.lit(check.name).alias("check_name"), "nr_failures")
     else:
         raise ValueError(check.kind)
     return failures.agg(F.count(F.lit(1)).alias("nr_failures")).select(F.lit(check.name).alias("check_name"), "nr_failures")

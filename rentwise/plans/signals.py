@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentwise.operators.sessions import sessionize
 from rentwise.operators.stats import zscore
-from rentwise.operators.windows import trailing_stats
+from rentwise.operators.windows import trailing_moments_by_day
 from rentwise.plans._sql import with_ctes
 from rentwise.plans.intermediate import BOOKINGS_CHAIN
 
@@ -19,17 +19,18 @@ def sessionize_events(events: DataFrame, gap: str = "30 MINUTES") -> DataFrame:
     )
 
 
-def rolling_booking_zscore(valid_bookings: DataFrame, window: str = "30 DAYS", threshold: float = 3.0) -> DataFrame:
+def rolling_booking_zscore(valid_bookings: DataFrame, window_days: int = 30, threshold: float = 3.0) -> DataFrame:
     """Per valid booking with a base-currency amount: count, mean and population deviation of the
-    same partner's amounts over [t - window, t], the z-score of its own amount and an outlier flag.
+    same partner's amounts over [t - window_days, t], the z-score of its own amount and an outlier flag.
 
-    Partners are hot keys (the largest holds a fifth of bookings), so the frame is computed in
-    (partner, month) partitions that carry copies of the preceding 30 days.
+    Partners are hot keys (the largest holds a fifth of bookings), so the frame is assembled
+    from per-day sums and two windows inside single partner-days; no task holds a partner's
+    whole month.
     """
     rows = valid_bookings.where(F.col("total_amount_brl_amt").isNotNull() & F.col("tsp_booked").isNotNull()).select(
         "booking_id", "partner_id", "tsp_booked", "total_amount_brl_amt"
     )
-    stats = trailing_stats(rows, ["partner_id"], "tsp_booked", "total_amount_brl_amt", window, bucket_unit="MONTH")
+    stats = trailing_moments_by_day(rows, "partner_id", "tsp_booked", "total_amount_brl_amt", window_days)
     z = zscore("total_amount_brl_amt", "rolling_mean", "rolling_std")
     return stats.select(
         "booking_id", "partner_id", "tsp_booked", "total_amount_brl_amt", "nr_in_window", "rolling_mean", "rolling_std",

@@ -300,3 +300,33 @@ def test_sessionize_gap_of_exactly_thirty_minutes_continues(spark):
                                "event_id long, ts timestamp_ntz, user_id long, event_type string, value double, props string")
     rows = sessionize_events(df).orderBy("user_id", "session_start").collect()
     assert [(r.user_id, r.nr_events, r.total_value) for r in rows] == [(1, 2, 1.0), (1, 2, 2.0), (3, 2, None)]
+
+
+def test_day_split_trailing_moments_equal_brute_force(spark):
+    import math
+    import random
+
+    from rentwise.operators.windows import trailing_moments_by_day
+
+    rng = random.Random(11)
+    base = dt.datetime(2025, 1, 1)
+    rows = []
+    for i in range(500):
+        key = "hot" if i % 3 else rng.choice(["a", "b"])
+        t = base + dt.timedelta(minutes=rng.randrange(60 * 24 * 70))
+        amount = 100.0 if key == "b" else float(rng.choice([99.9, 150.25, 1234.5, 10.01]))
+        rows.append((f"R{i}", key, t, amount))
+    rows.append(("R-tie", "hot", rows[1][2], 55.5))
+    df = spark.createDataFrame(rows, "booking_id string, k string, t timestamp_ntz, v double")
+    got = {r.booking_id: r for r in trailing_moments_by_day(df, "k", "t", "v", 30).collect()}
+    for rid, k, t, v in rows:
+        window = [x for _, k2, t2, x in rows if k2 == k and t - dt.timedelta(days=30) <= t2 <= t]
+        n = len(window)
+        mean = sum(window) / n
+        std = math.sqrt(sum((x - mean) ** 2 for x in window) / n)
+        r = got[rid]
+        assert r.nr_in_window == n
+        assert r.rolling_mean == pytest.approx(mean, rel=1e-9)
+        assert r.rolling_std == pytest.approx(std, rel=1e-6, abs=1e-9)
+        if k == "b":
+            assert r.rolling_std == 0.0
