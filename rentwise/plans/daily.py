@@ -8,6 +8,8 @@ checks run over the stored layers; reports are published only when the high-valu
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +24,19 @@ DIMENSIONS = {"exchange_rates": "exchange_rates_dim", "partners": "partners_dim"
 STAGED = ["stage_partners", "stage_sessions", "stage_searches", "stage_bookings", "stage_cancellations"]
 
 
+def warehouse_prefix(source_dir: str) -> str:
+    """Folder of one warehouse's tables under the output folder, named after its source, so the
+    incremental facts of different sources never mix."""
+    return f"warehouse_{hashlib.md5(source_dir.rstrip('/').encode()).hexdigest()[:10]}"
+
+
 def daily_warehouse_build(spark: SparkSession, source_dir: str, as_of: str = AS_OF, lookback_days: int = 7) -> DataFrame:
     """Run the whole daily batch and return one row per step: table, rows and status."""
     wh = Warehouse(spark, source_dir, as_of)
+    prefix = warehouse_prefix(source_dir)
+
+    def named(table: str) -> str:
+        return f"{prefix}/{table}"
     steps: list[tuple[str, str, DataFrame, str]] = []
 
     for name in STAGED:
@@ -32,32 +44,32 @@ def daily_warehouse_build(spark: SparkSession, source_dir: str, as_of: str = AS_
 
     stored: dict[str, DataFrame] = {}
     for name in INTERMEDIATES:
-        stored[name] = publish_table(spark, getattr(wh, name), f"int_{name}")
+        stored[name] = publish_table(spark, getattr(wh, name), named(f"int_{name}"))
         steps.append(("intermediate", f"int_{name}", stored[name], "built"))
     built = Warehouse(spark, source_dir, as_of, overrides=stored)
 
     for layer, name in DIMENSIONS.items():
-        df = publish_table(spark, getattr(built, layer), name)
+        df = publish_table(spark, getattr(built, layer), named(name))
         steps.append(("dimension", name, df, "built"))
-    dates = publish_table(spark, marts.build_dates_dim(spark), "dates_dim")
+    dates = publish_table(spark, marts.build_dates_dim(spark), named("dates_dim"))
     steps.append(("dimension", "dates_dim", dates, "built"))
 
-    bookings = incremental.bookings_fact_table(spark, table_path(spark, "bookings_fact"))
+    bookings = incremental.bookings_fact_table(spark, table_path(spark, named("bookings_fact")))
     incremental.load_bookings_fact(built, bookings, lookback_days)
-    sessions = incremental.sessions_fact_table(spark, table_path(spark, "sessions_fact"))
+    sessions = incremental.sessions_fact_table(spark, table_path(spark, named("sessions_fact")))
     incremental.load_sessions_fact(built, sessions, lookback_days)
     bookings_fact = bookings.read().select(*marts.BOOKINGS_FACT_COLUMNS)
     sessions_fact = sessions.read().select(*marts.SESSIONS_FACT_COLUMNS)
     steps += [("fact", "bookings_fact", bookings_fact, "loaded"), ("fact", "sessions_fact", sessions_fact, "loaded")]
 
-    mart = publish_table(spark, marts.build_funnel_mart(sessions_fact), "funnel_mart")
+    mart = publish_table(spark, marts.build_funnel_mart(sessions_fact), named("funnel_mart"))
     steps.append(("mart", "funnel_mart", mart, "built"))
 
     tables = {name: getattr(wh, name) for name in STAGED}
     tables.update(stored)
     tables.update({"exchange_rates": built.exchange_rates, "users_dim": built.users_dim, "dates_dim": dates,
                    "bookings_fact": bookings_fact, "sessions_fact": sessions_fact, "funnel_mart": mart})
-    report = publish_table(spark, quality.quality_report(tables), "quality_report")
+    report = publish_table(spark, quality.quality_report(tables), named("quality_report"))
     failing = report.where(F.col("status") != "pass")
     steps.append(("checks", "quality_report", failing, "failing checks"))
 
@@ -73,7 +85,7 @@ def daily_warehouse_build(spark: SparkSession, source_dir: str, as_of: str = AS_
             "partner_cancellation_outliers": analytics.partner_cancellation_outliers(bookings_fact),
         }
         for name, df in reports.items():
-            steps.append(("report", name, save_report_csv(spark, df, name), "published"))
+            steps.append(("report", name, save_report_csv(spark, df, named(name)), "published"))
     else:
         steps.append(("report", "all", spark.range(0), "quarantined: high-value share at or above the limit"))
 

@@ -86,11 +86,12 @@ def save_report_csv(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Compute a report once, save it as CSV with a header, and return the stored result.
 
     The result is checkpointed into the session's reliable checkpoint folder first, so the CSV
-    and the returned DataFrame come from one computation.
+    and the returned DataFrame come from one computation. Part files keep the report's order;
+    a report that grows with the data is not funnelled through one writer.
     """
     checkpoint_dir(spark)
     stored = df.checkpoint(eager=True)
-    stored.coalesce(1).write.mode("overwrite").option("header", True).csv(report_path(spark, name))
+    stored.write.mode("overwrite").option("header", True).csv(report_path(spark, name))
     return stored
 
 
