@@ -417,3 +417,18 @@ LEFT JOIN (SELECT c.cohort_month, date_diff('month', c.cohort_month, date_trunc(
                   sum(b.gross_revenue_amt) AS rev
            FROM build_bookings_fact b JOIN cohorts c USING (user_id) WHERE b.tsp_booked IS NOT NULL
            GROUP BY 1, 2) r ON r.cohort_month = g.cohort_month AND r.p = g.p""")
+
+HEALTH_SCORE_SQL = with_ctes(*SESSIONS_FACT_CHAIN, *BOOKINGS_FACT_CHAIN, ("health_inputs", """
+SELECT s.user_id, DATE '2025-03-31' AS dt_date, s.sessions_30d, coalesce(r.revenue_30d, 0.0) AS revenue_30d,
+       date_diff('day', s.last_day, DATE '2025-03-31')::INTEGER AS recency_days
+FROM (SELECT user_id, count(*) FILTER (WHERE dt_session >= DATE '2025-03-31' - 30) AS sessions_30d, max(dt_session) AS last_day
+      FROM build_sessions_fact WHERE user_id IS NOT NULL AND dt_session <= DATE '2025-03-31' GROUP BY 1) s
+LEFT JOIN (SELECT user_id, sum(gross_revenue_amt) AS revenue_30d FROM build_bookings_fact
+           WHERE user_id IS NOT NULL AND CAST(tsp_booked AS DATE) BETWEEN DATE '2025-03-31' - 30 AND DATE '2025-03-31'
+           GROUP BY 1) r USING (user_id)"""), select="""
+SELECT h.dt_date, h.user_id, h.sessions_30d, h.revenue_30d, h.recency_days,
+       round(100 * (0.4 * greatest(0.0, 1.0 - coalesce(h.recency_days, 30) / 30.0)
+                    + 0.3 * coalesce(CASE WHEN m.max_s > 0 THEN h.sessions_30d / m.max_s END, 0.0)
+                    + 0.3 * coalesce(CASE WHEN m.max_r > 0 THEN greatest(h.revenue_30d, 0.0) / m.max_r END, 0.0)), 2)
+       AS health_score
+FROM health_inputs h, (SELECT max(sessions_30d) AS max_s, max(revenue_30d) AS max_r FROM health_inputs) m""")

@@ -79,7 +79,7 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, partition_by: l
     return the published table as read back (its columns in the order of ``df``)."""
     location = table_path(spark, name)
     write_table(df, location, partition_by)
-    return spark.read.parquet(location).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(location).select(*df.columns)
 
 
 def save_report_csv(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
