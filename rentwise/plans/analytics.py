@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentwise.functions import round_half_up, safe_div, to_ntz
+from rentwise.operators.funnel import funnel
 from rentwise.operators.stats import zscore_outliers
 from rentwise.plans._sql import with_ctes
 from rentwise.plans.intermediate import BOOKINGS_CHAIN, CANCELLATIONS_CHAIN, SEARCHES_CHAIN, count_search_bursts
@@ -260,18 +261,18 @@ FROM valid_bookings_rated GROUP BY 1, 2""")
 def campaign_conversion_funnel(sessions_fact: DataFrame) -> DataFrame:
     """Per UTM source and campaign: sessions, sessions with a search and with a confirmed or
     completed booking, base-currency revenue, and the guarded conversion ratios."""
-    g = sessions_fact.groupBy("utm_source", "utm_campaign").agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.sum("has_search_flag").cast(T.LongType()).alias("sessions_with_search"),
-        F.sum("has_valid_booking_flag").cast(T.LongType()).alias("sessions_with_booking"),
-        F.sum("total_revenue_amt").alias("total_revenue_amt"),
-    )
-    return g.select(
-        "*",
-        safe_div("sessions_with_search", "sessions").alias("session_to_search"),
-        safe_div("sessions_with_booking", "sessions").alias("session_to_booking"),
-        safe_div("total_revenue_amt", "sessions").alias("revenue_per_session"),
-    )
+    measures = {
+        "sessions": F.count(F.lit(1)),
+        "sessions_with_search": F.sum("has_search_flag").cast(T.LongType()),
+        "sessions_with_booking": F.sum("has_valid_booking_flag").cast(T.LongType()),
+        "total_revenue_amt": F.sum("total_revenue_amt"),
+    }
+    ratios = {
+        "session_to_search": ("sessions_with_search", "sessions"),
+        "session_to_booking": ("sessions_with_booking", "sessions"),
+        "revenue_per_session": ("total_revenue_amt", "sessions"),
+    }
+    return funnel(sessions_fact, ["utm_source", "utm_campaign"], measures, ratios)
 
 
 def partner_click_to_booking(valid_searches: DataFrame, bookings_fact: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentwise.functions import flag
-from rentwise.operators.lookup import asof_join, broadcast_if_small
+from rentwise.operators.currency import convert_currency
+from rentwise.operators.lookup import broadcast_if_small
 from rentwise.operators.windows import trailing_count
 from rentwise.plans._sql import with_ctes
 from rentwise.plans.staging import (
@@ -90,32 +91,28 @@ def build_valid_bookings(
 
     ``keep_rate_day`` adds ``rate_date_day``, the date of the rate applied.
     """
-    cur = F.upper(F.trim("currency_code"))
-    base = staged_bookings.withColumn("_cur", cur).withColumn("_day", F.to_date("tsp_booked"))
-    to_base = rates.where(F.col("to_currency_code") == base_currency)
-    priced = asof_join(
-        base, to_base, by=[("_cur", "from_currency_code")], left_on="_day", right_on="date_day",
-        values=["exchange_rate"], matched_on="rate_date_day",
+    priced = convert_currency(
+        staged_bookings, rates, "currency_code", "tsp_booked",
+        {"total_amount_amt": "total_amount_brl_amt", "daily_rate_amt": "daily_rate_brl_amt"},
+        base=base_currency, rate_day_col="rate_date_day",
     )
     active = broadcast_if_small(
         partners.where(F.col("is_active_partner_flag")).select(F.col("partner_id").alias("valid_partner_id")).distinct()
     )
     joined = priced.join(active, priced["partner_id"] == active["valid_partner_id"], "left")
-
-    applied = F.when(F.col("_cur") == base_currency, F.lit(1).cast(T.DecimalType(12, 6))).otherwise(F.col("exchange_rate"))
     out = joined.select(
         *staged_bookings.columns,
         "valid_partner_id",
-        F.col("exchange_rate").cast(T.DecimalType(12, 6)).alias("exchange_rate"),
-        applied.alias("applied_fx_rate"),
+        "exchange_rate",
+        "applied_fx_rate",
         flag(F.col("dt_dropoff") >= F.col("dt_pickup")).alias("is_valid_date_flag"),
         F.col("booking_status").isNotNull().alias("is_valid_revenue_flag"),
         F.col("valid_partner_id").isNotNull().alias("is_valid_partner_flag"),
-        (F.col("total_amount_amt") * applied.cast(T.DoubleType())).alias("total_amount_brl_amt"),
-        (F.col("daily_rate_amt") * applied.cast(T.DoubleType())).alias("daily_rate_brl_amt"),
-        applied.isNull().alias("is_missing_fx_rate_flag"),
+        "total_amount_brl_amt",
+        "daily_rate_brl_amt",
+        "is_missing_fx_rate_flag",
         flag(F.col("total_amount_amt") > high_value_limit).alias("is_outlier_high_value_flag"),
-        F.when(F.col("_cur") != base_currency, F.col("rate_date_day")).alias("rate_date_day"),
+        "rate_date_day",
     )
     out = out.where(F.col("is_valid_date_flag") & F.col("is_valid_revenue_flag") & F.col("is_valid_partner_flag"))
     return out if keep_rate_day else out.drop("rate_date_day")
