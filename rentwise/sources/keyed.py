@@ -82,7 +82,8 @@ class KeyedParquetTable:
         return F.coalesce(cond, F.lit(False))
 
     def rows_matching(self, probe: DataFrame, on: Sequence[str] | None = None) -> DataFrame | None:
-        """Stored rows whose ``on`` columns (the keys by default) match a row of ``probe``."""
+        """Stored rows whose ``on`` columns (the keys by default) match a row of ``probe``; only
+        the partitions those rows can live in are read when ``on`` determines the partition."""
         current = self.read()
         if current is None:
             return None
@@ -91,11 +92,18 @@ class KeyedParquetTable:
         if self.bucketed and on == self.bucket_of:
             touched = distinct_values(probe.select(key_bucket(on, self.buckets).alias(BUCKET)), BUCKET)
             current = current.where(self._in(touched))
+        elif self.partition_col in on:
+            current = current.where(self._in(distinct_values(probe, self.partition_col)))
         return null_safe_join(current, probe, on, "left_semi")
 
-    def upsert(self, rows: DataFrame, delete_keys: DataFrame | None = None) -> None:
-        """Replace stored rows that share a key with ``rows`` or ``delete_keys``; keep the rest."""
+    def upsert(self, rows: DataFrame, delete_keys: DataFrame | None = None, keys_stay: bool = False) -> None:
+        """Replace stored rows that share a key with ``rows`` or ``delete_keys``; keep the rest.
+
+        With ``keys_stay`` a key never changes partition (for example immutable rows partitioned
+        by their own time), so only the partitions of ``rows`` are read, and ``delete_keys`` must
+        carry the partition column. A table bucketed by its own key columns always behaves so."""
         rows = self._prepare(rows)
+        keys_stay = keys_stay or (self.bucketed and set(self.bucket_of) <= set(self.keys))
         current = self.read()
         if current is None:
             cluster_for_write(rows, [self.partition_col]).write.mode("overwrite").partitionBy(self.partition_col).parquet(
@@ -105,8 +113,14 @@ class KeyedParquetTable:
         if delete_keys is not None:
             changed = changed.unionByName(delete_keys.select(*self.keys))
         changed = checkpointed(self.spark, changed.distinct())
-        old_parts = null_safe_join(current, changed, self.keys, "left_semi").select(self.partition_col)
-        touched = distinct_values(old_parts.unionByName(rows.select(self.partition_col)), self.partition_col)
+        if keys_stay:
+            parts = rows.select(self.partition_col)
+            if delete_keys is not None:
+                parts = parts.unionByName(self._prepare(delete_keys).select(self.partition_col))
+            touched = distinct_values(parts, self.partition_col)
+        else:
+            old_parts = null_safe_join(current, changed, self.keys, "left_semi").select(self.partition_col)
+            touched = distinct_values(old_parts.unionByName(rows.select(self.partition_col)), self.partition_col)
         if not touched:
             return
         in_touched = self._in(touched)
