@@ -432,3 +432,38 @@ SELECT h.dt_date, h.user_id, h.sessions_30d, h.revenue_30d, h.recency_days,
                     + 0.3 * coalesce(CASE WHEN m.max_r > 0 THEN greatest(h.revenue_30d, 0.0) / m.max_r END, 0.0)), 2)
        AS health_score
 FROM health_inputs h, (SELECT max(sessions_30d) AS max_s, max(revenue_30d) AS max_r FROM health_inputs) m""")
+
+CUSTOMER_HEALTH_DAILY_SQL = with_ctes(*SESSIONS_FACT_CHAIN, *BOOKINGS_FACT_CHAIN, ("health_days", """
+SELECT coalesce(s.user_id, r.user_id) AS user_id, coalesce(s.dt_date, r.dt_date) AS dt_date, coalesce(s.n_s, 0) AS n_s,
+       coalesce(s.n_q, 0) AS n_q, coalesce(r.rev, 0.0) AS rev, coalesce(r.n_b, 0) AS n_b
+FROM (SELECT user_id, dt_session AS dt_date, count(*) AS n_s, sum(nr_searches) AS n_q
+      FROM build_sessions_fact WHERE user_id IS NOT NULL GROUP BY 1, 2) s
+FULL JOIN (SELECT user_id, CAST(tsp_booked AS DATE) AS dt_date, sum(gross_revenue_amt) AS rev, count(*) AS n_b
+           FROM build_bookings_fact WHERE user_id IS NOT NULL AND tsp_booked IS NOT NULL GROUP BY 1, 2) r
+  ON s.user_id = r.user_id AND s.dt_date = r.dt_date"""), ("health_grid", """
+SELECT user_id, CAST(unnest(generate_series(greatest(first_day, DATE '2024-10-01' - 30)::TIMESTAMP, TIMESTAMP '2025-03-31',
+                                            INTERVAL 1 DAY)) AS DATE) AS dt_date
+FROM (SELECT user_id, min(dt_date) AS first_day FROM health_days GROUP BY 1) f
+WHERE first_day <= DATE '2025-03-31'"""), ("health_windows", """
+SELECT g.user_id, g.dt_date,
+       sum(coalesce(d.n_s, 0)) OVER (PARTITION BY g.user_id ORDER BY g.dt_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)::BIGINT
+            AS sessions_7d,
+       sum(coalesce(d.n_s, 0)) OVER w30::BIGINT AS sessions_30d,
+       sum(coalesce(d.n_q, 0)) OVER w30::BIGINT AS searches_30d,
+       sum(coalesce(d.rev, 0.0)) OVER w30 AS revenue_30d,
+       sum(coalesce(d.n_b, 0)) OVER w30::BIGINT AS bookings_30d,
+       date_diff('day', last_value(CASE WHEN d.n_s > 0 THEN g.dt_date END IGNORE NULLS) OVER (PARTITION BY g.user_id
+                  ORDER BY g.dt_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), g.dt_date)::INTEGER AS recency_days,
+       coalesce(d.rev, 0.0) AS revenue_day
+FROM health_grid g LEFT JOIN health_days d ON d.user_id = g.user_id AND d.dt_date = g.dt_date
+WINDOW w30 AS (PARTITION BY g.user_id ORDER BY g.dt_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)"""), ("health_rows", """
+SELECT *, coalesce(recency_days <= 30, false) AS is_active, recency_days IS NOT NULL AND recency_days > 30 AS is_churned
+FROM health_windows WHERE dt_date >= DATE '2024-10-01'"""), select="""
+SELECT h.dt_date, h.user_id, h.sessions_7d, h.sessions_30d, h.searches_30d, h.revenue_30d, h.bookings_30d, h.recency_days,
+       h.revenue_day, h.is_active, h.is_churned,
+       round(100 * (0.4 * greatest(0.0, 1.0 - coalesce(h.recency_days, 30) / 30.0)
+                    + 0.3 * coalesce(CASE WHEN m.max_s > 0 THEN h.sessions_30d / m.max_s END, 0.0)
+                    + 0.3 * coalesce(CASE WHEN m.max_r > 0 THEN greatest(h.revenue_30d, 0.0) / m.max_r END, 0.0)), 2)
+       AS health_score
+FROM health_rows h JOIN (SELECT dt_date, max(sessions_30d) AS max_s, max(revenue_30d) AS max_r FROM health_rows GROUP BY 1) m
+  USING (dt_date)""")
