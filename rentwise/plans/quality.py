@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from rentwise.functions import flag, title_case
 from rentwise.operators.lookup import broadcast_if_small
 from rentwise.operators.windows import trailing_count
-from rentwise.plans._sql import with_ctes
+from rentwise.plans._sql import title_case_sql, with_ctes
 from rentwise.plans.marts import AS_OF, BOOKINGS_FACT_CHAIN, FUNNEL_CHAIN
 from rentwise.plans.intermediate import PARTNERS_CHAIN
 from rentwise.plans.staging import (
@@ -535,3 +535,42 @@ LEFT JOIN (SELECT booking_id, count(*) AS nr_versions FROM raw_bookings GROUP BY
 WHERE l.total_amount IS NULL OR l.total_amount <= 0 OR l.dropoff_date IS NULL OR l.pickup_date IS NULL
    OR l.dropoff_date < l.pickup_date OR l.status IS NULL OR p.partner_id IS NULL""")
 
+
+
+def _repeated_rows_sql(table: str) -> str:
+    return (f"SELECT coalesce(sum(n - 1), 0) AS nr_rows FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL "
+            f"HAVING count(*) > 1) t")
+
+
+PROFILE_RAW_DEFECTS_SQL = _union_sql([
+    f"SELECT {i} AS defect_id, '{name}' AS defect, '{table}' AS table_name, CAST(({body}) AS BIGINT) AS nr_rows"
+    for i, name, table, body in [
+        (1, "repeated_rows", "raw_sessions", _repeated_rows_sql("raw_sessions")),
+        (1, "repeated_rows", "raw_searches", _repeated_rows_sql("raw_searches")),
+        (1, "repeated_rows", "raw_bookings", _repeated_rows_sql("raw_bookings")),
+        (1, "repeated_rows", "raw_cancellations", _repeated_rows_sql("raw_cancellations")),
+        (2, "device_case_variants", "raw_sessions", "SELECT count(*) FROM raw_sessions WHERE device <> lower(device)"),
+        (3, "country_case_variants", "raw_sessions", "SELECT count(*) FROM raw_sessions WHERE country <> upper(country)"),
+        (4, "sessions_over_24h", "raw_sessions",
+         "SELECT count(*) FROM raw_sessions WHERE (epoch_us(ended_at) - epoch_us(started_at)) // 60000000 > 1440"),
+        (5, "sessions_with_search_bursts", "raw_searches",
+         "SELECT count(DISTINCT session_id) FROM (SELECT session_id, count(*) OVER (PARTITION BY session_id "
+         "ORDER BY searched_at RANGE BETWEEN INTERVAL 5 MINUTE PRECEDING AND CURRENT ROW) AS c FROM raw_searches "
+         "WHERE searched_at IS NOT NULL) t WHERE c >= 50"),
+        (6, "searches_dropoff_before_pickup", "raw_searches",
+         "SELECT count(*) FROM raw_searches WHERE dropoff_date < pickup_date"),
+        (7, "place_case_variants", "raw_searches",
+         f"SELECT count(*) FROM raw_searches WHERE pickup_location <> ({title_case_sql('pickup_location')})"),
+        (8, "bookings_negative_amount", "raw_bookings", "SELECT count(*) FROM raw_bookings WHERE total_amount < 0"),
+        (9, "bookings_zero_amount", "raw_bookings", "SELECT count(*) FROM raw_bookings WHERE total_amount = 0"),
+        (10, "bookings_above_15000", "raw_bookings", "SELECT count(*) FROM raw_bookings WHERE total_amount > 15000"),
+        (11, "users_with_booking_sprees", "raw_bookings",
+         "SELECT count(*) FROM (SELECT user_id, CAST(booked_at AS DATE) FROM raw_bookings WHERE user_id IS NOT NULL "
+         "AND booked_at IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 4) t"),
+        (12, "booking_status_case_variants", "raw_bookings", "SELECT count(*) FROM raw_bookings WHERE status <> lower(status)"),
+        (13, "repeated_rows", "raw_partners", _repeated_rows_sql("raw_partners")),
+        (14, "partner_status_case_variants", "raw_partners", "SELECT count(*) FROM raw_partners WHERE status <> lower(status)"),
+        (15, "cancellations_after_pickup", "raw_cancellations",
+         "SELECT count(*) FROM raw_cancellations WHERE days_before_pickup < 0"),
+    ]
+])
