@@ -433,7 +433,7 @@ SELECT h.dt_date, h.user_id, h.sessions_30d, h.revenue_30d, h.recency_days,
        AS health_score
 FROM health_inputs h, (SELECT max(sessions_30d) AS max_s, max(revenue_30d) AS max_r FROM health_inputs) m""")
 
-CUSTOMER_HEALTH_DAILY_SQL = with_ctes(*SESSIONS_FACT_CHAIN, *BOOKINGS_FACT_CHAIN, ("health_days", """
+HEALTH_GRID_STEPS = (("health_days", """
 SELECT coalesce(s.user_id, r.user_id) AS user_id, coalesce(s.dt_date, r.dt_date) AS dt_date, coalesce(s.n_s, 0) AS n_s,
        coalesce(s.n_q, 0) AS n_q, coalesce(r.rev, 0.0) AS rev, coalesce(r.n_b, 0) AS n_b
 FROM (SELECT user_id, dt_session AS dt_date, count(*) AS n_s, sum(nr_searches) AS n_q
@@ -458,7 +458,9 @@ SELECT g.user_id, g.dt_date,
 FROM health_grid g LEFT JOIN health_days d ON d.user_id = g.user_id AND d.dt_date = g.dt_date
 WINDOW w30 AS (PARTITION BY g.user_id ORDER BY g.dt_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)"""), ("health_rows", """
 SELECT *, coalesce(recency_days <= 30, false) AS is_active, recency_days IS NOT NULL AND recency_days > 30 AS is_churned
-FROM health_windows WHERE dt_date >= DATE '2024-10-01'"""), select="""
+FROM health_windows WHERE dt_date >= DATE '2024-10-01'"""))
+
+CUSTOMER_HEALTH_DAILY_SQL = with_ctes(*SESSIONS_FACT_CHAIN, *BOOKINGS_FACT_CHAIN, *HEALTH_GRID_STEPS, select="""
 SELECT h.dt_date, h.user_id, h.sessions_7d, h.sessions_30d, h.searches_30d, h.revenue_30d, h.bookings_30d, h.recency_days,
        h.revenue_day, h.is_active, h.is_churned,
        round(100 * (0.4 * greatest(0.0, 1.0 - coalesce(h.recency_days, 30) / 30.0)
@@ -467,3 +469,22 @@ SELECT h.dt_date, h.user_id, h.sessions_7d, h.sessions_30d, h.searches_30d, h.re
        AS health_score
 FROM health_rows h JOIN (SELECT dt_date, max(sessions_30d) AS max_s, max(revenue_30d) AS max_r FROM health_rows GROUP BY 1) m
   USING (dt_date)""")
+
+CS_KPIS_DAILY_SQL = with_ctes(*SESSIONS_FACT_CHAIN, *BOOKINGS_FACT_CHAIN, *HEALTH_GRID_STEPS, ("kpi_rows", """
+SELECT dt_date, user_id, is_active, revenue_30d, revenue_day,
+       lag(is_active, 30) OVER (PARTITION BY user_id ORDER BY dt_date) AS was_active,
+       lag(revenue_30d, 30) OVER (PARTITION BY user_id ORDER BY dt_date) AS prev_revenue
+FROM health_rows"""), ("kpi_days", """
+SELECT dt_date, count(*) AS known_users, count(*) FILTER (WHERE is_active) AS active_users,
+       count(*) FILTER (WHERE coalesce(was_active, false)) AS active_before,
+       count(*) FILTER (WHERE coalesce(was_active, false) AND is_active) AS retained_users,
+       sum(CASE WHEN is_active THEN revenue_30d END) AS active_revenue, sum(revenue_day) AS revenue_day,
+       sum(CASE WHEN prev_revenue > 0 THEN revenue_30d - prev_revenue END) AS expansion_revenue
+FROM kpi_rows GROUP BY 1"""), select="""
+SELECT dt_date, active_users, active_before, retained_users, active_before - retained_users AS churned_users,
+       CASE WHEN active_before > 0 THEN (active_before - retained_users) / active_before END AS churn_rate,
+       CASE WHEN active_before > 0 THEN retained_users / active_before END AS retention_rate,
+       CASE WHEN active_users > 0 THEN active_revenue / active_users END AS arpu_30d,
+       sum(revenue_day) OVER (ORDER BY dt_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / known_users AS mean_ltv,
+       coalesce(expansion_revenue, 0.0) AS expansion_revenue
+FROM kpi_days""")
