@@ -1,7 +1,7 @@
 """Staging: one cleaned current version per raw record.
 
 Each function takes the raw DataFrame (read with its declared schema) and returns the staged
-view. The steps keep the source's order of operations: sessions drop bots before choosing the
+view. The order of the steps matters and is fixed: sessions drop bots before choosing the
 newest version, bookings choose the newest version before the amount filter, searches choose
 before the date filter.
 """
