@@ -63,3 +63,26 @@ def test_partner_and_rate_sides_are_broadcast(wh):
     text = physical(wh.valid_bookings)
     assert text.count("BroadcastHashJoin") >= 3
     assert "SortMergeJoin" not in text
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from rentwise.operators.lookup import broadcast_if_small
+
+    small = spark.range(10).withColumnRenamed("id", "k")
+    exploded = spark.range(1).selectExpr("explode(sequence(1, 50)) AS k")
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    left = spark.range(100).withColumnRenamed("id", "k")
+
+    def strategy(side, **bounds):
+        plan = physical(left.join(broadcast_if_small(side, **bounds), "k"))
+        return "broadcast" if "BroadcastHashJoin" in plan else "shuffle"
+
+    # Without a hint the join is Spark's choice; turn its own broadcasting off to see the hint.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert strategy(small) == "broadcast"
+        assert strategy(exploded, max_rows=49, max_bytes=0) == "shuffle"
+        assert strategy(exploded, max_rows=50, max_bytes=0) == "broadcast"
+        assert strategy(big, max_rows=999, max_bytes=0) == "shuffle"
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
