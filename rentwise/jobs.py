@@ -377,3 +377,7 @@ def campaign_conversion_funnel(spark: SparkSession, source_dir: str) -> DataFram
 def partner_click_to_booking(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
     return analytics.partner_click_to_booking(wh.valid_searches, wh.bookings_fact)
+
+
+def partner_daily_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.partner_daily_performance(Warehouse(spark, source_dir).bookings_fact)

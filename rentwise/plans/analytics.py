@@ -323,3 +323,22 @@ LEFT JOIN (SELECT b.partner_id, count(*) AS n FROM build_bookings_fact b
            WHERE b.is_gross_booking_flag = 1
              AND EXISTS (SELECT 1 FROM clicks k WHERE k.partner_id = b.partner_id AND k.session_id = b.session_id)
            GROUP BY 1) a USING (partner_id)""")
+
+
+def partner_daily_performance(bookings_fact: DataFrame) -> DataFrame:
+    """Per partner and booking day: bookings, gross and cancelled bookings, gross and commission
+    revenue in the base currency (missing rates skipped), for partner account reviews."""
+    return bookings_fact.groupBy("partner_id", "partner_name", F.to_date("tsp_booked").alias("dt_booking")).agg(
+        F.count(F.lit(1)).alias("nr_bookings"),
+        F.sum("is_gross_booking_flag").cast(T.LongType()).alias("nr_gross_bookings"),
+        F.sum("is_cancelled_booking_flag").cast(T.LongType()).alias("nr_cancelled_bookings"),
+        F.sum("gross_revenue_brl_amt").alias("gross_revenue_brl"),
+        F.sum("commission_revenue_brl_amt").alias("commission_revenue_brl"),
+    )
+
+
+PARTNER_DAILY_PERFORMANCE_SQL = with_ctes(*BOOKINGS_FACT_CHAIN, select="""
+SELECT partner_id, partner_name, CAST(tsp_booked AS DATE) AS dt_booking, count(*) AS nr_bookings,
+       sum(is_gross_booking_flag)::BIGINT AS nr_gross_bookings, sum(is_cancelled_booking_flag)::BIGINT AS nr_cancelled_bookings,
+       sum(gross_revenue_brl_amt) AS gross_revenue_brl, sum(commission_revenue_brl_amt) AS commission_revenue_brl
+FROM build_bookings_fact GROUP BY 1, 2, 3""")
