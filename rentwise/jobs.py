@@ -381,3 +381,8 @@ def partner_click_to_booking(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def partner_daily_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.partner_daily_performance(Warehouse(spark, source_dir).bookings_fact)
+
+
+def refund_exposure_by_partner(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return analytics.refund_exposure_by_partner(wh.cancellations, wh.stage_bookings)

@@ -342,3 +342,28 @@ SELECT partner_id, partner_name, CAST(tsp_booked AS DATE) AS dt_booking, count(*
        sum(is_gross_booking_flag)::BIGINT AS nr_gross_bookings, sum(is_cancelled_booking_flag)::BIGINT AS nr_cancelled_bookings,
        sum(gross_revenue_brl_amt) AS gross_revenue_brl, sum(commission_revenue_brl_amt) AS commission_revenue_brl
 FROM build_bookings_fact GROUP BY 1, 2, 3""")
+
+
+def refund_exposure_by_partner(cancellations: DataFrame, stage_bookings: DataFrame) -> DataFrame:
+    """Per partner and month of cancellation: cancellations, refunds above the booking total and
+    the excess refunded, late cancellations and all refunds (transaction currencies, as stored)."""
+    partner_of = stage_bookings.select("booking_id", "partner_id")
+    c = cancellations.join(partner_of, "booking_id")
+    excess = F.when(F.col("is_refund_anomaly_flag"), F.col("refund_amount_amt") - F.col("total_amount_amt"))
+    return c.groupBy("partner_id", F.to_date(F.date_trunc("MONTH", "tsp_cancelled")).alias("month")).agg(
+        F.count(F.lit(1)).alias("nr_cancellations"),
+        F.count_if("is_refund_anomaly_flag").alias("nr_refund_anomalies"),
+        F.coalesce(F.sum(excess), F.lit(0.0)).alias("refund_excess_amt"),
+        F.count_if("is_late_cancellation_flag").alias("nr_late_cancellations"),
+        F.sum("refund_amount_amt").alias("total_refund_amt"),
+    )
+
+
+REFUND_EXPOSURE_BY_PARTNER_SQL = with_ctes(*CANCELLATIONS_CHAIN, select="""
+SELECT b.partner_id, CAST(date_trunc('month', c.tsp_cancelled) AS DATE) AS month, count(*) AS nr_cancellations,
+       count(*) FILTER (WHERE c.is_refund_anomaly_flag) AS nr_refund_anomalies,
+       coalesce(sum(CASE WHEN c.is_refund_anomaly_flag THEN c.refund_amount_amt - c.total_amount_amt END), 0.0)
+            AS refund_excess_amt,
+       count(*) FILTER (WHERE c.is_late_cancellation_flag) AS nr_late_cancellations, sum(c.refund_amount_amt) AS total_refund_amt
+FROM build_cancellations c JOIN stage_bookings b USING (booking_id)
+GROUP BY 1, 2""")
