@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rentwise.operators.dedup import keep_latest
 
 # Largest side that is ever shipped whole to every task, in rows and in estimated bytes.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 # Spark's size estimate carries file sizes through filters, projections, windows, aggregates,

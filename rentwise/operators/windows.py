@@ -12,11 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentwise.operators.lookup import broadcast_if_small
-
 _OWN = "_owns_row"
 _BUCKET = "_time_bucket"
 
@@ -27,13 +25,13 @@ def _bucketed(df: DataFrame, ts: str, interval: str, bucket_unit: str) -> DataFr
     reach = ts_col + F.expr(f"INTERVAL {interval}")
     own = df.withColumn(_BUCKET, F.date_trunc(bucket_unit, ts_col)).withColumn(_OWN, F.lit(True))
     later = F.sequence(
-        F.date_trunc(bucket_unit, ts_col),
+        F.date_trunc(bucket_unit, ts_col) + F.expr(f"INTERVAL 1 {bucket_unit}"),
         F.date_trunc(bucket_unit, reach),
         F.expr(f"INTERVAL 1 {bucket_unit}"),
     )
     copies = (
         df.where(ts_col.isNotNull() & (F.date_trunc(bucket_unit, reach) > F.date_trunc(bucket_unit, ts_col)))
-        .withColumn(_BUCKET, F.explode(F.slice(later, 2, 1_000_000)))
+        .withColumn(_BUCKET, F.explode(later))
         .withColumn(_OWN, F.lit(False))
     )
     return own.unionByName(copies)
@@ -97,67 +95,55 @@ def trailing_moments_by_day(
     frame of whole days where one key may hold a large share of all rows.
 
     No task sees more than one (key, day) of rows: the frame splits into the full days between,
-    taken from per-day sums (a series of at most one row per key and calendar day), the part of
-    the row's own day up to t (a running window inside that day), and the part of the day
+    taken from per-day statistics (a series of at most one row per key and calendar day), the part
+    of the row's own day up to t (a running window inside that day), and the part of the day
     ``days`` earlier from t - ``days`` on (a reverse running window inside that day, reached by a
-    probe row carrying ``row_id``). Sums are taken of the value minus the key's mean, so the
-    variance keeps its precision; a variance below the rounding of its second moment is zero.
-    Rows with a NULL time or value are left out.
+    probe row carrying ``row_id``). Each part is described by its count, mean, centred sum of
+    squares and extremes, so merging them keeps the precision of nearly equal values, and the
+    deviation is zero exactly when all values in the frame are equal. Rows with a NULL time or
+    value are left out.
 
     Columns added: ``nr_in_window``, ``<prefix>_mean``, ``<prefix>_std``.
     """
-    rows = df.where(F.col(ts).isNotNull() & F.col(value).isNotNull())
-    shift = broadcast_if_small(rows.groupBy(key).agg(F.avg(value).alias("_shift")))
-    day_no = F.datediff(F.to_date(F.col(ts)), F.lit("1970-01-01").cast("date"))
-    y = rows.join(shift, key).select(
-        *rows.columns, (F.col(value) - F.col("_shift")).alias("_y"), day_no.alias("_day"), F.col("_shift")
-    )
+    day_of = lambda t: F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date"))
+    rows = df.where(F.col(ts).isNotNull() & F.col(value).isNotNull()).withColumns({"_day": day_of(F.col(ts)), "_y": F.col(value)})
 
-    daily = y.groupBy(key, "_day").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("_y").alias("_s1"), F.sum(F.col("_y") * F.col("_y")).alias("_s2")
-    )
+    def described(over=None) -> Column:
+        parts = {"n": F.count("_y"), "mean": F.avg("_y"), "spread": F.var_pop("_y"), "low": F.min("_y"), "high": F.max("_y")}
+        return F.struct(*[(c.over(over) if over is not None else c).alias(name) for name, c in parts.items()])
+
+    daily = rows.groupBy(key, "_day").agg(described().alias("_part"))
     between = Window.partitionBy(key).orderBy("_day").rangeBetween(-(days - 1), -1)
-    full_days = broadcast_if_small(daily.select(
-        key, "_day",
-        F.coalesce(F.sum("_n").over(between), F.lit(0)).alias("_nb"),
-        F.coalesce(F.sum("_s1").over(between), F.lit(0.0)).alias("_s1b"),
-        F.coalesce(F.sum("_s2").over(between), F.lit(0.0)).alias("_s2b"),
-    ))
-
-    reals = y.select(key, ts, "_day", "_y", F.col(row_id).alias("_rid"), F.lit(False).alias("_probe"))
+    full_days = daily.select(key, "_day", F.collect_list("_part").over(between).alias("_between"))
+
+    reals = rows.select(key, ts, "_day", "_y", F.col(row_id).alias("_rid"), F.lit(False).alias("_probe"))
     start = F.col(ts) - F.expr(f"INTERVAL {days} DAYS")
-    probes = y.select(
-        key, start.alias(ts), F.datediff(F.to_date(start), F.lit("1970-01-01").cast("date")).alias("_day"),
-        F.lit(None).cast("double").alias("_y"), F.col(row_id).alias("_rid"), F.lit(True).alias("_probe"),
+    probes = rows.select(
+        key, start.alias(ts), day_of(start).alias("_day"), F.lit(None).cast("double").alias("_y"),
+        F.col(row_id).alias("_rid"), F.lit(True).alias("_probe"),
     )
     both = reals.unionByName(probes)
     upto = Window.partitionBy(key, "_day").orderBy(F.col(ts).asc()).rangeBetween(Window.unboundedPreceding, 0)
     since = Window.partitionBy(key, "_day").orderBy(F.col(ts).desc()).rangeBetween(Window.unboundedPreceding, 0)
-    edges = both.select(
-        "_rid", "_probe",
-        F.count("_y").over(upto).alias("_nc"), F.coalesce(F.sum("_y").over(upto), F.lit(0.0)).alias("_s1c"),
-        F.coalesce(F.sum(F.col("_y") * F.col("_y")).over(upto), F.lit(0.0)).alias("_s2c"),
-        F.count("_y").over(since).alias("_na"), F.coalesce(F.sum("_y").over(since), F.lit(0.0)).alias("_s1a"),
-        F.coalesce(F.sum(F.col("_y") * F.col("_y")).over(since), F.lit(0.0)).alias("_s2a"),
-    )
-    own_day = edges.where(~F.col("_probe")).select("_rid", "_nc", "_s1c", "_s2c")
-    day_before = edges.where(F.col("_probe")).select("_rid", "_na", "_s1a", "_s2a")
+    edges = both.select("_rid", "_probe", described(upto).alias("_upto"), described(since).alias("_since"))
+    own_day = edges.where(~F.col("_probe")).select("_rid", "_upto")
+    day_before = edges.where(F.col("_probe")).select("_rid", "_since")
 
     out = (
-        y.join(own_day, y[row_id] == own_day["_rid"]).drop("_rid")
-        .join(day_before, y[row_id] == day_before["_rid"]).drop("_rid")
-        .join(full_days, [key, "_day"], "left")
+        rows.join(own_day, rows[row_id] == own_day["_rid"]).drop("_rid")
+        .join(day_before, rows[row_id] == day_before["_rid"]).drop("_rid")
+        .join(full_days, [key, "_day"])
     )
-    n = F.col("_nc") + F.col("_na") + F.coalesce(F.col("_nb"), F.lit(0))
-    s1 = F.col("_s1c") + F.col("_s1a") + F.coalesce(F.col("_s1b"), F.lit(0.0))
-    s2 = F.col("_s2c") + F.col("_s2a") + F.coalesce(F.col("_s2b"), F.lit(0.0))
-    mean_y = s1 / n
-    second = s2 / n
-    variance = second - mean_y * mean_y
-    variance = F.when(variance <= second * F.lit(1e-12), F.lit(0.0)).otherwise(variance)
+    parts = F.filter(F.concat("_between", F.array("_upto", "_since")), lambda p: p["n"] > 0)
+    total = lambda of: F.aggregate("_parts", F.lit(0.0), lambda so_far, p: so_far + of(p))
+    out = out.withColumn("_parts", parts).withColumn("_n", total(lambda p: p["n"]))
+    out = out.withColumn("_mean", total(lambda p: p["n"] / F.col("_n") * p["mean"]))
+    spread = total(lambda p: p["n"] * (p["spread"] + (p["mean"] - F.col("_mean")) * (p["mean"] - F.col("_mean")))) / F.col("_n")
+    low = F.array_min(F.transform("_parts", lambda p: p["low"]))
+    equal = low == F.array_max(F.transform("_parts", lambda p: p["high"]))
     return out.select(
         *df.columns,
-        n.cast("long").alias("nr_in_window"),
-        (mean_y + F.col("_shift")).alias(f"{prefix}_mean"),
-        F.sqrt(variance).alias(f"{prefix}_std"),
+        F.col("_n").cast("long").alias("nr_in_window"),
+        F.when(equal, low).otherwise(F.col("_mean")).alias(f"{prefix}_mean"),
+        F.when(equal, F.lit(0.0)).otherwise(F.sqrt(spread)).alias(f"{prefix}_std"),
     )
