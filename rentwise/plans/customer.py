@@ -1,7 +1,7 @@
 """Customer-success metrics over identified users: activity, revenue, retention, value, health.
 
-All metrics read the session and booking facts and the user dimension. Revenue is in the
-transaction currency of each booking unless a column says otherwise.
+All metrics read the session and booking facts and the user dimension. Health scores and the daily
+KPIs add up revenue in BRL; other revenue is in the transaction currency of each booking.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentwise.functions import safe_div
-from rentwise.operators.lookup import broadcast_if_small
 from rentwise.plans._sql import with_ctes
 from rentwise.plans.marts import BOOKINGS_FACT_CHAIN, SESSIONS_FACT_CHAIN, USERS_CHAIN
 
@@ -222,8 +221,9 @@ def customer_health_daily(
     30 days, days since the last session, active (a session within ``window_days``) and churned
     (had one before, none within ``window_days``) flags, and the health score.
 
-    The grid grows as users times days, so it is bounded by the date range; each user's trailing
-    sums are row frames over that user's dense daily rows.
+    Revenue is in BRL, and ``lifetime_revenue`` counts all of it up to the date. The grid grows as
+    users times days, so it is bounded by the date range; each user's trailing sums are row frames
+    over that user's dense daily rows, and older days count through one summary per user.
     """
     lo, hi = F.lit(start_date).cast(T.DateType()), F.lit(end_date).cast(T.DateType())
     sessions = sessions_fact.where(F.col("user_id").isNotNull()).groupBy("user_id", F.col("dt_session").alias("dt_date")).agg(
@@ -231,11 +231,18 @@ def customer_health_daily(
     )
     revenue = bookings_fact.where(F.col("user_id").isNotNull() & F.col("tsp_booked").isNotNull()).groupBy(
         "user_id", F.to_date("tsp_booked").alias("dt_date")
-    ).agg(F.sum("gross_revenue_amt").alias("_revenue"), F.count(F.lit(1)).alias("_bookings"))
+    ).agg(F.sum("gross_revenue_brl_amt").alias("_revenue"), F.count(F.lit(1)).alias("_bookings"))
     daily = sessions.join(revenue, ["user_id", "dt_date"], "full")
-    first = daily.groupBy("user_id").agg(F.min("dt_date").alias("_first"))
+    grid_start = lo - F.expr(f"INTERVAL {window_days} DAYS")
+    older = F.col("dt_date") < grid_start
+    first = daily.groupBy("user_id").agg(
+        F.min("dt_date").alias("_first"),
+        F.max(F.when(older & (F.col("_sessions") > 0), F.col("dt_date"))).alias("_active_before"),
+        F.coalesce(F.sum(F.when(older, F.col("_revenue"))), F.lit(0.0)).alias("_revenue_before"),
+    )
     grid = first.where(F.col("_first") <= hi).select(
-        "user_id", F.explode(F.sequence(F.greatest("_first", lo - F.expr(f"INTERVAL {window_days} DAYS")), hi)).alias("dt_date")
+        "user_id", "_active_before", "_revenue_before",
+        F.explode(F.sequence(F.greatest("_first", grid_start.cast(T.DateType())), hi)).alias("dt_date"),
     )
     g = grid.join(daily, ["user_id", "dt_date"], "left").na.fill(0, ["_sessions", "_searches", "_bookings"]).na.fill(0.0, ["_revenue"])
     w = Window.partitionBy("user_id").orderBy("dt_date")
@@ -253,8 +260,9 @@ def customer_health_daily(
         trailing("_searches", window_days).cast(T.LongType()).alias("searches_30d"),
         trailing("_revenue", window_days).alias("revenue_30d"),
         trailing("_bookings", window_days).cast(T.LongType()).alias("bookings_30d"),
-        F.datediff("dt_date", last_active).alias("recency_days"),
+        F.datediff("dt_date", F.coalesce(last_active, F.col("_active_before"))).alias("recency_days"),
         F.col("_revenue").alias("revenue_day"),
+        (F.col("_revenue_before") + F.sum("_revenue").over(w.rowsBetween(Window.unboundedPreceding, 0))).alias("lifetime_revenue"),
     ).where(F.col("dt_date") >= lo)
     health = health.withColumn("is_active", F.coalesce(F.col("recency_days") <= window_days, F.lit(False))).withColumn(
         "is_churned", F.col("recency_days").isNotNull() & (F.col("recency_days") > window_days)
@@ -266,9 +274,7 @@ def add_health_score(df: DataFrame, window_days: int = 30) -> DataFrame:
     """Health score 0-100: 40% recency (1 on the day of a session, falling linearly to 0 at
     ``window_days``), 30% 30-day sessions and 30% 30-day revenue, each scaled by that date's
     maximum over users."""
-    maxima = broadcast_if_small(
-        df.groupBy("dt_date").agg(F.max("sessions_30d").alias("_max_s"), F.max("revenue_30d").alias("_max_r"))
-    )
+    maxima = df.groupBy("dt_date").agg(F.max("sessions_30d").alias("_max_s"), F.max("revenue_30d").alias("_max_r"))
     recency = F.greatest(F.lit(0.0), 1.0 - F.coalesce(F.col("recency_days"), F.lit(window_days)).cast("double") / window_days)
     freq = F.coalesce(safe_div("sessions_30d", F.when(F.col("_max_s") > 0, F.col("_max_s"))), F.lit(0.0))
     value = F.coalesce(safe_div(F.greatest("revenue_30d", F.lit(0.0)), F.when(F.col("_max_r") > 0, F.col("_max_r"))), F.lit(0.0))
@@ -279,18 +285,19 @@ def add_health_score(df: DataFrame, window_days: int = 30) -> DataFrame:
 def health_score(
     sessions_fact: DataFrame, bookings_fact: DataFrame, as_of_date: str = ACTIVITY_END, window_days: int = 30
 ) -> DataFrame:
-    """Each identified user's health score on ``as_of_date`` from the trailing ``window_days``:
-    recency, session frequency and revenue, with the components shown."""
+    """Each identified user's health score on ``as_of_date`` from the trailing ``window_days``, that
+    date included: recency, session frequency and revenue in BRL, with the components shown. It
+    equals the score of that date in ``customer_health_daily``."""
     d = F.lit(as_of_date).cast(T.DateType())
-    since = F.date_sub(d, window_days)
+    since = F.date_sub(d, window_days - 1)
     s = sessions_fact.where(F.col("user_id").isNotNull() & (F.col("dt_session") <= d)).groupBy("user_id").agg(
         F.count_if(F.col("dt_session") >= since).alias("sessions_30d"), F.max("dt_session").alias("_last")
     )
-    r = bookings_fact.where(
-        F.col("user_id").isNotNull() & (F.to_date("tsp_booked") <= d) & (F.to_date("tsp_booked") >= since)
-    ).groupBy("user_id").agg(F.sum("gross_revenue_amt").alias("revenue_30d"))
-    users = s.join(r, "user_id", "left").select(
-        "user_id", F.lit(as_of_date).cast(T.DateType()).alias("dt_date"), "sessions_30d",
+    r = bookings_fact.where(F.col("user_id").isNotNull() & (F.to_date("tsp_booked") <= d)).groupBy("user_id").agg(
+        F.sum(F.when(F.to_date("tsp_booked") >= since, F.col("gross_revenue_brl_amt"))).alias("revenue_30d")
+    )
+    users = s.join(r, "user_id", "full").select(
+        "user_id", F.lit(as_of_date).cast(T.DateType()).alias("dt_date"), F.coalesce("sessions_30d", F.lit(0)).alias("sessions_30d"),
         F.coalesce("revenue_30d", F.lit(0.0)).alias("revenue_30d"), F.datediff(d, "_last").alias("recency_days"),
     )
     return add_health_score(users, window_days)
@@ -299,33 +306,30 @@ def health_score(
 def cs_kpis_daily(health: DataFrame, window_days: int = 30) -> DataFrame:
     """Daily customer-success KPIs from the health grid, each date compared with ``window_days``
     earlier: active users, churned and retained users among those active then, churn and
-    retention rates, ARPU over the trailing window, mean cumulative lifetime value of the users
-    known so far, and expansion revenue of users who had revenue in the earlier window."""
+    retention rates, ARPU over the trailing window, mean lifetime value of the users known so far
+    over all their history, and expansion revenue of users who had revenue in the earlier window."""
     w = Window.partitionBy("user_id").orderBy("dt_date")
     g = health.select(
-        "user_id", "dt_date", "is_active", "revenue_30d", "revenue_day",
+        "user_id", "dt_date", "is_active", "revenue_30d", "lifetime_revenue",
         F.lag("is_active", window_days).over(w).alias("_was_active"),
         F.lag("revenue_30d", window_days).over(w).alias("_prev_revenue"),
     )
     was_active = F.coalesce("_was_active", F.lit(False))
     daily = g.groupBy("dt_date").agg(
-        F.count(F.lit(1)).alias("known_users"),
         F.count_if("is_active").alias("active_users"),
         F.count_if(was_active).alias("active_before"),
         F.count_if(was_active & F.col("is_active")).alias("retained_users"),
         F.sum(F.when(F.col("is_active"), F.col("revenue_30d"))).alias("_active_revenue"),
-        F.sum("revenue_day").alias("_revenue_day"),
+        F.avg("lifetime_revenue").alias("mean_ltv"),
         F.sum(F.when(F.col("_prev_revenue") > 0, F.col("revenue_30d") - F.col("_prev_revenue"))).alias("expansion_revenue"),
     )
-    # One row per date: the running total is a window over the daily series, not over users.
-    cumulative = F.sum("_revenue_day").over(Window.orderBy("dt_date").rowsBetween(Window.unboundedPreceding, 0))
     return daily.select(
         "dt_date", "active_users", "active_before", "retained_users",
         (F.col("active_before") - F.col("retained_users")).alias("churned_users"),
         safe_div(F.col("active_before") - F.col("retained_users"), "active_before").alias("churn_rate"),
         safe_div("retained_users", "active_before").alias("retention_rate"),
         safe_div("_active_revenue", "active_users").alias("arpu_30d"),
-        safe_div(cumulative, "known_users").alias("mean_ltv"),
+        "mean_ltv",
         F.coalesce("expansion_revenue", F.lit(0.0)).alias("expansion_revenue"),
     )
 
@@ -419,12 +423,12 @@ LEFT JOIN (SELECT c.cohort_month, date_diff('month', c.cohort_month, date_trunc(
            GROUP BY 1, 2) r ON r.cohort_month = g.cohort_month AND r.p = g.p""")
 
 HEALTH_SCORE_SQL = with_ctes(*SESSIONS_FACT_CHAIN, *BOOKINGS_FACT_CHAIN, ("health_inputs", """
-SELECT s.user_id, DATE '2025-03-31' AS dt_date, s.sessions_30d, coalesce(r.revenue_30d, 0.0) AS revenue_30d,
+SELECT user_id, DATE '2025-03-31' AS dt_date, coalesce(s.sessions_30d, 0) AS sessions_30d, coalesce(r.revenue_30d, 0.0) AS revenue_30d,
        date_diff('day', s.last_day, DATE '2025-03-31')::INTEGER AS recency_days
-FROM (SELECT user_id, count(*) FILTER (WHERE dt_session >= DATE '2025-03-31' - 30) AS sessions_30d, max(dt_session) AS last_day
+FROM (SELECT user_id, count(*) FILTER (WHERE dt_session >= DATE '2025-03-31' - 29) AS sessions_30d, max(dt_session) AS last_day
       FROM build_sessions_fact WHERE user_id IS NOT NULL AND dt_session <= DATE '2025-03-31' GROUP BY 1) s
-LEFT JOIN (SELECT user_id, sum(gross_revenue_amt) AS revenue_30d FROM build_bookings_fact
-           WHERE user_id IS NOT NULL AND CAST(tsp_booked AS DATE) BETWEEN DATE '2025-03-31' - 30 AND DATE '2025-03-31'
+FULL JOIN (SELECT user_id, sum(gross_revenue_brl_amt) FILTER (WHERE CAST(tsp_booked AS DATE) >= DATE '2025-03-31' - 29)
+                  AS revenue_30d FROM build_bookings_fact WHERE user_id IS NOT NULL AND CAST(tsp_booked AS DATE) <= DATE '2025-03-31'
            GROUP BY 1) r USING (user_id)"""), select="""
 SELECT h.dt_date, h.user_id, h.sessions_30d, h.revenue_30d, h.recency_days,
        round(100 * (0.4 * greatest(0.0, 1.0 - coalesce(h.recency_days, 30) / 30.0)
@@ -438,10 +442,10 @@ SELECT coalesce(s.user_id, r.user_id) AS user_id, coalesce(s.dt_date, r.dt_date)
        coalesce(s.n_q, 0) AS n_q, coalesce(r.rev, 0.0) AS rev, coalesce(r.n_b, 0) AS n_b
 FROM (SELECT user_id, dt_session AS dt_date, count(*) AS n_s, sum(nr_searches) AS n_q
       FROM build_sessions_fact WHERE user_id IS NOT NULL GROUP BY 1, 2) s
-FULL JOIN (SELECT user_id, CAST(tsp_booked AS DATE) AS dt_date, sum(gross_revenue_amt) AS rev, count(*) AS n_b
+FULL JOIN (SELECT user_id, CAST(tsp_booked AS DATE) AS dt_date, sum(gross_revenue_brl_amt) AS rev, count(*) AS n_b
            FROM build_bookings_fact WHERE user_id IS NOT NULL AND tsp_booked IS NOT NULL GROUP BY 1, 2) r
   ON s.user_id = r.user_id AND s.dt_date = r.dt_date"""), ("health_grid", """
-SELECT user_id, CAST(unnest(generate_series(greatest(first_day, DATE '2024-10-01' - 30)::TIMESTAMP, TIMESTAMP '2025-03-31',
+SELECT user_id, CAST(unnest(generate_series(first_day::TIMESTAMP, TIMESTAMP '2025-03-31',
                                             INTERVAL 1 DAY)) AS DATE) AS dt_date
 FROM (SELECT user_id, min(dt_date) AS first_day FROM health_days GROUP BY 1) f
 WHERE first_day <= DATE '2025-03-31'"""), ("health_windows", """
@@ -454,7 +458,8 @@ SELECT g.user_id, g.dt_date,
        sum(coalesce(d.n_b, 0)) OVER w30::BIGINT AS bookings_30d,
        date_diff('day', last_value(CASE WHEN d.n_s > 0 THEN g.dt_date END IGNORE NULLS) OVER (PARTITION BY g.user_id
                   ORDER BY g.dt_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), g.dt_date)::INTEGER AS recency_days,
-       coalesce(d.rev, 0.0) AS revenue_day
+       coalesce(d.rev, 0.0) AS revenue_day,
+       sum(coalesce(d.rev, 0.0)) OVER (PARTITION BY g.user_id ORDER BY g.dt_date ROWS UNBOUNDED PRECEDING) AS lifetime_revenue
 FROM health_grid g LEFT JOIN health_days d ON d.user_id = g.user_id AND d.dt_date = g.dt_date
 WINDOW w30 AS (PARTITION BY g.user_id ORDER BY g.dt_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)"""), ("health_rows", """
 SELECT *, coalesce(recency_days <= 30, false) AS is_active, recency_days IS NOT NULL AND recency_days > 30 AS is_churned
@@ -462,7 +467,7 @@ FROM health_windows WHERE dt_date >= DATE '2024-10-01'"""))
 
 CUSTOMER_HEALTH_DAILY_SQL = with_ctes(*SESSIONS_FACT_CHAIN, *BOOKINGS_FACT_CHAIN, *HEALTH_GRID_STEPS, select="""
 SELECT h.dt_date, h.user_id, h.sessions_7d, h.sessions_30d, h.searches_30d, h.revenue_30d, h.bookings_30d, h.recency_days,
-       h.revenue_day, h.is_active, h.is_churned,
+       h.revenue_day, h.lifetime_revenue, h.is_active, h.is_churned,
        round(100 * (0.4 * greatest(0.0, 1.0 - coalesce(h.recency_days, 30) / 30.0)
                     + 0.3 * coalesce(CASE WHEN m.max_s > 0 THEN h.sessions_30d / m.max_s END, 0.0)
                     + 0.3 * coalesce(CASE WHEN m.max_r > 0 THEN greatest(h.revenue_30d, 0.0) / m.max_r END, 0.0)), 2)
@@ -471,20 +476,20 @@ FROM health_rows h JOIN (SELECT dt_date, max(sessions_30d) AS max_s, max(revenue
   USING (dt_date)""")
 
 CS_KPIS_DAILY_SQL = with_ctes(*SESSIONS_FACT_CHAIN, *BOOKINGS_FACT_CHAIN, *HEALTH_GRID_STEPS, ("kpi_rows", """
-SELECT dt_date, user_id, is_active, revenue_30d, revenue_day,
+SELECT dt_date, user_id, is_active, revenue_30d, lifetime_revenue,
        lag(is_active, 30) OVER (PARTITION BY user_id ORDER BY dt_date) AS was_active,
        lag(revenue_30d, 30) OVER (PARTITION BY user_id ORDER BY dt_date) AS prev_revenue
 FROM health_rows"""), ("kpi_days", """
-SELECT dt_date, count(*) AS known_users, count(*) FILTER (WHERE is_active) AS active_users,
+SELECT dt_date, count(*) FILTER (WHERE is_active) AS active_users,
        count(*) FILTER (WHERE coalesce(was_active, false)) AS active_before,
        count(*) FILTER (WHERE coalesce(was_active, false) AND is_active) AS retained_users,
-       sum(CASE WHEN is_active THEN revenue_30d END) AS active_revenue, sum(revenue_day) AS revenue_day,
+       sum(CASE WHEN is_active THEN revenue_30d END) AS active_revenue, avg(lifetime_revenue) AS mean_ltv,
        sum(CASE WHEN prev_revenue > 0 THEN revenue_30d - prev_revenue END) AS expansion_revenue
 FROM kpi_rows GROUP BY 1"""), select="""
 SELECT dt_date, active_users, active_before, retained_users, active_before - retained_users AS churned_users,
        CASE WHEN active_before > 0 THEN (active_before - retained_users) / active_before END AS churn_rate,
        CASE WHEN active_before > 0 THEN retained_users / active_before END AS retention_rate,
        CASE WHEN active_users > 0 THEN active_revenue / active_users END AS arpu_30d,
-       sum(revenue_day) OVER (ORDER BY dt_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / known_users AS mean_ltv,
+       mean_ltv,
        coalesce(expansion_revenue, 0.0) AS expansion_revenue
 FROM kpi_days""")
