@@ -7,6 +7,8 @@ and return the published table; report jobs also save a CSV copy with a header.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,6 @@ from rentwise.streaming import streams
 from rentwise.sources.io import publish_table, read_raw, save_report_csv
 
 SALT_KEY = "spark.rentwise.pseudonym.salt"
-DEFAULT_SALT = governance.DEFAULT_SALT
 
 RAW_NAMES = ["raw_partners", "raw_sessions", "raw_searches", "raw_bookings", "raw_cancellations"]
 
@@ -290,9 +291,10 @@ def profile_raw_defects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def publish_pseudonymized_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the booking fact with salted user pseudonyms and the partner dimension without
-    contact e-mail. The salt comes from ``spark.rentwise.pseudonym.salt``."""
+    contact e-mail. The salt comes from ``spark.rentwise.pseudonym.salt``. A run without it draws a
+    random one that it keeps nowhere, so its pseudonyms can't be recomputed or joined to other runs."""
     wh = Warehouse(spark, source_dir)
-    salt = spark.conf.get(SALT_KEY, None) or DEFAULT_SALT
+    salt = spark.conf.get(SALT_KEY, None) or secrets.token_hex(32)
     publish_table(spark, governance.partners_without_contact(wh.partners), "partners_dim_public")
     fact = governance.pseudonymize_bookings(wh.bookings_fact, salt)
     published = publish_table(spark, fact.withColumn("dt_booking", F.to_date("tsp_booked")), "bookings_fact_public",

@@ -3,7 +3,8 @@
 Intermediate tables are written once and read back, so every later layer, check and report
 reads stored files instead of re-deriving them from the raw tables. Facts load incrementally
 into their date-partitioned tables (a full load when a fact does not exist yet). All declared
-checks run over the stored layers; reports are published only when the high-value gate passes.
+checks run over the stored layers. The funnel mart and the reports are replaced only when the
+bookings of this load pass the high-value gate and no blocking check fails.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise.plans import analytics, incremental, marts, quality
-from rentwise.plans.marts import AS_OF
 from rentwise.plans.warehouse import Warehouse
 from rentwise.session import table_path
 from rentwise.sources.io import publish_table, save_report_csv
 
 INTERMEDIATES = ["partners", "valid_sessions", "valid_searches", "valid_bookings", "cancellations"]
 DIMENSIONS = {"exchange_rates": "exchange_rates_dim", "partners": "partners_dim", "users_dim": "users_dim"}
+#: Types of checks on the facts whose errors keep a load from being published.
+BLOCKING_CHECKS = ["not_null", "unique"]
 STAGED = ["stage_partners", "stage_sessions", "stage_searches", "stage_bookings", "stage_cancellations"]
 
 
@@ -30,7 +32,17 @@ def warehouse_prefix(source_dir: str) -> str:
     return f"warehouse_{hashlib.md5(source_dir.rstrip('/').encode()).hexdigest()[:10]}"
 
 
-def daily_warehouse_build(spark: SparkSession, source_dir: str, as_of: str = AS_OF, lookback_days: int = 7) -> DataFrame:
+def publishing_barrier(loaded: DataFrame, broken: DataFrame) -> str | None:
+    """Why this load may not be published: the high-value share of its own bookings, however clean the
+    history is, or a failed blocking check. None when it may."""
+    if quality.high_value_load_gate(loaded).first()["is_quarantined"]:
+        return "high-value share of the load at or above the limit"
+    if names := [r.check_name for r in broken.select("check_name").collect()]:
+        return f"failed checks {', '.join(sorted(names))}"
+    return None
+
+
+def daily_warehouse_build(spark: SparkSession, source_dir: str, as_of: str | None = None, lookback_days: int = 7) -> DataFrame:
     """Run the whole daily batch and return one row per step: table, rows and status."""
     wh = Warehouse(spark, source_dir, as_of)
     prefix = warehouse_prefix(source_dir)
@@ -55,16 +67,14 @@ def daily_warehouse_build(spark: SparkSession, source_dir: str, as_of: str = AS_
     steps.append(("dimension", "dates_dim", dates, "built"))
 
     bookings = incremental.bookings_fact_table(spark, table_path(spark, named("bookings_fact")))
-    incremental.load_bookings_fact(built, bookings, lookback_days)
+    loaded = incremental.load_bookings_fact(built, bookings, lookback_days)
     sessions = incremental.sessions_fact_table(spark, table_path(spark, named("sessions_fact")))
     incremental.load_sessions_fact(built, sessions, lookback_days)
     bookings_fact = bookings.read().select(*marts.BOOKINGS_FACT_COLUMNS)
     sessions_fact = sessions.read().select(*marts.SESSIONS_FACT_COLUMNS)
     steps += [("fact", "bookings_fact", bookings_fact, "loaded"), ("fact", "sessions_fact", sessions_fact, "loaded")]
 
-    mart = publish_table(spark, marts.build_funnel_mart(sessions_fact), named("funnel_mart"))
-    steps.append(("mart", "funnel_mart", mart, "built"))
-
+    mart = marts.build_funnel_mart(sessions_fact)
     tables = {name: getattr(wh, name) for name in STAGED}
     tables.update(stored)
     tables.update({"exchange_rates": built.exchange_rates, "users_dim": built.users_dim, "dates_dim": dates,
@@ -73,9 +83,10 @@ def daily_warehouse_build(spark: SparkSession, source_dir: str, as_of: str = AS_
     failing = report.where(F.col("status") != "pass")
     steps.append(("checks", "quality_report", failing, "failing checks"))
 
-    gate = quality.high_value_load_gate(bookings_fact).first()
-    quarantined = bool(gate["is_quarantined"])
-    if not quarantined:
+    broken = report.where((F.col("layer") == "fact") & F.col("check_type").isin(BLOCKING_CHECKS) & (F.col("status") == "error"))
+    reason = publishing_barrier(loaded, broken)
+    if reason is None:
+        steps.append(("mart", "funnel_mart", publish_table(spark, mart, named("funnel_mart")), "built"))
         users = built.users_dim
         reports = {
             "conversion_funnel": analytics.conversion_funnel(sessions_fact),
@@ -87,7 +98,7 @@ def daily_warehouse_build(spark: SparkSession, source_dir: str, as_of: str = AS_
         for name, df in reports.items():
             steps.append(("report", name, save_report_csv(spark, df, named(name)), "published"))
     else:
-        steps.append(("report", "all", spark.range(0), "quarantined: high-value share at or above the limit"))
+        steps.append(("report", "all", spark.range(0), f"quarantined: {reason}"))
 
     summary = [(step, name, status, df.count()) for step, name, df, status in steps]
     return spark.createDataFrame(summary, "step string, table_name string, status string, nr_rows bigint")

@@ -87,7 +87,3 @@ def pseudonymized_bookings_sql(salt: str) -> str:
 SELECT booking_id, CASE WHEN user_id IS NOT NULL THEN sha256('{quoted}' || user_id) END AS user_id, partner_id, tsp_booked,
        booking_status, gross_revenue_amt
 FROM build_bookings_fact""")
-
-
-DEFAULT_SALT = "rentwise-pseudonym"
-PUBLISH_PSEUDONYMIZED_BOOKINGS_SQL = pseudonymized_bookings_sql(DEFAULT_SALT)

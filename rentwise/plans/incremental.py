@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from pyspark.sql import Window
 
 from rentwise.operators.dedup import keep_latest, tie_breakers
-from rentwise.operators.lookup import broadcast_if_small
 from rentwise.plans import intermediate, marts, staging
 from rentwise.plans.staging import BOOKING_TIEBREAK
 from rentwise.plans.warehouse import Warehouse
@@ -25,11 +24,12 @@ from rentwise.sources.io import checkpointed
 from rentwise.sources.keyed import KeyedParquetTable
 
 
-def high_water_mark(target: DataFrame | None, column: str):
-    """Latest value of ``column`` in the target; None for a missing or empty target."""
+def high_water_mark(target: DataFrame | None, column: str, as_of: str):
+    """Latest value of ``column`` in the target up to ``as_of``, so that one row dated in the future
+    does not shut out later loads; None when there is none."""
     if target is None:
         return None
-    return target.agg(F.max(column)).first()[0]
+    return target.where(F.col(column) <= F.lit(as_of).cast(T.TimestampNTZType())).agg(F.max(column)).first()[0]
 
 
 def lookback_slice(source: DataFrame, ts: str, mark, days: int = 7) -> DataFrame:
@@ -59,18 +59,23 @@ def sessions_fact_table(spark: SparkSession, location: str) -> KeyedParquetTable
     return KeyedParquetTable(spark, location, ["session_id"], partition_col="dt_session")
 
 
-def load_bookings_fact(wh: Warehouse, target: KeyedParquetTable, lookback_days: int = 7) -> None:
-    """Upsert the fact rows of valid bookings within the lookback of the target's latest booking."""
-    current = target.read()
-    mark = high_water_mark(current, "tsp_booked")
+def bookings_to_load(wh: Warehouse, target: KeyedParquetTable, lookback_days: int = 7) -> DataFrame:
+    """The fact rows of valid bookings within the lookback of the target's latest booking."""
+    mark = high_water_mark(target.read(), "tsp_booked", wh.as_of)
     valid = lookback_slice(wh.valid_bookings, "tsp_booked", mark, lookback_days)
-    rows = marts.build_bookings_fact(valid, wh.partners, wh.valid_sessions, wh.cancellations)
+    return marts.build_bookings_fact(valid, wh.partners, wh.valid_sessions, wh.cancellations)
+
+
+def load_bookings_fact(wh: Warehouse, target: KeyedParquetTable, lookback_days: int = 7) -> DataFrame:
+    """Upsert the bookings of this load and return them."""
+    rows = checkpointed(wh.spark, bookings_to_load(wh, target, lookback_days))
     target.upsert(rows.withColumn("dt_booking", F.to_date("tsp_booked")))
+    return rows
 
 
 def load_sessions_fact(wh: Warehouse, target: KeyedParquetTable, lookback_days: int = 7, horizon_days: int = 10) -> None:
     """Upsert the session fact rows of recent or still-open sessions (full load when empty)."""
-    mark = high_water_mark(target.read(), "tsp_ended_final")
+    mark = high_water_mark(target.read(), "tsp_ended_final", wh.as_of)
     target.upsert(session_slice(wh.sessions_fact, mark, wh.as_of, lookback_days, horizon_days))
 
 
@@ -153,7 +158,6 @@ def replay_bookings_fact(
     spine = bounds.select(F.explode(F.sequence("_lo", "_hi")).alias(day))
     running = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     marks = spine.join(per_day, day, "left").select(day, F.max("_day_max").over(running).alias("_mark"))
-    marks = broadcast_if_small(marks)
 
     cutoff = F.col("_mark") - F.expr(f"INTERVAL {lookback_days} DAYS")
     loaded = arrived.join(marks, day, "left").where(F.col("_mark").isNull() | (F.col("tsp_booked") >= cutoff))

@@ -275,6 +275,7 @@ DECLARED_CHECKS: list[Check] = [
     *[Check("fact", "bookings_fact", "between", (c,), {"lo": 0}) for c in ("gross_revenue_amt", "commission_revenue_amt",
                                                                             "gross_revenue_brl_amt",
                                                                             "commission_revenue_brl_amt")],
+    Check("fact", "bookings_fact", "accepted_values", ("is_missing_fx_rate_flag",), {"values": [False]}, severity="warn"),
     *_uq("fact", "sessions_fact", "session_id"),
     Check("fact", "sessions_fact", "relationships", ("user_id",), {"to": "users_dim", "field": "user_id"}),
     Check("fact", "sessions_fact", "accepted_values", ("channel_name",), {"values": CHANNELS}, severity="warn"),

@@ -12,22 +12,24 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rentwise.plans import intermediate, marts, staging
+from rentwise.session import AS_OF_KEY
 from rentwise.sources.io import checkpointed, read_raw
 from rentwise.sources.schemas import RAW_TABLES
 from rentwise.plans.marts import AS_OF
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+    def __init__(self, spark: SparkSession, source_dir: str, as_of: str | None = None,
                  overrides: dict[str, DataFrame] | None = None, materialize: bool = False):
-        """``overrides`` replaces raw tables (by raw name) or built layers (by property name),
+        """``as_of`` is the time of the run: by default the session's ``spark.rentwise.as.of``, or the
+        end of the supplied data. ``overrides`` replaces raw tables (by raw name) or built layers (by property name),
         for example stored intermediates, or the raw versions known on a replayed day.
 
         With ``materialize``, every layer is checkpointed once when first used, for jobs that
         read many layers many times (checks, the daily batch)."""
         self.spark = spark
         self.source_dir = source_dir
-        self.as_of = as_of
+        self.as_of = as_of or spark.conf.get(AS_OF_KEY, None) or AS_OF
         self.materialize = materialize
         self._raw_overrides = {k: v for k, v in (overrides or {}).items() if k in RAW_TABLES}
         self.__dict__.update({k: v for k, v in (overrides or {}).items() if k not in RAW_TABLES})

@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
 }
 
 OUTPUT_DIR_KEY = "spark.rentwise.output.dir"
+#: The time a run counts as "now", for example to close old sessions or to find future dates.
+AS_OF_KEY = "spark.rentwise.as.of"
 
 
 def build_session(master: str | None = None, app_name: str = "rentwise", **conf: str) -> SparkSession:
@@ -48,14 +50,16 @@ def report_path(spark: SparkSession, name: str) -> str:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder, taken from ``spark.checkpoint.dir``.
 
-    When the cluster names none, a folder beside the published tables is used, which lives in
-    the same shared storage.
+    A local session that names none uses a folder beside the published tables; a cluster must
+    name one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     chosen = configured or f"{output_dir(spark)}/_checkpoints"
     sc.setCheckpointDir(chosen)
     return sc.getCheckpointDir() or chosen

@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 RAW_VIEWS = ["raw_sessions", "raw_searches", "raw_bookings", "raw_cancellations", "raw_partners", "exchange_rates", "events"]
 
 
+PSEUDONYM_SALT = "salt of the tests"
+
+
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -36,6 +39,7 @@ def spark():
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.driver.memory", "8g")
+        .config("spark.rentwise.pseudonym.salt", PSEUDONYM_SALT)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

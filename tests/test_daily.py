@@ -11,7 +11,9 @@ from tests.conftest import assert_frames_match, scale_dir
 def test_daily_build_twice_equals_full_build(spark):
     source = scale_dir("odd")
     first = {r.table_name: r for r in jobs.daily_warehouse_build(spark, source).collect()}
-    assert {"int_valid_bookings", "bookings_fact", "sessions_fact", "funnel_mart", "quality_report", "dates_dim"} <= set(first)
+    assert {"int_valid_bookings", "bookings_fact", "sessions_fact", "quality_report", "dates_dim"} <= set(first)
+    # A seventh of these bookings are high-value, so the load is stored but nothing is published from it.
+    assert first["all"].status.startswith("quarantined: high-value") and "funnel_mart" not in first
     second = {r.table_name: r for r in jobs.daily_warehouse_build(spark, source).collect()}
     assert {k: v.nr_rows for k, v in first.items()} == {k: v.nr_rows for k, v in second.items()}
     stored = spark.read.parquet(table_path(spark, f"{warehouse_prefix(source)}/bookings_fact"))

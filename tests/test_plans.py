@@ -86,3 +86,15 @@ def test_broadcast_only_below_the_bound(spark):
         assert strategy(big, max_rows=999, max_bytes=0) == "shuffle"
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_building_plans_starts_no_job_over_bookings_or_sessions(spark, wh):
+    tracker, sc = spark.sparkContext.statusTracker(), spark.sparkContext
+    facts = wh.sessions_fact, wh.bookings_fact
+    valid = wh.valid_bookings
+    sc.setJobGroup("plans", "building plans")
+    signals.rolling_booking_zscore(valid)
+    customer.customer_health_daily(*facts)
+    started = tracker.getJobIdsForGroup("plans")
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert len(started) == 0

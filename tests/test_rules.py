@@ -330,3 +330,52 @@ def test_day_split_trailing_moments_equal_brute_force(spark):
         assert r.rolling_std == pytest.approx(std, rel=1e-6, abs=1e-9)
         if k == "b":
             assert r.rolling_std == 0.0
+
+
+def test_nearly_equal_amounts_keep_their_deviation(spark):
+    from rentwise.operators.windows import trailing_moments_by_day
+
+    rows = [("a", "p", T0, 15000.00), ("b", "p", T0 + dt.timedelta(days=2), 15000.01), ("c", "q", T0, 0.1), ("d", "q", T0, 0.1),
+            ("e", "q", T0 + dt.timedelta(days=1), 0.1)]
+    df = spark.createDataFrame(rows, "booking_id string, k string, t timestamp_ntz, v double")
+    got = {r.booking_id: r for r in trailing_moments_by_day(df, "k", "t", "v", 30).collect()}
+    assert got["b"].rolling_std == pytest.approx(0.005, rel=1e-6) and got["b"].nr_in_window == 2
+    assert got["a"].rolling_std == got["e"].rolling_std == 0.0 and got["e"].rolling_mean == 0.1
+
+
+def test_health_counts_history_before_the_range(spark):
+    from rentwise.plans import customer
+
+    day = dt.date
+    sessions = spark.createDataFrame(
+        [("old", day(2024, 8, 1), 2), ("new", day(2024, 11, 1), 3), ("new", day(2024, 10, 3), 1)],
+        "user_id string, dt_session date, nr_searches long")
+    bookings = spark.createDataFrame(
+        [("old", dt.datetime(2024, 8, 1, 9), 100.0), ("new", dt.datetime(2024, 11, 1, 9), 60.0), ("buyer", dt.datetime(2024, 11, 1), 30.0)],
+        "user_id string, tsp_booked timestamp_ntz, gross_revenue_brl_amt double")
+    grid = customer.customer_health_daily(sessions, bookings, "2024-10-15", "2024-11-01")
+    last = {r.user_id: r for r in grid.where("dt_date = '2024-11-01'").collect()}
+    assert (last["old"].recency_days, last["old"].is_churned, last["old"].is_active) == (92, True, False)
+    assert (last["new"].sessions_30d, last["new"].is_active, last["old"].lifetime_revenue) == (2, True, 100.0)
+    single = {r.user_id: r.health_score for r in customer.health_score(sessions, bookings, "2024-11-01").collect()}
+    assert single == {u: r.health_score for u, r in last.items()}
+    kpis = customer.cs_kpis_daily(grid).where("dt_date = '2024-11-01'").first()
+    assert kpis.mean_ltv == pytest.approx(190 / 3)
+
+
+def test_load_gate_judges_the_load_and_blocking_checks(spark):
+    from rentwise.plans.daily import publishing_barrier
+
+    failed = spark.createDataFrame([("bookings_fact.booking_id.unique",)], "check_name string")
+    load = lambda high: spark.createDataFrame([(int(n < high),) for n in range(100)], "is_high_value_booking int")
+    assert publishing_barrier(load(1), failed.limit(0)) is None
+    assert "high-value" in publishing_barrier(load(2), failed.limit(0))
+    assert "booking_id" in publishing_barrier(load(0), failed)
+
+
+def test_future_booking_does_not_move_the_mark(spark):
+    from rentwise.plans.incremental import high_water_mark
+
+    stored = spark.createDataFrame([(T0,), (dt.datetime(2035, 1, 1),)], "t timestamp_ntz")
+    assert high_water_mark(stored, "t", "2025-04-01 00:00:00") == T0
+    assert high_water_mark(None, "t", "2025-04-01 00:00:00") is None
