@@ -134,6 +134,12 @@ def test_lines_on_many_pages_of_a_site_go(spark, nothing):
     assert drop_boilerplate(nothing).count() == 0
 
 
+def test_copies_of_a_page_are_not_boilerplate(spark):
+    rows = [(n, f"Menu\nline {n}", None, "site", None, 0) for n in range(20)] + [(20 + n, "A text\nheld often", None, "site", None, 0) for n in range(30)]
+    found = {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {n: f"line {n}" for n in range(20)} | {20 + n: "A text\nheld often" for n in range(30)}
+
+
 def test_shards_fit_and_hold_every_document(spark, docs, texts, nothing, tmp_path):
     size = lambda t: len((t or "").encode())
     found = assign_shards(docs, 4000).collect()
