@@ -65,11 +65,3 @@ def sessionize(events: DataFrame, key: str, ts: str, value: str, gap: str = "30
     key and merged where the gap between neighbours is at most ``gap``.
     """
     return merge_pieces(session_pieces(events, key, ts, value, gap, bucket_unit), key, gap)
-
-
-def as_pieces(sessions: DataFrame, key: str) -> DataFrame:
-    """Stored sessions in the piece layout, so they can be merged with new pieces."""
-    return sessions.select(
-        key, F.col("session_start").alias("_start"), F.col("session_end").alias("_end"),
-        F.col("nr_events").alias("_n"), F.col("total_value").alias("_v"),
-    )

@@ -40,16 +40,21 @@ def stage_partners(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_sessions(raw: DataFrame) -> DataFrame:
-    """Human sessions only (``is_bot`` false; NULL counts as not human), then the newest version
-    per session by ``started_at`` (NULL ranks newest); text normalised, UTM fields defaulted."""
+def latest_human_sessions(raw: DataFrame) -> DataFrame:
+    """The newest version of each session by ``started_at`` (NULL ranks newest) among rows that are
+    not from bots (``is_bot`` false; NULL counts as not human)."""
     humans = raw.where(F.col("is_bot") == F.lit(False))
-    latest = keep_latest(
+    return keep_latest(
         humans,
         ["session_id"],
         [newest_first("started_at"),
          *tie_breakers(["ended_at", "user_id", "channel", "device", "country", "page_views", "utm_source", "utm_campaign"])],
     )
+
+
+def stage_sessions(raw: DataFrame) -> DataFrame:
+    """The newest human version of each session; text normalised, UTM fields defaulted."""
+    latest = latest_human_sessions(raw)
     return latest.select(
         "session_id",
         "user_id",

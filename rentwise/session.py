@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
 }
 
 OUTPUT_DIR_KEY = "spark.rentwise.output.dir"
+#: Most files that one micro-batch of a stream takes.
+STREAM_FILES_KEY = "spark.rentwise.stream.files"
 #: The time a run counts as "now", for example to close old sessions or to find future dates.
 AS_OF_KEY = "spark.rentwise.as.of"
 

@@ -1,4 +1,4 @@
-"""Readers and sinks: raw sources, the rate lookup, published tables, CSV reports, keyed upsert."""
+"""Readers and sinks: raw sources, the rate lookup, published tables and CSV reports."""
 
 from __future__ import annotations
 
@@ -23,7 +23,16 @@ def read_source(spark: SparkSession, location: str, schema: T.StructType, fmt: s
     return reader.format(fmt).load(location)
 
 
+def location_exists(spark: SparkSession, location: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A raw table; the rate lookup may also come as ``exchange_rates.csv`` with a header."""
+    lookup = f"{source_dir.rstrip('/')}/{name}.csv"
+    if name == "exchange_rates" and location_exists(spark, lookup):
+        return read_seed(spark, lookup, RAW_TABLES[name])
     return read_source(spark, source_location(source_dir, name), RAW_TABLES[name])
 
 
@@ -101,32 +110,6 @@ def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def upsert(target: DataFrame | None, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Keyed delete+insert: batch rows replace target rows with the same key, all others stay.
-
-    Both sides are shuffled on the keys once; the anti-join and the union keep that layout.
-    """
-    if target is None:
-        return batch
-    kept = target.join(batch.select(*keys).distinct(), keys, "left_anti")
-    return kept.unionByName(batch.select(*target.columns))
-
-
-def distinct_values(df: DataFrame, column: str, max_values: int = 100_000) -> list:
-    """Collect a bounded set of distinct values (for example touched partition dates).
-
-    Raises when the set is larger than ``max_values`` rather than pulling an unbounded list.
-    """
-    values = df.select(column).distinct().limit(max_values + 1).collect()
-    if len(values) > max_values:
-        raise ValueError(f"more than {max_values} distinct values of {column}")
-    return [row[0] for row in values]
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def lit_ts(value: str):
-    """A TIMESTAMP_NTZ literal."""
-    return F.lit(value).cast(T.TimestampNTZType())
+def distinct_values(df: DataFrame, column: str) -> list:
+    """The distinct values of a partition column: one per partition, as the driver lists them anyway."""
+    return [row[0] for row in df.select(column).distinct().collect()]

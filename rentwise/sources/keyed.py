@@ -2,9 +2,8 @@
 
 Plain Parquet has no MERGE. A batch of rows (and optionally keys to delete) replaces the rows
 with the same keys: only the partitions holding the batch rows or the old versions of its keys
-are read and rewritten, with dynamic partition overwrite. When a rewritten partition would end
-up empty, dynamic overwrite would leave its old files in place, so the whole table is rewritten
-instead. New content is checkpointed before it overwrites the files it was read from. Keys
+are read and rewritten, with dynamic partition overwrite. A partition that loses its last row is
+overwritten by an empty file, since dynamic overwrite would leave its old ones. New content is checkpointed before it overwrites the files it was read from. Keys
 compare NULL-safely.
 """
 
@@ -16,10 +15,13 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rentwise.sources.io import checkpointed, cluster_for_write, distinct_values
+from rentwise.sources.io import checkpointed, cluster_for_write, distinct_values, location_exists
 
 BUCKET = "_key_bucket"
+#: Folder value of rows whose partition column is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def key_bucket(columns: Sequence[str], buckets: int) -> Column:
@@ -37,18 +39,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 class KeyedParquetTable:
     """A Parquet table with unique ``keys``.
 
-    It is partitioned by ``partition_col`` when given; otherwise by a hash bucket of
-    ``bucket_of`` (the keys by default), so that rows sharing those columns share a partition
-    and lookups by them read only their buckets.
+    It is partitioned by ``partition_col`` when given; otherwise by a hash bucket of the keys.
     """
 
     def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], partition_col: str | None = None,
-                 bucket_of: Sequence[str] | None = None, buckets: int = 64):
+                 buckets: int = 64):
         self.spark = spark
         self.location = location
         self.keys = list(keys)
         self.partition_col = partition_col or BUCKET
-        self.bucket_of = list(bucket_of or keys)
         self.buckets = buckets
 
     @property
@@ -57,22 +56,18 @@ class KeyedParquetTable:
 
     def _prepare(self, rows: DataFrame) -> DataFrame:
         if self.bucketed and BUCKET not in rows.columns:
-            rows = rows.withColumn(BUCKET, key_bucket(self.bucket_of, self.buckets))
+            rows = rows.withColumn(BUCKET, key_bucket(self.keys, self.buckets))
         return rows
 
-    def _exists(self) -> bool:
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.location)
-        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(path)
-
     def read(self) -> DataFrame | None:
-        """The stored table, or None before the first write (or while it holds no data files)."""
-        if not self._exists():
+        """The stored table, or None before the first row was written."""
+        if not location_exists(self.spark, self.location):
             return None
         try:
             return self.spark.read.parquet(self.location)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
             return None
 
     def _in(self, values: list) -> Column:
@@ -81,29 +76,9 @@ class KeyedParquetTable:
         cond = (cond | col.isNull()) if None in values else cond
         return F.coalesce(cond, F.lit(False))
 
-    def rows_matching(self, probe: DataFrame, on: Sequence[str] | None = None) -> DataFrame | None:
-        """Stored rows whose ``on`` columns (the keys by default) match a row of ``probe``; only
-        the partitions those rows can live in are read when ``on`` determines the partition."""
-        current = self.read()
-        if current is None:
-            return None
-        on = list(on or self.keys)
-        probe = probe.select(*on).distinct()
-        if self.bucketed and on == self.bucket_of:
-            touched = distinct_values(probe.select(key_bucket(on, self.buckets).alias(BUCKET)), BUCKET)
-            current = current.where(self._in(touched))
-        elif self.partition_col in on:
-            current = current.where(self._in(distinct_values(probe, self.partition_col)))
-        return null_safe_join(current, probe, on, "left_semi")
-
-    def upsert(self, rows: DataFrame, delete_keys: DataFrame | None = None, keys_stay: bool = False) -> None:
-        """Replace stored rows that share a key with ``rows`` or ``delete_keys``; keep the rest.
-
-        With ``keys_stay`` a key never changes partition (for example immutable rows partitioned
-        by their own time), so only the partitions of ``rows`` are read, and ``delete_keys`` must
-        carry the partition column. A table bucketed by its own key columns always behaves so."""
+    def upsert(self, rows: DataFrame, delete_keys: DataFrame | None = None) -> None:
+        """Replace stored rows that share a key with ``rows`` or ``delete_keys``; keep the rest."""
         rows = self._prepare(rows)
-        keys_stay = keys_stay or (self.bucketed and set(self.bucket_of) <= set(self.keys))
         current = self.read()
         if current is None:
             cluster_for_write(rows, [self.partition_col]).write.mode("overwrite").partitionBy(self.partition_col).parquet(
@@ -113,7 +88,7 @@ class KeyedParquetTable:
         if delete_keys is not None:
             changed = changed.unionByName(delete_keys.select(*self.keys))
         changed = checkpointed(self.spark, changed.distinct())
-        if keys_stay:
+        if self.bucketed:
             parts = rows.select(self.partition_col)
             if delete_keys is not None:
                 parts = parts.unionByName(self._prepare(delete_keys).select(self.partition_col))
@@ -126,15 +101,13 @@ class KeyedParquetTable:
         in_touched = self._in(touched)
         kept = null_safe_join(current.where(in_touched), changed, self.keys, "left_anti")
         fresh = checkpointed(self.spark, kept.unionByName(rows.select(*current.columns)))
-        present = set(distinct_values(fresh, self.partition_col))
-        if set(touched) - present:
-            whole = checkpointed(self.spark, current.where(~in_touched).unionByName(fresh))
-            cluster_for_write(whole, [self.partition_col]).write.mode("overwrite").partitionBy(self.partition_col).parquet(
-                self.location)
-            return
         (
             cluster_for_write(fresh, [self.partition_col]).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition_col)
             .parquet(self.location)
         )
+        plain = T.StructType([f for f in current.schema if f.name != self.partition_col])
+        for value in set(touched) - set(distinct_values(fresh, self.partition_col)):
+            folder = f"{self.partition_col}={NULL_PARTITION if value is None else value}"
+            self.spark.createDataFrame([], plain).write.mode("overwrite").parquet(f"{self.location}/{folder}")

@@ -34,14 +34,16 @@ def test_upsert_updates_keeps_others_and_is_idempotent(spark):
     assert rows(t) == [("a", d1, "confirmed"), ("b", d1, "confirmed"), ("c", d2, "confirmed")]
 
 
-def test_upsert_moves_a_key_and_drops_the_emptied_partition(spark):
+def test_upsert_moves_a_key_and_leaves_other_partitions_alone(spark):
     location = os.path.join(fresh_dir(), "t")
     t = KeyedParquetTable(spark, location, ["k"], partition_col="day")
     d1, d2, d3 = dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.date(2025, 1, 3)
     t.upsert(spark.createDataFrame([("a", d1, "x"), ("b", d2, "y")], "k string, day date, v string"))
+    untouched = os.listdir(os.path.join(location, "day=2025-01-02"))
     t.upsert(spark.createDataFrame([("a", d3, "x")], "k string, day date, v string"))
     assert rows(t) == [("a", d3, "x"), ("b", d2, "y")]
-    assert not any(name.startswith("day=2025-01-01") for name in os.listdir(location))
+    assert spark.read.parquet(os.path.join(location, "day=2025-01-01")).count() == 0
+    assert os.listdir(os.path.join(location, "day=2025-01-02")) == untouched
 
 
 def test_upsert_deletes_keys_and_matches_null_keys(spark):
