@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.plans import analytics, churn, customer, daily, governance, incremental, marts, quality, signals
+from rentwise.plans import analytics, churn, customer, daily, fleet, governance, incremental, marts, quality, signals
 from rentwise.plans.warehouse import Warehouse
 from rentwise.streaming import streams
 from rentwise.sources.io import publish_table, read_raw, save_report_csv
@@ -388,3 +388,22 @@ def partner_daily_performance(spark: SparkSession, source_dir: str) -> DataFrame
 def refund_exposure_by_partner(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
     return analytics.refund_exposure_by_partner(wh.cancellations, wh.stage_bookings)
+
+
+def search_demand_by_place(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return fleet.search_demand_by_place(wh.valid_searches, wh.valid_bookings)
+
+
+def partner_cars_on_rent(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fleet.partner_cars_on_rent(Warehouse(spark, source_dir).bookings_fact)
+
+
+def reconcile_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return fleet.reconcile_cancellations(wh.raw("raw_bookings"), wh.stage_bookings, wh.stage_cancellations)
+
+
+def channel_revenue_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return fleet.channel_revenue_attribution(wh.bookings_fact, wh.valid_sessions)
