@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 #: Words whose ids a worker process remembers.
 WORDS_KEPT = 1_000_000
-#: Examples among which a sequence may choose.
+#: Fewest examples among which a sequence may choose.
 WINDOW = 128
 
 
@@ -50,10 +50,12 @@ class SequencePacker:
     the waiting examples that fit whole, the one with the largest dot product of demand and room,
     both as parts of the limits, comes next. When none fits, the largest is cut to fill the
     sequence. A sequence of a power of two needs no padding, so the last ones are made that long.
+    All others are closed only once ``window`` examples wait that together reach one of the limits, so
+    short examples fill them too; hardly more than the larger of ``window`` and the segment limit ever wait.
     """
 
     def __init__(self, limits: Limits = Limits(), window: int = WINDOW):
-        self.limits = np.array(limits, dtype=float)
+        self.limits, self.window = np.array(limits, dtype=float), window
         self.waiting = np.zeros((window, 4), dtype=np.int64)  # example, start, end, where its loss begins
         self.demand = np.zeros((window, 3))  # all zero where a place is free
         self.free = list(range(window))
@@ -70,14 +72,21 @@ class SequencePacker:
     def add(self, example: int, tokens: int, loss_tokens: int | None = None) -> list[Piece]:
         if not tokens:
             return []
+        if not self.free:
+            self.free = list(range(len(self.waiting), 2 * len(self.waiting)))
+            self.waiting = np.vstack([self.waiting, np.zeros_like(self.waiting)])
+            self.demand = np.vstack([self.demand, np.zeros_like(self.demand)])
         k = self.free.pop()
         self.waiting[k] = (example, 0, tokens, 0 if loss_tokens is None else tokens - loss_tokens)
         self._place(k, 0)
         done = []
-        while not self.free or self.demand[k, 0] >= self.limits[0]:
+        while self.demand[k, 0] >= self.limits[0] or self._enough_wait():
             done += self._fill(int(self.limits[0]))
         return done
 
+    def _enough_wait(self) -> bool:
+        return len(self.waiting) - len(self.free) >= self.window and bool((self.demand.sum(axis=0) >= self.limits).any())
+
     def finish(self) -> list[Piece]:
         done = []
         while tokens := int(self.demand[:, 0].sum()):

@@ -200,6 +200,26 @@ def test_packer_respects_all_limits():
     assert all(u <= limit for row in used.values() for u, limit in zip(row, limits, strict=True))
 
 
+@pytest.mark.parametrize(("tokens", "segments"), [(3, 512), (10, 205)])
+def test_short_examples_fill_sequences_to_a_limit(tokens, segments):
+    packer, used = SequencePacker(), defaultdict(lambda: [0, 0])
+    pieces = [p for n in range(5000) for p in packer.add(n, tokens)]
+    closed = packer.sequence
+    for p in pieces + packer.finish():
+        used[p.sequence][0] += p.end - p.start
+        used[p.sequence][1] += 1
+    assert sum(t for t, _ in used.values()) == 5000 * tokens and closed > 5
+    assert all(used[n][0] == 2048 or used[n][1] == 512 for n in range(closed))
+    assert max(n for _, n in used.values()) in (segments, segments + 1)
+
+
+def test_short_texts_of_one_partition_share_sequences(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text")).coalesce(1)
+    sizes = pack_documents(docs, path, 1).groupBy("sequence_id").agg(F.count("*").alias("n")).orderBy("sequence_id").collect()
+    assert [r.n for r in sizes[:5]] == [512] * 5 and sum(r.n for r in sizes) >= 3000
+
+
 def test_packed_ids_are_those_of_the_tokenizer(docs, texts, nothing):
     from tokenizers import Tokenizer
 
