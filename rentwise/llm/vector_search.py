@@ -68,16 +68,22 @@ class CentroidGraph:
 
 
 def nearest_rows(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[int, int, float]]:
-    """Query id, id and cosine of each query's ``k`` nearest vectors; ties go to smaller ids."""
+    """Query id, id and cosine of each query's ``k`` nearest ids; an id counts once, with its nearest vector, and ties go to smaller ids."""
+    by_id = np.argsort(ids, kind="stable")
+    vectors, ids = vectors[by_id], ids[by_id]
+    starts = np.unique(ids, return_index=True)[1]
     close = queries @ vectors.T
     close[query_ids[:, None] == ids[None, :]] = -np.inf
-    least = np.partition(close, -k, axis=1)[:, -k] if k < len(ids) else np.full(len(queries), -2.0)
+    best = close if len(starts) == len(ids) else np.maximum.reduceat(close, starts, axis=1)
+    least = np.partition(best, -k, axis=1)[:, -k] if k < len(starts) else np.full(len(queries), -2.0)
     for q, row, limit in zip(range(len(queries)), close, least, strict=True):
         some = np.flatnonzero(row >= max(limit - 1e-12, -2))
         exact = (vectors[some] * queries[q]).sum(axis=1)  # the same for equal vectors, unlike a matrix product
         order = np.lexsort([ids[some], -exact])
-        kept = dict.fromkeys(zip(ids[some][order].tolist(), exact[order].tolist(), strict=True))
-        yield from ((int(query_ids[q]), i, s) for i, s in list(kept)[:k])
+        kept: dict[int, float] = {}
+        for i, s in zip(ids[some][order].tolist(), exact[order].tolist(), strict=True):
+            kept.setdefault(i, s)
+        yield from ((int(query_ids[q]), i, s) for i, s in list(kept.items())[:k])
 
 
 def nearest_vectors(
@@ -92,9 +98,10 @@ def nearest_vectors(
     """The ``k`` nearest vectors by cosine of each row for which ``is_query`` holds.
 
     Ids are whole numbers. Returns ``query_id``, ``rank`` (from 1), the neighbour's id and ``score``,
-    the cosine. Rows with the query's own id are no candidates. Vectors without direction, with a
-    NULL id, or of another length than most take no part. A query reads more lists, nearest first,
-    while those it has can't hold ``k`` others, so it gets fewer rows only if there are fewer vectors.
+    the cosine. Rows with the query's own id are no candidates, and repeated rows of an id count as one
+    neighbour. Vectors without direction, with a NULL id, or of another length than most take no part.
+    A query reads more lists, nearest first, while those it has can't hold ``k`` others, so it gets
+    fewer rows only if there are fewer ids.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & usable(F.col("vector")))
@@ -120,7 +127,7 @@ def nearest_vectors(
     kind = rows.schema["vector"].dataType.simpleString()
     posted = saved(rows.select("id", "vector").mapInArrow(fill, f"id long, vector {kind}, list long, first boolean"))
     held = np.zeros(lists, dtype=np.int64)
-    for r in posted.where("first").groupBy("list").agg(F.countDistinct("id").alias("n")).collect():
+    for r in posted.where("first").groupBy("id").agg(F.min("list").alias("list")).groupBy("list").agg(F.count("*").alias("n")).collect():
         held[r.list] = r.n
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

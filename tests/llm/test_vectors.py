@@ -62,6 +62,13 @@ def test_nearest_vectors_find_most_neighbours(spark):
     assert np.mean(hits) >= 0.9 and {len(f) for f in found.values()} == {5}
 
 
+def test_repeated_rows_of_a_neighbour_count_once(spark):
+    made = [(i, [1.0, 0.1 * i], 0, None) for i in range(9)]
+    made += [made[1]] * 5 + [(2, [1.0, 0.2 + 0.001 * n], 0, None) for n in range(5)]
+    found = nearest_vectors(spark.createDataFrame(made, SCHEMA), F.col("vec_id") == 0, k=5).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id) for r in found] == [(n, n) for n in range(1, 6)]
+
+
 def test_few_vectors_and_none(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], 0, None), (3, [1.0, 1.0], 0, None), (2, [2.0, 2.0], 0, None)], SCHEMA)
     found = nearest_vectors(few, F.col("vec_id") == 0).orderBy("rank").collect()
