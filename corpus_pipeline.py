@@ -21,10 +21,13 @@ from rentwise.sources.io import source_location
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop texts without any language (NULL, or no letter), and fill in missing language labels."""
+    """Drop texts without any language (NULL, or no letter), and fill in missing language labels.
+
+    When no document has a label there is nothing to learn from, and ``lang`` stays NULL.
+    """
     lang, score = free_name(docs, "lang_pred"), free_name(docs, "score")
     known = identify_language(docs, train_language_model(docs), lang_as=lang, score_as=score)
-    kept = known.where(F.col(lang) != UNDETERMINED).withColumn("lang", F.coalesce("lang", lang))
+    kept = known.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", F.nullif(lang, F.lit(UNDETERMINED))))
     return kept.drop(lang, score)
 
 

@@ -16,6 +16,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import language_stage
 from rentwise.llm import passages, simhash
 from rentwise.llm.language import held_out, identify_language, train_language_model
 from rentwise.llm.lines import drop_boilerplate
@@ -260,3 +261,9 @@ def test_languages_of_held_out_documents(spark, nothing):
     odd = spark.createDataFrame([(1, None, None, None, None, 7), (2, "12 !", None, None, None, 7), (3, "the words of the text", None, None, None, 7)], SCHEMA)
     assert [(r.lang_pred, r.score == 0) for r in identify_language(odd, model).orderBy("doc_id").collect()] == [("und", True), ("und", True), ("en", False)]
     assert {r.lang_pred for r in identify_language(odd, train_language_model(nothing)).collect()} == {"und"}
+
+
+def test_texts_stay_when_no_document_has_a_language_label(spark):
+    rows = [(1, "words of a text", None, "a", None, 0), (2, "12 !", None, "a", None, 0), (3, None, None, "a", None, 0), (4, "\u8a9e 1", None, "b", None, 0)]
+    kept = language_stage(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted((r.doc_id, r.text, r.lang) for r in kept.collect()) == [(1, "words of a text", None), (4, "\u8a9e 1", None)]
