@@ -30,6 +30,12 @@ IDENTIFIERS = (
     "copyright public static final class void int float double boolean true false null none self this "
     "abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 0000000000000000 xxxxxxxxxxxxxxxx "
 )
+#: Plain prose before the surroundings of a string of letters: in a short text words would not compress either.
+PROSE = (
+    "The settings of this service hold a few values that every page needs, and they are read once when it starts. "
+    "Whoever changes one of them should write down why, so that others can follow what was done and when. "
+    "Most questions about them have been answered before; look there first, and ask if something is still missing. "
+)
 
 
 def base_spans(text: str) -> list[tuple[int, int, str]]:
@@ -55,19 +61,32 @@ class Novelty:
         return (len(self.compress(context + own)) - len(self.compress(context))) / len(own)
 
 
+def without_copies(around: str, own: str) -> str:
+    """``around`` with blanks in place of all runs of 16 characters that ``own`` holds too."""
+    for i in [i for i in range(len(around) - 15) if around[i : i + 16] in own]:
+        around = around[:i] + " " * 16 + around[i + 16 :]
+    return around
+
+
 def novel_spans(text: str, taken: list[tuple[int, int, str]], novelty: Novelty, min_ratio: float, reach: int) -> list[tuple[int, int, str]]:
-    """Strings near a word that announces a credential, outside ``taken``, which hardly compress."""
+    """Strings near a word that announces a credential, outside ``taken``, which hardly compress.
+
+    Other copies of a string nearby do not count as its surroundings, so a key is found wherever it stands.
+    """
     found, done = [], 0
     for word in CONTEXT.finditer(text):
-        for m in CANDIDATE.finditer(text, max(done, word.end()), min(len(text), word.end() + reach)):
+        for m in CANDIDATE.finditer(text, max(done, word.end()), min(len(text), word.end() + reach + 16)):
             end = m.end()
             while end < len(text) and CANDIDATE_CHAR.match(text, end):
                 end += 1
             done = end
             own = text[m.start() : end]
-            mixed = any(c.isdigit() for c in own) and any(c.isalpha() for c in own)
-            if mixed and not any(a < end and m.start() < b for a, b, _ in taken):
-                around = text[max(0, m.start() - 256) : m.start()] + text[end : end + 256]
+            if any(c.isalpha() for c in own) and not any(a < end and m.start() < b for a, b, _ in taken):
+                # 15 characters more on each side, to know copies that the border cuts
+                before = without_copies(text[max(0, m.start() - 271) : m.start()], own)[-256:]
+                around = before + without_copies(text[end : end + 271], own)[:256]
+                if not any(c.isdigit() for c in own):
+                    around = PROSE + around
                 if novelty.ratio(own, around) >= min_ratio:
                     found.append((m.start(), end, "novel"))
     return found
@@ -82,8 +101,8 @@ def find_secrets(
     """Credentials of each text as ``secrets``, an array of kind, start and end, in text order.
 
     Positions count code points, and the end is exclusive. ``assign``, ``access`` and ``hex`` are
-    matches of known formats. ``novel`` adds strings of 16 or more key characters with letters and
-    digits, at most ``reach`` characters after a word such as "key" or "bearer", that add at least
+    matches of known formats. ``novel`` adds strings of 16 or more key characters, letters among
+    them, that begin at most ``reach`` characters after a word such as "key" or "bearer" and add at least
     ``min_ratio`` of their length to the compressed size of their surroundings. NULL and empty
     texts have none. One row per input row, repeated rows included; nothing is shuffled.
     """

@@ -252,6 +252,22 @@ def test_secrets_by_format_and_by_novelty(spark, nothing):
     assert find_secrets(nothing).count() == 0
 
 
+def test_novel_keys_are_found_twice_without_digits_and_at_full_reach(spark):
+    key, letters = "q7Zx93LmPv2TrW8sKd04", "qZxLmPvTrWsKdBnH"  # made up for this test
+    rows = {
+        f"the key is {key} and once more the key is {key}": [key, key],
+        f"token={key}\nbearer {key}": [key] * 2,
+        f"the key is {letters} here": [letters],
+        "the key is internationalization here": [],
+        "the key" + " of" * 15 + " : " + key: [key],
+        "the key" + " of" * 16 + " : " + key: [],
+    }
+    docs = spark.createDataFrame([(n, t, None, None, None, 0) for n, t in enumerate(rows)], SCHEMA)
+    found = {r.doc_id: r.secrets for r in find_secrets(docs).collect()}
+    for n, (text, expected) in enumerate(rows.items()):
+        assert [text[s.start : s.end][-len(e) :] for s, e in zip(found[n], expected, strict=True)] == expected
+
+
 def test_languages_of_held_out_documents(spark, nothing):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     model = train_language_model(docs.where(~held_out()))
