@@ -14,7 +14,8 @@ def boilerplate_lines(
     """``site`` and ``lines``: hashes of the lines on more than ``max_page_share`` of the site's pages.
 
     A page counts once for a line, however often it repeats it, and copies of a page count as one
-    page, so a text that a site holds many times is not taken for boilerplate. Blank lines never
+    page with the line, so a text that a site holds many times is not taken for boilerplate. The
+    site's pages, of which the share is taken, are all its pages, copies among them. Blank lines never
     count, and neither do lines on fewer than ``min_pages`` pages, so small sites keep their text. The
     pages of all lines add up to the lines of all pages, so a site with m lines on an average
     page has at most m / ``max_page_share`` such lines: the arrays stay short at any size.
@@ -23,7 +24,7 @@ def boilerplate_lines(
     hashes = F.transform(F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(x))
     pages = docs.where(F.col(site_col).isNotNull()).select(F.col(site_col).alias("site"), F.array_distinct(hashes).alias("lines")).distinct()
     counted = pages.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("pages"))
-    totals = pages.groupBy("site").agg(F.count("*").alias("all_pages"))
+    totals = docs.groupBy(F.col(site_col).alias("site")).agg(F.count("*").alias("all_pages"))
     common = counted.where(F.col("pages") >= min_pages).join(totals, "site")
     common = common.where(F.col("pages") > max_page_share * F.col("all_pages"))
     return common.groupBy("site").agg(F.collect_list("line").alias("lines"))
@@ -36,7 +37,7 @@ def drop_boilerplate(
 
     Lines are parted by line feeds and compared exactly; all other lines keep their order and
     content. Rows with a NULL site or NULL text stay as they are, and a page of nothing but
-    boilerplate becomes an empty text. Repeated rows are all cleaned alike, but count as one page.
+    boilerplate becomes an empty text. Repeated rows are all cleaned alike.
     The number of removed lines is not kept; other columns are untouched.
     """
     site, lines = free_name(docs, "site"), free_name(docs, "lines")

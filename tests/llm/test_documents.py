@@ -141,6 +141,13 @@ def test_copies_of_a_page_are_not_boilerplate(spark):
     assert found == {n: f"line {n}" for n in range(20)} | {20 + n: "A text\nheld often" for n in range(30)}
 
 
+def test_share_of_a_line_is_that_of_all_pages(spark):
+    pages = ["A text\nheld often"] * 60 + [f"Rare\nline {n}" for n in range(6)] + [f"Menu\npage {n}" for n in range(34)]
+    rows = [(n, t, None, "site", None, 0) for n, t in enumerate(pages)]
+    found = {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {n: t.removeprefix("Menu\n") for n, t in enumerate(pages)}
+
+
 def test_shards_fit_and_hold_every_document(spark, docs, texts, nothing, tmp_path):
     size = lambda t: len((t or "").encode())
     found = assign_shards(docs, 4000).collect()
