@@ -12,6 +12,7 @@ import sys
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from itertools import repeat
 from types import ModuleType
 from typing import NamedTuple
 
@@ -179,10 +180,11 @@ def pack_documents(
     limits: Limits = Limits(),
     id_col: str = "doc_id",
     text_col: str = "text",
+    prompt_col: str | None = None,
 ) -> DataFrame:
-    """Tokenize ``docs`` and pack them; every token of a document bears loss.
+    """Tokenize ``docs`` and pack them; every token of a document bears loss, except those of its prompt.
 
-    A document's ids are those of its text, then ``end_id``. The tokenizer must drop white space
+    A document's ids are those of its prompt, if ``prompt_col`` names one, those of its text, then ``end_id``. The tokenizer must drop white space
     and never join characters over it, so that a text's ids are those of its words. Returns one row per piece: the
     document's id, ``start`` (its ids before the piece), ``length``, ``ids`` (little-endian unsigned
     32-bit numbers), ``ids_crc32`` (their checksum), ``doc_tokens`` (all its ids), ``sequence_id``
@@ -217,10 +219,12 @@ def pack_documents(
         for batch in batches:
             names, pieces = batch.column(0).type, []
             texts = batch.column(1).cast(pa.binary())
-            for name, text in zip(batch.column(0).to_pylist(), texts, strict=True):
-                ids = b"".join(map(known.__getitem__, (text.as_py() or b"").split())) + closing
+            prompts = batch.column(2).cast(pa.binary()) if prompt_col else repeat(pa.scalar(b""), len(texts))
+            for name, text, prompt in zip(batch.column(0).to_pylist(), texts, prompts, strict=True):
+                asked = b"".join(map(known.__getitem__, (prompt.as_py() or b"").split()))
+                ids = asked + b"".join(map(known.__getitem__, (text.as_py() or b"").split())) + closing
                 open_docs[n] = [ids, name, len(ids) // 4]
-                pieces += packer.add(n, len(ids) // 4)
+                pieces += packer.add(n, len(ids) // 4, (len(ids) - len(asked)) // 4)
                 n += 1
                 if len(pieces) >= 4096:
                     yield rows(pieces, names)
@@ -230,7 +234,8 @@ def pack_documents(
         if pieces := packer.finish():
             yield rows(pieces, names)
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    prompts = [F.col(prompt_col).alias("prompt")] if prompt_col else []
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *prompts)
     return texts.mapInArrow(pack, schema.format(kind)).withColumnRenamed("id", id_col)
 
 

@@ -228,6 +228,20 @@ def test_short_texts_of_one_partition_share_sequences(spark):
     assert [r.n for r in sizes[:5]] == [512] * 5 and sum(r.n for r in sizes) >= 3000
 
 
+def test_prompts_bear_no_loss(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    made_up = [(n, "a b c d e f g h", "x y z") for n in range(200)]  # instructions made up for this test
+    docs = spark.createDataFrame([*made_up, (200, None, "x y z")], "doc_id long, prompt string, text string").coalesce(1)
+    used, ends = defaultdict(lambda: [0, 0]), Counter()
+    for r in pack_documents(docs, path, 1, Limits(64, 32, 16), prompt_col="prompt").collect():
+        assert r.doc_tokens == (12 if r.doc_id < 200 else 4)
+        ends[r.doc_id] += r.length
+        used[r.sequence_id][0] += r.length
+        used[r.sequence_id][1] += max(0, r.start + r.length - max(r.start, r.doc_tokens - 4))
+    assert ends == Counter({n: 12 if n < 200 else 4 for n in range(201)})
+    assert all(tokens <= 64 and loss <= 16 for tokens, loss in used.values()) and max(t for t, _ in used.values()) >= 48
+
+
 def test_packed_ids_are_those_of_the_tokenizer(docs, texts, nothing):
     from tokenizers import Tokenizer
 
