@@ -20,15 +20,20 @@ from rentwise.llm.tables import free_name, saved
 from rentwise.sources.io import source_location
 
 
+#: Lowest score with which a predicted language replaces a label; below it, very short texts are often misjudged.
+SURE = 0.6
+
+
 def language_stage(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop texts without any language (NULL, or no letter), and fill in missing language labels.
+    """Drop texts without any language (NULL, or no letter), and set ``lang`` to the language of the others.
 
-    When no document has a label there is nothing to learn from, and ``lang`` stays NULL.
+    A label stays only where the prediction scores less than ``SURE``; without a label any prediction counts. When no document has a label there is nothing to learn from, and ``lang`` stays NULL.
     """
     lang, score = free_name(docs, "lang_pred"), free_name(docs, "score")
     known = identify_language(docs, train_language_model(docs), lang_as=lang, score_as=score)
-    kept = known.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", F.nullif(lang, F.lit(UNDETERMINED))))
-    return kept.drop(lang, score)
+    found = F.nullif(lang, F.lit(UNDETERMINED))
+    decided = F.coalesce(F.when(F.col(score) >= SURE, found), "lang", found)
+    return known.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", decided).drop(lang, score)
 
 
 def line_stage(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -304,3 +304,11 @@ def test_texts_stay_when_no_document_has_a_language_label(spark):
     rows = [(1, "words of a text", None, "a", None, 0), (2, "12 !", None, "a", None, 0), (3, None, None, "a", None, 0), (4, "\u8a9e 1", None, "b", None, 0)]
     kept = language_stage(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert sorted((r.doc_id, r.text, r.lang) for r in kept.collect()) == [(1, "words of a text", None), (4, "\u8a9e 1", None)]
+
+
+def test_sure_predictions_replace_wrong_labels(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    french = docs.where("lang = 'fr' AND length(text) > 500").orderBy("doc_id").first().text
+    odd = spark.createDataFrame([(-1, french, "en"), (-2, french, None), (-3, "x", "fr")], docs.schema)
+    found = {r.doc_id: r.lang for r in language_stage(spark, docs.unionByName(odd), "").where("doc_id < 0").collect()}
+    assert found == {-1: "fr", -2: "fr", -3: "fr"}
