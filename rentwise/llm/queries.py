@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentwise.llm.infill import frame_texts, infill_texts
 from rentwise.llm.language import held_out, identify_language, train_language_model
 from rentwise.llm.lines import drop_boilerplate
 from rentwise.llm.mixing import mix_sources, repeating_weights
@@ -25,6 +26,8 @@ SHARD_BYTES = 128 * 1024 * 1024
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: The id that ends each document in a packed sequence.
 END_ID = 1
+#: Draws where texts are cut for infilling.
+INFILL_SEED = 7
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -98,5 +101,10 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", *[count(k) for k in KINDS[:-1]], F.sha2(_written(base), 256).alias("base_sha256"), _written(F.col("secrets")).alias("spans"))
 
 
+def infilled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document cut between lines into prefix, middle and suffix: the parts' sizes, and digests of the rearranged and the rebuilt text."""
+    return infill_texts(frame_texts(_table(spark, source_dir, "documents")), INFILL_SEED).drop("output")
+
+
 def _written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
