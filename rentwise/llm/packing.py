@@ -128,16 +128,17 @@ class WordIds(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.plain = True
-        self.plain = all(self._encode(w) == self._direct(w) for w in ("plain", "Größe", "être"))
+        self.plain = all(self._encode(w) == self._direct(w) for w in ("plain", "größe", "être"))
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= WORDS_KEPT:
             self.clear()
         text = word.decode()
-        if text[-1] in ".," and text[-2:-1].isalnum():
+        written = text.lower() if text.isascii() else unicodedata.normalize("NFC", text).lower()
+        if text[-1] in ".," and written[-2:-1].isalnum():
             found = self[word[:-1]] + self[word[-1:]]
-        elif self.plain and text.isalpha() and text.lower().isalpha() and "\u03a3" not in text:
-            found = self._direct(text)
+        elif self.plain and written.isalpha() and "\u03a3" not in text:
+            found = self._direct(written)
         else:
             found = self._encode(text)
         self[word] = found
@@ -146,12 +147,10 @@ class WordIds(dict):
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _direct(self, letters: str) -> bytes:
-        """As ``_encode`` for a word of letters, without the steps that only matter to others."""
-        written = letters.lower()
+    def _direct(self, written: str) -> bytes:
+        """As ``_encode`` for a word of composed lower-case letters, without the steps that only matter to others."""
         if not written.isascii():
-            written = unicodedata.normalize("NFC", letters).lower().encode().decode("latin-1")
-            written = "".join(map(BYTE_LETTERS.__getitem__, written))
+            written = "".join(map(BYTE_LETTERS.__getitem__, written.encode().decode("latin-1")))
         found = [t.id for t in self.tokenizer.model.tokenize(written)]
         return struct.pack(f"<{len(found)}I", *found)
 
