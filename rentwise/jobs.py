@@ -12,10 +12,12 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.plans import analytics, churn, customer, daily, fleet, governance, incremental, marts, quality, signals
+from rentwise.plans import (
+    analytics, behaviour, churn, customer, daily, demand, fleet, gate, governance, incremental, marts, pricing, quality, risk, settlement, signals,
+)
 from rentwise.plans.warehouse import Warehouse
 from rentwise.streaming import streams
-from rentwise.sources.io import publish_table, read_raw, save_report_csv
+from rentwise.sources.io import checkpointed, publish_table, read_raw, save_report_csv
 
 SALT_KEY = "spark.rentwise.pseudonym.salt"
 
@@ -407,3 +409,53 @@ def reconcile_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
 def channel_revenue_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
     return fleet.channel_revenue_attribution(wh.bookings_fact, wh.valid_sessions)
+
+
+# Forecasts, prices, settlements and gated loads ---------------------------------------------------
+
+def search_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected searches per place in the four weeks from the configured one on."""
+    return demand.search_demand_forecast(Warehouse(spark, source_dir).valid_searches)
+
+
+def customer_behaviour_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four groups of identified users by recency, session frequency and revenue."""
+    wh = Warehouse(spark, source_dir)
+    return behaviour.customer_behaviour_clusters(checkpointed(spark, behaviour.user_measures(wh.valid_sessions, wh.bookings_fact, wh.as_of)))
+
+
+def weekly_return_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users of one week who are back in a later one; the daily summaries are published for other ranges."""
+    summaries = behaviour.daily_user_summaries(Warehouse(spark, source_dir).valid_sessions)
+    return behaviour.weekly_return_matrix(publish_table(spark, summaries, "daily_user_summaries"))
+
+
+def publish_gated_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Judge each day's bookings, then publish the days that pass and quarantine the others; one verdict per day."""
+    wh = Warehouse(spark, source_dir)
+    checked = checkpointed(spark, gate.checked_bookings(wh.bookings_fact, wh.valid_sessions, wh.users_dim))
+    verdicts = checkpointed(spark, gate.judge_loads(checked))
+    for name, published in (("bookings_fact_gated", True), ("bookings_fact_quarantine", False)):
+        publish_table(spark, gate.rows_of_loads(checked, verdicts, published), name, ["dt_load"])
+    return verdicts
+
+
+def booking_price_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pricing.booking_price_anomalies(Warehouse(spark, source_dir).valid_bookings)
+
+
+def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pricing.revenue_change_drivers(Warehouse(spark, source_dir).bookings_fact)
+
+
+def settle_partner_commissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Commission per booking; statements per partner and month are published beside it."""
+    wh = Warehouse(spark, source_dir)
+    settled = checkpointed(spark, settlement.settle_partner_commissions(wh.valid_bookings, wh.raw("raw_partners"), wh.partners))
+    publish_table(spark, settlement.commission_statements(settled), "commission_statements")
+    return settled
+
+
+def cancellation_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return risk.cancellation_risk_model(wh.valid_bookings, wh.valid_sessions)

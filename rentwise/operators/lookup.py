@@ -95,3 +95,35 @@ def asof_join(
         *([F.coalesce(F.col("_d_on"), F.col("_t_on")).alias(matched_on)] if matched_on else []),
     )
     return out
+
+
+def asof_join_timed(left: DataFrame, right: DataFrame, key: str, left_on: str, right_on: str, values: Sequence[str], unit: str = "MONTH") -> DataFrame:
+    """Left outer, backward, inclusive as-of join on timestamps, for a right side of any size.
+
+    Adds ``values`` of the newest right row of the same ``key`` at or before ``left_on``; a left row before the first
+    right row takes the first one. Left rows with a NULL time, or whose key the right side lacks, get NULLs. Among right rows
+    of one time the greatest values count.
+
+    Both sides are put on one time line, along which values are carried forward. The line is cut by ``unit`` of time, so a key
+    with a large part of all rows is worked on by many tasks; what was in force before each cut is found from one row per key and cut.
+    """
+    cut = lambda at: F.date_trunc(unit, at).cast("timestamp_ntz").alias("_cut")
+    found = F.struct(*values)
+    changes = right.where(F.col(right_on).isNotNull()).select(key, F.col(right_on).alias("_at"), found.alias("_found"), cut(right_on))
+    row = F.struct(*left.columns)
+    asked = left.select(key, F.col(left_on).alias("_at"), row.alias("_row"), cut(left_on))
+    line = changes.unionByName(asked, allowMissingColumns=True)
+    so_far = Window.partitionBy(key, "_cut").orderBy("_at", F.asc_nulls_first("_row"), "_found").rowsBetween(Window.unboundedPreceding, 0)
+    line = line.select(key, "_cut", "_row", F.last("_found", ignorenulls=True).over(so_far).alias("_found")).where(F.col("_row").isNotNull())
+
+    newest = F.struct("_at", "_found")
+    ends = changes.groupBy(key, "_cut").agg(F.max(newest).alias("_last"), F.min(newest).alias("_first"))
+    cuts = ends.unionByName(asked.select(key, "_cut").where("_cut IS NOT NULL").distinct(), allowMissingColumns=True)
+    cuts = cuts.groupBy(key, "_cut").agg(F.max("_last").alias("_last"), F.min("_first").alias("_first"))
+    by_key = Window.partitionBy(key).orderBy("_cut")
+    before = F.last("_last", ignorenulls=True).over(by_key.rowsBetween(Window.unboundedPreceding, -1))
+    first = F.min("_first").over(Window.partitionBy(key))
+    carried = cuts.select(F.col(key).alias("_key"), F.col("_cut").alias("_from"), F.coalesce(before, first)["_found"].alias("_before"))
+    joined = line.join(carried, (F.col(key) == F.col("_key")) & (F.col("_cut") == F.col("_from")), "left")
+    chosen = F.coalesce("_found", "_before")
+    return joined.select("_row.*", *[chosen[v].alias(v) for v in values])

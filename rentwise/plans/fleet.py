@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentwise.functions.names import composed, place_spelling
 from rentwise.plans._sql import with_ctes
 from rentwise.plans.intermediate import BOOKINGS_CHAIN, GROSS_STATUSES, SEARCHES_CHAIN, SESSIONS_CHAIN
 from rentwise.plans.marts import BOOKINGS_FACT_CHAIN
@@ -19,13 +19,9 @@ def search_demand_by_place(valid_searches: DataFrame, valid_bookings: DataFrame)
     are counted per spelling first, so the Unicode step sees few of them.
     """
 
-    @F.pandas_udf("string")
-    def composed(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFC")
-
     def counted(rows: DataFrame, at: str, searches: Column, clicks: Column, bookings: Column) -> DataFrame:
         week = F.to_date(F.date_trunc("WEEK", at)).alias("week")
-        return rows.groupBy(F.trim(F.lower("pickup_location_name")).alias("place"), week).agg(
+        return rows.groupBy(place_spelling().alias("place"), week).agg(
             F.sum(searches).alias("searches"), F.sum(clicks).alias("clicks"), F.sum(bookings).alias("bookings"))
 
     one, none = F.lit(1), F.lit(0)
