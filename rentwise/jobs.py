@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise.plans import (
-    analytics, behaviour, churn, customer, daily, demand, fleet, gate, governance, incremental, marts, pricing, quality, risk, settlement, signals,
+    analytics, behaviour, changes, churn, customer, daily, demand, fleet, gate, governance, incremental, marts, pricing, quality, risk, settlement, signals,
+    staging,
 )
 from rentwise.plans.warehouse import Warehouse
 from rentwise.streaming import streams
@@ -360,12 +361,17 @@ def daily_warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_replay_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The booking fact as day-by-day incremental loads over the whole period would leave it,
-    published beside the fully built fact for auditing."""
-    replayed = incremental.replay_bookings_fact(Warehouse(spark, source_dir))
-    published = publish_table(spark, replayed.withColumn("dt_booking", F.to_date("tsp_booked")), "bookings_fact_replay",
-                              ["dt_booking"])
-    return published.select(*marts.BOOKINGS_FACT_COLUMNS)
+    """Compare the booking fact that day-by-day loads would leave with a full build; the replayed fact is published."""
+    wh, arrivals = Warehouse(spark, source_dir), read_raw(spark, source_dir, "raw_booking_arrivals")
+    replayed = incremental.replay_bookings_fact(wh, arrivals).withColumn("dt_booking", F.to_date("tsp_booked"))
+    published = publish_table(spark, replayed, "bookings_fact_replay", ["dt_booking"])
+    full = Warehouse(spark, source_dir, overrides={"stage_bookings": staging.conform_bookings(staging.latest_arrivals(arrivals))})
+    return incremental.compare_replay(published, full.bookings_fact)
+
+
+def apply_booking_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store both facts as of the last load, bring them up to date with this load, and list the rows that changed."""
+    return changes.replay_load(spark, source_dir)
 
 
 def churn_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:

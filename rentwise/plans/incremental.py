@@ -8,17 +8,12 @@ gets a full load.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pyspark.sql import Window
-
-from rentwise.operators.dedup import keep_latest, tie_breakers
+from rentwise.operators.dedup import keep_latest
 from rentwise.plans import intermediate, marts, staging
-from rentwise.plans.staging import BOOKING_TIEBREAK
 from rentwise.plans.warehouse import Warehouse
 from rentwise.sources.io import checkpointed
 from rentwise.sources.keyed import KeyedParquetTable
@@ -79,91 +74,39 @@ def load_sessions_fact(wh: Warehouse, target: KeyedParquetTable, lookback_days:
     target.upsert(session_slice(wh.sessions_fact, mark, wh.as_of, lookback_days, horizon_days))
 
 
-def replay_bookings_fact_daily_loop(
-    spark: SparkSession,
-    source_dir: str,
-    location: str,
-    lookback_days: int = 7,
-    start: dt.date | None = None,
-    end: dt.date | None = None,
-) -> DataFrame:
-    """Replay the daily booking load literally, one incremental load per day from ``start`` to
-    ``end``: each day loads the raw versions booked up to that day's end with the lookback rule.
+def replay_bookings_fact(wh: Warehouse, arrivals: DataFrame, lookback_days: int = 7) -> DataFrame:
+    """The booking fact that daily incremental loads of ``arrivals`` would leave, one load per day of arrival.
 
-    One small job per day; ``replay_bookings_fact`` computes the same table in one pass.
-    """
-    base = Warehouse(spark, source_dir)
-    raw_bookings = checkpointed(spark, base.raw("raw_bookings"))
-    statics = {
-        "partners": checkpointed(spark, base.partners),
-        "valid_sessions": checkpointed(spark, base.valid_sessions),
-        "exchange_rates": checkpointed(spark, base.exchange_rates),
-        "stage_cancellations": checkpointed(spark, base.stage_cancellations),
-    }
-    bounds = raw_bookings.agg(F.min(F.to_date("booked_at")), F.max(F.to_date("booked_at"))).first()
-    first, last = start or bounds[0], end or bounds[1]
-    target = bookings_fact_table(spark, location)
-    day = first
-    while first is not None and day <= last:
-        cutoff = F.lit(day + dt.timedelta(days=1)).cast(T.TimestampNTZType())
-        known = raw_bookings.where(F.col("booked_at") < cutoff)
-        wh = Warehouse(spark, source_dir, overrides={"raw_bookings": known, **statics})
-        load_bookings_fact(wh, target, lookback_days)
-        day += dt.timedelta(days=1)
-    stored = target.read()
-    if stored is None:
-        return spark.createDataFrame([], base.bookings_fact.schema)
-    return stored.select(*marts.BOOKINGS_FACT_COLUMNS)
-
-
-def replay_bookings_fact(
-    wh: Warehouse,
-    lookback_days: int = 7,
-    start: dt.date | None = None,
-    end: dt.date | None = None,
-) -> DataFrame:
-    """The booking fact that daily incremental loads from ``start`` to ``end`` would leave.
-
-    Each daily run sees the raw versions booked up to that day's end, keeps the newest per
-    booking, and upserts the valid ones booked on or after the target's high-water mark minus
-    ``lookback_days`` (the first run, on an empty target, loads all). Set-based, without a loop:
-
-    * a version can only be newest at a run on the day it arrives (the last one of each day);
-    * the mark at day D is the latest booking time among valid versions that arrived before D,
-      a running maximum over a one-row-per-day series that is broadcast;
-    * a version is loaded exactly when it is valid and passes the lookback on its arrival day,
-      since the mark never decreases;
-    * the final row of a booking comes from its latest loaded version, so a booking whose newest
-      version turned invalid keeps its last loaded row, and late updates beyond the lookback are
-      missed, as in the daily job.
+    Each load sees the versions that had arrived by the end of its day and takes the newest valid one per
+    booking, if booked on or after the target's latest booking time minus ``lookback_days``. The first loads take
+    all, until the target has a booking time. Computed in one pass, without a loop over days:
+
+    * a version can only be loaded first on the day it arrives, and only if it is the newest so far;
+    * the target's latest booking time before a day is that of all valid versions which arrived earlier, a running
+      maximum over one row per day. It never falls, so a version that comes too late is never loaded;
+    * a booking keeps the last version that was loaded, even if a newer one is invalid or came too late.
     """
-    raw = wh.raw("raw_bookings").where(F.col("booked_at").isNotNull())
-    arrival = F.to_date("booked_at")
-    if start is not None:
-        arrival = F.greatest(arrival, F.lit(start))
-    if end is not None:
-        raw = raw.where(F.to_date("booked_at") <= F.lit(end))
-    day = "_arrival_day"
-    candidates = keep_latest(
-        raw.withColumn(day, arrival), ["booking_id", day],
-        [F.desc("booked_at"), *tie_breakers(BOOKING_TIEBREAK)],
-    ).drop(day)
-    staged = staging.conform_bookings(candidates)
-    valid = intermediate.build_valid_bookings(staged, wh.partners, wh.exchange_rates)
-    arrived = valid.select("booking_id", "tsp_booked", (F.greatest(F.to_date("tsp_booked"), F.lit(start))
-                                                        if start is not None else F.to_date("tsp_booked")).alias(day))
-
-    per_day = arrived.groupBy(day).agg(F.max("tsp_booked").alias("_day_max"))
-    bounds = arrived.agg(F.min(day).alias("_lo"), F.max(day).alias("_hi"))
-    spine = bounds.select(F.explode(F.sequence("_lo", "_hi")).alias(day))
-    running = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    marks = spine.join(per_day, day, "left").select(day, F.max("_day_max").over(running).alias("_mark"))
-
-    cutoff = F.col("_mark") - F.expr(f"INTERVAL {lookback_days} DAYS")
-    loaded = arrived.join(marks, day, "left").where(F.col("_mark").isNull() | (F.col("tsp_booked") >= cutoff))
-    chosen = keep_latest(loaded, ["booking_id"], [F.desc(day)]).select("booking_id", "tsp_booked")
-
-    final_valid = valid.join(chosen, ["booking_id", "tsp_booked"], "left_semi")
-    final_staged = staged.join(chosen, ["booking_id", "tsp_booked"], "left_semi")
-    cancels = intermediate.build_cancellations(wh.stage_cancellations, final_staged)
-    return marts.build_bookings_fact(final_valid, wh.partners, wh.valid_sessions, cancels)
+    day, version = "_arrival_day", F.struct(F.col("booked_at").isNull(), "booked_at", "ingested_at", "arrival_id")
+    daily = staging.latest_arrivals(arrivals.withColumn(day, F.to_date("ingested_at")), ["booking_id", day])
+    so_far = Window.partitionBy("booking_id").orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
+    newest = daily.withColumn("_newest", F.max(version).over(so_far)["arrival_id"]).where(F.col("_newest") == F.col("arrival_id"))
+    valid = intermediate.build_valid_bookings(staging.conform_bookings(newest, keep=[day]), wh.partners, wh.exchange_rates)
+
+    earlier = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    marks = valid.groupBy(day).agg(F.max("tsp_booked").alias("_latest")).select(day, F.max("_latest").over(earlier).alias("_mark"))
+    in_reach = F.col("tsp_booked") >= F.col("_mark") - F.expr(f"INTERVAL {lookback_days} DAYS")
+    loaded = valid.join(marks, day).where(F.col("_mark").isNull() | in_reach)
+    kept = keep_latest(loaded, ["booking_id"], [F.desc(day)])
+    return marts.build_bookings_fact(kept, wh.partners, wh.valid_sessions, intermediate.build_cancellations(wh.stage_cancellations, kept))
+
+
+def compare_replay(replayed: DataFrame, full: DataFrame) -> DataFrame:
+    """Per booking of either fact: whether the loads missed it, left it over, hold an outdated version, or are right."""
+    side = lambda fact, name: fact.select("booking_id", F.struct("tsp_booked", "booking_status", "total_amount_amt").alias(name))
+    both = side(replayed, "r").join(side(full, "f"), "booking_id", "full")
+    same = F.col("r.tsp_booked").eqNullSafe(F.col("f.tsp_booked")) & F.col("r.booking_status").eqNullSafe(F.col("f.booking_status"))
+    same = same & F.col("r.total_amount_amt").eqNullSafe(F.col("f.total_amount_amt"))
+    outcome = F.when(F.col("r").isNull(), "missing").when(F.col("f").isNull(), "leftover").when(same, "equal").otherwise("outdated")
+    return both.select(
+        "booking_id", outcome.alias("outcome"), F.col("r.booking_status").alias("replayed_status"), F.col("f.booking_status").alias("full_status"),
+        F.col("r.total_amount_amt").alias("replayed_total_amt"), F.col("f.total_amount_amt").alias("full_total_amt"))

@@ -8,6 +8,8 @@ before the date filter.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,9 +103,15 @@ def latest_booking_versions(raw: DataFrame) -> DataFrame:
     return keep_latest(raw, ["booking_id"], [newest_first("booked_at"), *tie_breakers(BOOKING_TIEBREAK)])
 
 
-def conform_bookings(latest: DataFrame) -> DataFrame:
-    """Amount filter and text normalisation applied to chosen booking versions."""
+def latest_arrivals(arrivals: DataFrame, keys: Sequence[str] = ("booking_id",)) -> DataFrame:
+    """The newest delivered version per ``keys``; of versions booked at the same time, the one that arrived last."""
+    return keep_latest(arrivals, keys, [newest_first("booked_at"), F.desc("ingested_at"), F.desc("arrival_id")])
+
+
+def conform_bookings(latest: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Amount filter and text normalisation applied to chosen booking versions; ``keep`` names further columns."""
     return latest.where(F.col("total_amount") > 0).select(
+        *keep,
         "booking_id",
         "session_id",
         "user_id",

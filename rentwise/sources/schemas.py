@@ -28,6 +28,9 @@ RAW_BOOKINGS = _schema(
     ("daily_rate", D), ("total_amount", D), ("currency", S), ("status", S), ("payment_method", S),
 )
 
+# An append-only log of deliveries: every booking version as it reached the landing area.
+RAW_BOOKING_ARRIVALS = T.StructType([*_schema(("arrival_id", L), ("ingested_at", TS)), *RAW_BOOKINGS])
+
 RAW_CANCELLATIONS = _schema(
     ("cancellation_id", S), ("booking_id", S), ("cancelled_at", TS), ("reason", S),
     ("cancelled_by", S), ("refund_amount", D), ("refund_status", S), ("days_before_pickup", I),
@@ -51,6 +54,7 @@ RAW_TABLES = {
     "raw_sessions": RAW_SESSIONS,
     "raw_searches": RAW_SEARCHES,
     "raw_bookings": RAW_BOOKINGS,
+    "raw_booking_arrivals": RAW_BOOKING_ARRIVALS,
     "raw_cancellations": RAW_CANCELLATIONS,
     "raw_partners": RAW_PARTNERS,
     "exchange_rates": EXCHANGE_RATES,

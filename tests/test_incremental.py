@@ -4,14 +4,18 @@ Rows built here are made up for the tests.
 """
 
 import datetime as dt
+import itertools
 import os
 import tempfile
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from rentwise import jobs
-from rentwise.plans import churn, customer, incremental
+from rentwise.plans import changes, churn, customer, incremental, marts, staging
 from rentwise.plans.warehouse import Warehouse
+from rentwise.sources.io import read_raw
 from rentwise.sources.keyed import KeyedParquetTable
 from tests.conftest import assert_frames_match, scale_dir
 
@@ -110,12 +114,66 @@ def test_open_session_gets_its_end(spark):
     assert len(got) == 1 and got[0].tsp_ended_final == end
 
 
-def test_replay_in_one_pass_equals_the_daily_loop(spark):
+def version_key(row) -> tuple:
+    return row.booked_at is None, row.booked_at or dt.datetime.min, row.ingested_at, row.arrival_id
+
+
+def daily_loads(versions: list, valid: dict, lookback: dt.timedelta = dt.timedelta(days=7)) -> tuple[dict, dict]:
+    """The arrival behind each row of the target after loading day by day, and of the last full build."""
+    target, newest = {}, {}
+    by_day = sorted(versions, key=lambda v: v.ingested_at)
+    for _, arrived in itertools.groupby(by_day, key=lambda v: v.ingested_at.date()):
+        for v in arrived:
+            if v.booking_id not in newest or version_key(v) > version_key(newest[v.booking_id]):
+                newest[v.booking_id] = v
+        full = {b: v for b, v in newest.items() if v.arrival_id in valid}
+        times = [v.booked_at for v in target.values() if v.booked_at]
+        target |= {b: v for b, v in full.items() if not times or (v.booked_at and v.booked_at >= max(times) - lookback)}
+    return target, full
+
+
+def test_replay_equals_loading_day_by_day(spark):
     source = scale_dir("odd")
-    start, end = dt.date(2025, 1, 1), dt.date(2025, 1, 4)
-    one_pass = incremental.replay_bookings_fact(Warehouse(spark, source), 7, start, end).toPandas()
-    loop = incremental.replay_bookings_fact_daily_loop(spark, source, os.path.join(fresh_dir(), "loop"), 7, start, end)
-    assert_frames_match(one_pass, loop.toPandas(), ["booking_id"])
+    base = Warehouse(spark, source)
+    arrivals = read_raw(spark, source, "raw_booking_arrivals")
+    alone = staging.conform_bookings(arrivals.withColumn("booking_id", F.col("arrival_id").cast("string")))
+    valid = {int(r.booking_id) for r in Warehouse(spark, source, overrides={"stage_bookings": alone}).valid_bookings.select("booking_id").collect()}
+    target, full = daily_loads(arrivals.collect(), valid)
+
+    found = {r.booking_id: r for r in jobs.incremental_replay_bookings(spark, source).collect()}
+    assert set(found) == {*target, *full}
+    told = lambda v: v and (v.booked_at, v.status.lower(), v.total_amount)
+    for b, r in found.items():
+        t, f = told(target.get(b)), told(full.get(b))
+        assert r.outcome == ("missing" if not t else "leftover" if not f else "equal" if t == f else "outdated")
+        assert (r.replayed_status, r.replayed_total_amt) == (t[1:] if t else (None, None))
+        assert (r.full_status, r.full_total_amt) == (f[1:] if f else (None, None))
+    assert {r.outcome for r in found.values()} >= {"equal", "missing"}
+    replayed = incremental.replay_bookings_fact(base, arrivals)
+    assert replayed.columns == marts.BOOKINGS_FACT_COLUMNS and replayed.count() == len(target)
+
+
+@pytest.mark.parametrize("last_load", ["2025-01-06 00:00:00", "2025-03-24 00:00:00"])
+def test_changes_of_a_load_lead_to_the_full_build(spark, last_load):
+    source, this_load = scale_dir("odd"), "2025-03-31 00:00:00"
+    arrivals = read_raw(spark, source, "raw_booking_arrivals")
+    facts, whole = (changes.stored_facts(spark, f"changes_{uuid.uuid4().hex}") for _ in range(2))
+    changes.build_facts(spark, source, changes.before(arrivals, last_load), facts)
+    before = {f: getattr(facts, f).read().toPandas() for f in facts._fields}
+    listed = changes.apply_booking_changes(spark, source, arrivals, facts, last_load, this_load).toPandas()
+    changes.build_facts(spark, source, changes.before(arrivals, this_load), whole)
+    for fact, key in (("bookings", "booking_id"), ("sessions", "session_id")):
+        now, full = getattr(facts, fact).read().toPandas(), getattr(whole, fact).read().toPandas()
+        assert_frames_match(now[full.columns], full, [key])
+        ids, old = set(full[key]), set(before[fact][key])
+        told = listed[listed.fact == fact].set_index("row_id").change
+        assert {i for i, c in told.items() if c == "inserted"} == ids - old
+        assert {i for i, c in told.items() if c == "deleted"} == old - ids
+        same = sorted((ids & old) - set(told.index))
+        assert_frames_match(before[fact].set_index(key).loc[same].reset_index()[full.columns], full.set_index(key).loc[same].reset_index()[full.columns], [key])
+    assert not listed.duplicated(["fact", "row_id"]).any() and len(listed)
+    again = changes.apply_booking_changes(spark, source, arrivals.unionAll(arrivals), facts, last_load, this_load)
+    assert again.count() == 0
 
 
 def test_approximate_summaries_within_their_bounds(spark):
