@@ -17,6 +17,7 @@ from rentwise.plans import (
     staging,
 )
 from rentwise.plans.warehouse import Warehouse
+from rentwise.session import table_path
 from rentwise.streaming import streams
 from rentwise.sources.io import checkpointed, publish_table, read_raw, save_report_csv
 
@@ -204,19 +205,27 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_health_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The health of every identified user on every day up to the last one before the run."""
     wh = Warehouse(spark, source_dir)
-    return publish_table(spark, customer.customer_health_daily(wh.sessions_fact, wh.bookings_fact), "customer_health_daily",
-                         ["dt_date"])
+    health = customer.customer_health_daily(wh.sessions_fact, wh.bookings_fact, end_date=customer.last_full_day(wh.as_of))
+    return publish_table(spark, health, "customer_health_daily", ["dt_date"])
+
+
+def refresh_customer_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the stored health grid up to the run date: the last 30 days are written anew, all others stay."""
+    wh, folder = Warehouse(spark, source_dir), table_path(spark, daily.warehouse_prefix(source_dir))
+    tables = customer.HealthTables(f"{folder}/customer_health", f"{folder}/customer_history")
+    return customer.refresh_customer_health(wh.sessions_fact, wh.bookings_fact, tables, customer.last_full_day(wh.as_of))
 
 
 def health_score(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
-    return customer.health_score(wh.sessions_fact, wh.bookings_fact)
+    return customer.health_score(wh.sessions_fact, wh.bookings_fact, customer.last_full_day(wh.as_of))
 
 
 def cs_kpis_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
-    return customer.cs_kpis_daily(customer.customer_health_daily(wh.sessions_fact, wh.bookings_fact))
+    return customer.cs_kpis_daily(customer.customer_health_daily(wh.sessions_fact, wh.bookings_fact, end_date=customer.last_full_day(wh.as_of)))
 
 
 # Quality ------------------------------------------------------------------------------------
@@ -254,7 +263,8 @@ def check_unique_combination(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_no_future_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_no_future_dates(Warehouse(spark, source_dir).stage_bookings)
+    wh = Warehouse(spark, source_dir)
+    return quality.check_no_future_dates(wh.stage_bookings, wh.as_of)
 
 
 def warehouse_tables(wh: Warehouse) -> dict[str, DataFrame]:
@@ -269,7 +279,8 @@ def warehouse_tables(wh: Warehouse) -> dict[str, DataFrame]:
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """All declared checks over every layer, one row per check with its status. Each layer is
     checkpointed once, since many checks read it."""
-    return quality.quality_report(warehouse_tables(Warehouse(spark, source_dir, materialize=True)))
+    wh = Warehouse(spark, source_dir, materialize=True)
+    return quality.quality_report(warehouse_tables(wh), as_of=wh.as_of)
 
 
 def high_value_load_gate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -277,7 +288,7 @@ def high_value_load_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def data_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.data_freshness(_raw(spark, source_dir))
+    return quality.data_freshness(_raw(spark, source_dir), Warehouse(spark, source_dir).as_of)
 
 
 def rejected_bookings(spark: SparkSession, source_dir: str) -> DataFrame:

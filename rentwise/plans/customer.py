@@ -6,13 +6,17 @@ KPIs add up revenue in BRL; other revenue is in the transaction currency of each
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentwise.functions import safe_div
 from rentwise.plans._sql import with_ctes
 from rentwise.plans.marts import BOOKINGS_FACT_CHAIN, SESSIONS_FACT_CHAIN, USERS_CHAIN
+from rentwise.sources.io import checkpointed, cluster_for_write, location_exists
 
 ACTIVITY_START = "2024-10-01"
 ACTIVITY_END = "2025-03-31"
@@ -209,41 +213,75 @@ def cohort_retention(users_dim: DataFrame, sessions_fact: DataFrame, bookings_fa
     )
 
 
+def user_days(sessions_fact: DataFrame, bookings_fact: DataFrame) -> DataFrame:
+    """Per identified user and day with a session or booking: ``sessions``, ``searches``, ``bookings`` and ``revenue`` in BRL."""
+    sessions = sessions_fact.where(F.col("user_id").isNotNull()).groupBy("user_id", F.col("dt_session").alias("dt_date")).agg(
+        F.count(F.lit(1)).alias("_sessions"), F.sum("nr_searches").alias("_searches")
+    )
+    revenue = bookings_fact.where(F.col("user_id").isNotNull() & F.col("tsp_booked").isNotNull()).groupBy(
+        "user_id", F.to_date("tsp_booked").alias("dt_date")
+    ).agg(F.sum("gross_revenue_brl_amt").alias("_revenue"), F.count(F.lit(1)).alias("_bookings"))
+    return sessions.join(revenue, ["user_id", "dt_date"], "full")
+
+
+def user_history(days: DataFrame, before: Column, known: DataFrame | None = None) -> DataFrame:
+    """Each user's first day, last day with a session and revenue over all days before ``before``.
+
+    With ``known``, the history up to an earlier day, only the days since then need to be in ``days``.
+    """
+    row = days.where(F.col("dt_date") < before).select(
+        "user_id", F.col("dt_date").alias("first_day"), F.when(F.col("_sessions") > 0, F.col("dt_date")).alias("last_active"),
+        F.coalesce("_revenue", F.lit(0.0)).alias("revenue_before"))
+    rows = row if known is None else known.unionByName(row)
+    return rows.groupBy("user_id").agg(F.min("first_day").alias("first_day"), F.max("last_active").alias("last_active"), F.sum("revenue_before").alias("revenue_before"))
+
+
+def last_full_day(as_of: str) -> str:
+    """The last day that is over at ``as_of``."""
+    return (dt.datetime.fromisoformat(as_of) - dt.timedelta(microseconds=1)).date().isoformat()
+
+
 def customer_health_daily(
     sessions_fact: DataFrame,
     bookings_fact: DataFrame,
-    start_date: str = ACTIVITY_START,
+    start_date: str | None = None,
     end_date: str = ACTIVITY_END,
     window_days: int = 30,
 ) -> DataFrame:
     """Per identified user and reference date, from the user's first active day (or
-    ``start_date``) to ``end_date``: sessions in 7 and 30 days, searches, revenue and bookings in
+    ``start_date``, if given) to ``end_date``: sessions in 7 and 30 days, searches, revenue and bookings in
     30 days, days since the last session, active (a session within ``window_days``) and churned
     (had one before, none within ``window_days``) flags, and the health score.
 
     Revenue is in BRL, and ``lifetime_revenue`` counts all of it up to the date. The grid grows as
-    users times days, so it is bounded by the date range; each user's trailing sums are row frames
-    over that user's dense daily rows, and older days count through one summary per user.
+    users times days, so it is bounded by the date range.
     """
-    lo, hi = F.lit(start_date).cast(T.DateType()), F.lit(end_date).cast(T.DateType())
-    sessions = sessions_fact.where(F.col("user_id").isNotNull()).groupBy("user_id", F.col("dt_session").alias("dt_date")).agg(
-        F.count(F.lit(1)).alias("_sessions"), F.sum("nr_searches").alias("_searches")
-    )
-    revenue = bookings_fact.where(F.col("user_id").isNotNull() & F.col("tsp_booked").isNotNull()).groupBy(
-        "user_id", F.to_date("tsp_booked").alias("dt_date")
-    ).agg(F.sum("gross_revenue_brl_amt").alias("_revenue"), F.count(F.lit(1)).alias("_bookings"))
-    daily = sessions.join(revenue, ["user_id", "dt_date"], "full")
-    grid_start = lo - F.expr(f"INTERVAL {window_days} DAYS")
-    older = F.col("dt_date") < grid_start
-    first = daily.groupBy("user_id").agg(
-        F.min("dt_date").alias("_first"),
-        F.max(F.when(older & (F.col("_sessions") > 0), F.col("dt_date"))).alias("_active_before"),
-        F.coalesce(F.sum(F.when(older, F.col("_revenue"))), F.lit(0.0)).alias("_revenue_before"),
-    )
-    grid = first.where(F.col("_first") <= hi).select(
-        "user_id", "_active_before", "_revenue_before",
-        F.explode(F.sequence(F.greatest("_first", grid_start.cast(T.DateType())), hi)).alias("dt_date"),
-    )
+    days = user_days(sessions_fact, bookings_fact)
+    if start_date is None:
+        return health_of_days(days, None, None, end_date, window_days)
+    history = user_history(days, inputs_from(start_date, window_days))
+    return health_of_days(days, history, start_date, end_date, window_days)
+
+
+def inputs_from(start_date: str, window_days: int) -> Column:
+    """The first day whose sessions and bookings count in the windows of ``start_date``."""
+    return F.date_sub(F.lit(start_date).cast(T.DateType()), window_days)
+
+
+def health_of_days(days: DataFrame, history: DataFrame | None, start_date: str | None, end_date: str, window_days: int = 30) -> DataFrame:
+    """The health grid from ``start_date`` to ``end_date``.
+
+    ``history`` sums up all that lies before the windows of ``start_date``, so ``days`` needs to hold only what follows. Each
+    user's trailing sums are row frames over that user's dense daily rows. Without ``start_date`` there is no history, and ``days`` holds all.
+    """
+    hi = F.lit(end_date).cast(T.DateType())
+    since = inputs_from(start_date, window_days) if start_date else None
+    daily = days.where(F.col("dt_date") >= since) if start_date else days
+    users = daily.select("user_id", F.col("dt_date").alias("first_day"), F.lit(None).cast("date").alias("last_active"), F.lit(0.0).alias("revenue_before"))
+    first = (users if history is None else users.unionByName(history)).groupBy("user_id").agg(
+        F.min("first_day").alias("_first"), F.max("last_active").alias("_active_before"), F.sum("revenue_before").alias("_revenue_before"))
+    from_day = F.greatest(F.col("_first"), since) if start_date else F.col("_first")
+    grid = first.where(F.col("_first") <= hi).select("user_id", "_active_before", "_revenue_before", F.explode(F.sequence(from_day, hi)).alias("dt_date"))
     g = grid.join(daily, ["user_id", "dt_date"], "left").na.fill(0, ["_sessions", "_searches", "_bookings"]).na.fill(0.0, ["_revenue"])
     w = Window.partitionBy("user_id").orderBy("dt_date")
 
@@ -263,13 +301,50 @@ def customer_health_daily(
         F.datediff("dt_date", F.coalesce(last_active, F.col("_active_before"))).alias("recency_days"),
         F.col("_revenue").alias("revenue_day"),
         (F.col("_revenue_before") + F.sum("_revenue").over(w.rowsBetween(Window.unboundedPreceding, 0))).alias("lifetime_revenue"),
-    ).where(F.col("dt_date") >= lo)
+    )
+    health = health.where(F.col("dt_date") >= F.lit(start_date).cast(T.DateType())) if start_date else health
     health = health.withColumn("is_active", F.coalesce(F.col("recency_days") <= window_days, F.lit(False))).withColumn(
         "is_churned", F.col("recency_days").isNotNull() & (F.col("recency_days") > window_days)
     )
     return add_health_score(health, window_days)
 
 
+class HealthTables(NamedTuple):
+    """Where the health grid and the users' histories behind it are stored."""
+
+    health: str
+    history: str
+
+
+def refresh_customer_health(
+    sessions_fact: DataFrame, bookings_fact: DataFrame, tables: HealthTables, end_date: str, lookback_days: int = 30, window_days: int = 30
+) -> DataFrame:
+    """Write the last ``lookback_days`` of the health grid up to ``end_date`` and return the whole stored grid.
+
+    Late bookings and status changes within the lookback are taken up; older days stay as they were stored. Each refresh
+    stores the users' histories up to its first window, from which the next one continues, so it reads only the
+    days since then. The first one, without a stored history, builds all days, and one after a longer pause also those it missed. A refresh that is run again replaces its own days.
+    """
+    spark, last = sessions_fact.sparkSession, dt.date.fromisoformat(end_date)
+    start = last - dt.timedelta(days=lookback_days - 1)
+    if location_exists(spark, tables.health) and (written := spark.read.parquet(tables.health).agg(F.max("dt_date")).first()[0]):
+        start = min(start, written + dt.timedelta(days=1))
+    cut = start - dt.timedelta(days=window_days)
+    stored = spark.read.parquet(tables.history) if location_exists(spark, tables.history) else None
+    known_until = stored.where(F.col("until") <= F.lit(cut)).agg(F.max("until")).first()[0] if stored is not None else None
+    known = None
+    if known_until:
+        known = stored.where(F.col("until") == F.lit(known_until)).drop("until")
+        sessions_fact = sessions_fact.where(F.col("dt_session") >= F.lit(known_until))
+        bookings_fact = bookings_fact.where(F.col("tsp_booked") >= F.lit(known_until).cast(T.TimestampNTZType()))
+    days = checkpointed(spark, user_days(sessions_fact, bookings_fact))
+    history = checkpointed(spark, user_history(days, F.lit(cut), known))
+    grid = health_of_days(days, history, start.isoformat(), end_date, window_days) if known_until else health_of_days(days, None, None, end_date, window_days)
+    cluster_for_write(grid, ["dt_date"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt_date").parquet(tables.health)
+    history.write.mode("overwrite").parquet(f"{tables.history}/until={cut}")
+    return spark.read.parquet(tables.health).select(*grid.columns)
+
+
 def add_health_score(df: DataFrame, window_days: int = 30) -> DataFrame:
     """Health score 0-100: 40% recency (1 on the day of a session, falling linearly to 0 at
     ``window_days``), 30% 30-day sessions and 30% 30-day revenue, each scaled by that date's

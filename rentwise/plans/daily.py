@@ -79,7 +79,7 @@ def daily_warehouse_build(spark: SparkSession, source_dir: str, as_of: str | Non
     tables.update(stored)
     tables.update({"exchange_rates": built.exchange_rates, "users_dim": built.users_dim, "dates_dim": dates,
                    "bookings_fact": bookings_fact, "sessions_fact": sessions_fact, "funnel_mart": mart})
-    report = publish_table(spark, quality.quality_report(tables), named("quality_report"))
+    report = publish_table(spark, quality.quality_report(tables, as_of=wh.as_of), named("quality_report"))
     failing = report.where(F.col("status") != "pass")
     steps.append(("checks", "quality_report", failing, "failing checks"))
 

@@ -282,7 +282,7 @@ DECLARED_CHECKS: list[Check] = [
 ]
 
 
-def _row_failures(check: Check) -> Column:
+def _row_failures(check: Check, as_of: str) -> Column:
     c = F.col(check.columns[0])
     if check.kind == "not_null":
         bad = c.isNull()
@@ -293,7 +293,7 @@ def _row_failures(check: Check) -> Column:
     elif check.kind == "pair_greater":
         bad = not_greater(c, F.col(check.columns[1]), check.params.get("or_equal", False))
     elif check.kind == "no_future_dates":
-        bad = c > F.lit(check.params.get("as_of", AS_OF)).cast(T.TimestampNTZType())
+        bad = c > F.lit(as_of).cast(T.TimestampNTZType())
     else:
         raise ValueError(check.kind)
     if check.where:
@@ -325,8 +325,8 @@ def _keyed_failures(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
 ROW_KINDS = {"not_null", "accepted_values", "between", "pair_greater", "no_future_dates"}
 
 
-def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check] = tuple(DECLARED_CHECKS)) -> DataFrame:
-    """Run ``checks`` over ``tables`` and report one row per check: layer, table, kind, columns,
+def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check] = tuple(DECLARED_CHECKS), as_of: str = AS_OF) -> DataFrame:
+    """Run ``checks`` over ``tables`` at the time ``as_of`` and report one row per check: layer, table, kind, columns,
     failure count, severity and status (pass, or the check's severity when anything fails).
 
     Row checks on one table share one aggregation; keyed checks each aggregate to one row.
@@ -340,7 +340,7 @@ def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check] = tuple
         else:
             counts.append(_keyed_failures(check, tables))
     for table, table_checks in by_table.items():
-        agg = tables[table].agg(*[_row_failures(c).alias(c.name) for c in table_checks])
+        agg = tables[table].agg(*[_row_failures(c, as_of).alias(c.name) for c in table_checks])
         counts.append(agg.unpivot([], [c.name for c in table_checks], "check_name", "nr_failures"))
     meta = spark.createDataFrame(
         [(c.name, c.layer, c.table, c.kind, ",".join(c.columns), c.severity) for c in checks],
