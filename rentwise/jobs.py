@@ -18,7 +18,7 @@ from rentwise.plans import (
 )
 from rentwise.plans.warehouse import Warehouse
 from rentwise.session import table_path
-from rentwise.streaming import streams
+from rentwise.streaming import closing, streams
 from rentwise.sources.io import checkpointed, publish_table, read_raw, save_report_csv
 
 SALT_KEY = "spark.rentwise.pseudonym.salt"
@@ -364,6 +364,14 @@ def stream_sessionize_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return streams.stream_sessionize_events(spark, source_dir)
 
 
+def stream_close_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return closing.stream_close_sessions(spark, source_dir)
+
+
+def stream_final_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return closing.stream_final_daily_sales(spark, source_dir)
+
+
 # Batch orchestration ----------------------------------------------------------------------------
 
 def daily_warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:

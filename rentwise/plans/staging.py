@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentwise.functions import title_case
@@ -46,12 +46,12 @@ def latest_human_sessions(raw: DataFrame) -> DataFrame:
     """The newest version of each session by ``started_at`` (NULL ranks newest) among rows that are
     not from bots (``is_bot`` false; NULL counts as not human)."""
     humans = raw.where(F.col("is_bot") == F.lit(False))
-    return keep_latest(
-        humans,
-        ["session_id"],
-        [newest_first("started_at"),
-         *tie_breakers(["ended_at", "user_id", "channel", "device", "country", "page_views", "utm_source", "utm_campaign"])],
-    )
+    return keep_latest(humans, ["session_id"], newest_session_first())
+
+
+def newest_session_first() -> list[Column]:
+    """The order of versions of one session."""
+    return [newest_first("started_at"), *tie_breakers(["ended_at", "user_id", "channel", "device", "country", "page_views", "utm_source", "utm_campaign"])]
 
 
 def stage_sessions(raw: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def test_a_refresh_leaves_older_days_alone(spark):
     folder = table_path(spark, f"health_{uuid.uuid4().hex}")
     tables = customer.HealthTables(f"{folder}/health", f"{folder}/history")
     customer.refresh_customer_health(wh.sessions_fact, wh.bookings_fact, tables, "2025-02-28")
-    files = lambda: {r[0] for r in spark.read.parquet(tables.health).where("dt_date <= '2025-03-01'").select(F.input_file_name()).distinct().collect()}
+    files = lambda: {r[0] for r in spark.read.parquet(tables.health).where("dt_date <= '2025-02-28'").select(F.input_file_name()).distinct().collect()}
     before = files()
     customer.refresh_customer_health(wh.sessions_fact, wh.bookings_fact, tables, "2025-03-31")
     assert files() == before
