@@ -5,10 +5,11 @@ from rentwise.functions.columns import (
     int_flag,
     md5_key,
     round_half_up,
+    row_digest,
     safe_div,
     salted_sha256,
     title_case,
     to_ntz,
 )
 
-__all__ = ["flag", "int_flag", "md5_key", "round_half_up", "safe_div", "salted_sha256", "title_case", "to_ntz"]
+__all__ = ["flag", "int_flag", "md5_key", "round_half_up", "row_digest", "safe_div", "salted_sha256", "title_case", "to_ntz"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,3 +71,9 @@ def salted_sha256(c: Column | str, salt: str) -> Column:
     """Lower-case hex SHA-256 of ``salt`` followed by the value; NULL stays NULL."""
     c = _col(c)
     return F.when(c.isNotNull(), F.sha2(F.concat(F.lit(salt), c), 256))
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """128 bits that stand for a whole row, for comparing rows without shuffling them. NULLs are equal only to NULLs."""
+    cells = [x for c in columns for x in (F.col(c), F.col(c).isNull())]
+    return F.struct(F.xxhash64(*cells), F.xxhash64(F.lit(1), *reversed(cells)))

@@ -147,3 +147,25 @@ def trailing_moments_by_day(
         F.when(equal, low).otherwise(F.col("_mean")).alias(f"{prefix}_mean"),
         F.when(equal, F.lit(0.0)).otherwise(F.sqrt(spread)).alias(f"{prefix}_std"),
     )
+
+
+def running_by_day(
+    df: DataFrame, key: str, time: str, order: Sequence[Column], values: dict[str, tuple[str, Column]], backwards: bool = False
+) -> DataFrame:
+    """Add running values of each ``key`` in the order of ``time`` and then ``order``, the row itself included.
+
+    ``values`` gives each new column a kind ('sum', 'min' or 'max') and what it is taken of. ``backwards`` runs from the end. What other
+    days add comes from one row per key and day, so a key with a large part of all rows is worked on day by day.
+    """
+    kinds = {"sum": (F.sum, lambda a, b: F.coalesce(a + b, a, b)), "min": (F.min, F.least), "max": (F.max, F.greatest)}
+    rows = df.withColumns({"_day": F.to_date(time)} | {f"_of_{n}": c for n, (_, c) in values.items()})
+    daily = rows.groupBy(F.col(key).alias("_key"), F.col("_day").alias("_on")).agg(*[kinds[k][0](f"_of_{n}").alias(f"_day_{n}") for n, (k, _) in values.items()])
+    days, inside = Window.partitionBy("_key").orderBy("_on"), Window.partitionBy(key, "_day").orderBy(time, *order)
+    if backwards:
+        days, inside = days.rowsBetween(1, Window.unboundedFollowing), inside.rowsBetween(0, Window.unboundedFollowing)
+    else:
+        days, inside = days.rowsBetween(Window.unboundedPreceding, -1), inside.rowsBetween(Window.unboundedPreceding, 0)
+    others = daily.select("_key", "_on", *[kinds[k][0](f"_day_{n}").over(days).alias(f"_other_{n}") for n, (k, _) in values.items()])
+    joined = rows.join(others, (F.col(key) == F.col("_key")) & (F.col("_day") == F.col("_on")))
+    own = {n: kinds[k][0](f"_of_{n}").over(inside) for n, (k, _) in values.items()}
+    return joined.select(*df.columns, *[kinds[k][1](own[n], F.col(f"_other_{n}")).alias(n) for n, (k, _) in values.items()])

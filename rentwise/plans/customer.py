@@ -61,18 +61,19 @@ def date_spine(spark, start: str, end: str) -> DataFrame:
 def daily_active_users(
     sessions_fact: DataFrame, start_date: str = ACTIVITY_START, end_date: str = ACTIVITY_END, days: int = 30
 ) -> DataFrame:
-    """For each day in [start, end]: identified users with a session in the trailing ``days`` days
-    (the day itself included). Each distinct user-day counts toward the ``days + 1`` dates it
-    covers; partial aggregation removes repeated (date, user) pairs before the shuffle."""
-    user_days = sessions_fact.where(F.col("user_id").isNotNull()).select("user_id", "dt_session").distinct()
-    covered = user_days.select(
-        "user_id", F.explode(F.sequence(F.col("dt_session"), F.date_add("dt_session", days))).alias("dt_date")
-    ).where(F.col("dt_date").between(F.lit(start_date).cast(T.DateType()), F.lit(end_date).cast(T.DateType())))
-    counts = covered.groupBy("dt_date").agg(F.count_distinct("user_id").alias("active_users"))
-    spine = date_spine(sessions_fact.sparkSession, start_date, end_date)
-    return spine.join(counts, "dt_date", "left").select(
-        "dt_date", F.coalesce("active_users", F.lit(0).cast(T.LongType())).alias("active_users")
-    )
+    """For each day in [start, end]: identified users with a session in the trailing ``days`` days, the day itself included.
+
+    A session keeps its user active for ``days`` more days. Each user-day adds one user on the first day that the
+    user's earlier ones don't cover yet, and takes one off when it runs out; a running sum over the calendar gives the counts."""
+    user_days = sessions_fact.where(F.col("user_id").isNotNull() & F.col("dt_session").isNotNull()).select("user_id", "dt_session").distinct()
+    covered_until = F.date_add(F.lag("dt_session").over(Window.partitionBy("user_id").orderBy("dt_session")), days)
+    joins = F.greatest(F.col("dt_session"), F.date_add(covered_until, 1))
+    steps = F.array(F.struct(joins.alias("dt_date"), F.lit(1).alias("users")), F.struct(F.date_add("dt_session", days + 1).alias("dt_date"), F.lit(-1).alias("users")))
+    changes = user_days.withColumn("steps", steps).select(F.inline("steps")).groupBy("dt_date").agg(F.sum("users").alias("users"))
+    spine = date_spine(sessions_fact.sparkSession, start_date, end_date).withColumn("users", F.lit(0))
+    calendar = changes.unionByName(spine).groupBy("dt_date").agg(F.sum("users").alias("users"))
+    running = F.sum("users").over(Window.orderBy("dt_date").rowsBetween(Window.unboundedPreceding, 0))
+    return calendar.select("dt_date", running.alias("active_users")).where(F.col("dt_date").between(F.lit(start_date).cast("date"), F.lit(end_date).cast("date")))
 
 
 def _month_spine(months: DataFrame, column: str = "month", skip_first: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwise.functions.names import composed, place_spelling
+from rentwise.operators.windows import running_by_day
 from rentwise.plans._sql import with_ctes
 from rentwise.plans.intermediate import BOOKINGS_CHAIN, GROSS_STATUSES, SEARCHES_CHAIN, SESSIONS_CHAIN
 from rentwise.plans.marts import BOOKINGS_FACT_CHAIN
@@ -83,27 +84,26 @@ def channel_revenue_attribution(bookings_fact: DataFrame, valid_sessions: DataFr
     sold = F.col("booking_status").isin(*GROSS_STATUSES) & F.col("tsp_booked").isNotNull() & F.col("gross_revenue_brl_amt").isNotNull()
     visits = valid_sessions.where(F.col("tsp_started").isNotNull()).select(
         "user_id", F.col("tsp_started").alias("at"), F.lit(0).alias("is_booking"), F.col("session_id").alias("id"),
-        F.struct("channel_name").alias("visit"), F.lit(None).cast("double").alias("revenue"))
+        F.struct(F.col("tsp_started").alias("at"), F.col("session_id").alias("id"), "channel_name").alias("visit"), F.lit(None).cast("double").alias("revenue"))
     bookings = bookings_fact.where(sold).select(
         "user_id", F.col("tsp_booked").alias("at"), F.lit(1).alias("is_booking"), F.col("booking_id").alias("id"),
         F.lit(None).cast(visits.schema["visit"].dataType).alias("visit"), F.col("gross_revenue_brl_amt").cast("double").alias("revenue"))
     line = visits.unionByName(bookings).where(F.col("user_id").isNotNull())
 
-    order = Window.partitionBy("user_id").orderBy("at", "is_booking", "id")
-    before, after = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(0, Window.unboundedFollowing)
-    line = line.withColumns({
-        "first": F.first("visit", ignorenulls=True).over(before), "last": F.last("visit", ignorenulls=True).over(before),
-        "visits": F.count("visit").over(before),
-        "nth_on_channel": F.row_number().over(Window.partitionBy("user_id", "visit").orderBy("at", "id")),
-    }).where("visits > 0")
-    line = line.withColumns({"part": F.sum(F.col("revenue") / F.col("visits")).over(after), "later": F.sum("is_booking").over(after)})
+    order = [F.col("is_booking"), F.col("id")]
+    line = running_by_day(line, "user_id", "at", order, {
+        "visits": ("sum", 1 - F.col("is_booking")), "first": ("min", F.col("visit")), "last": ("max", F.col("visit"))}).where("visits > 0")
+    line = running_by_day(line, "user_id", "at", order, {
+        "part": ("sum", F.col("revenue") / F.col("visits")), "later": ("sum", F.col("is_booking"))}, backwards=True)
+    opening = visits.where(F.col("user_id").isNotNull()).groupBy("user_id", "visit.channel_name").agg(F.min("visit")["id"].alias("opening_id"))
+    line = line.join(opening.select(F.col("user_id").alias("of_user"), "opening_id"), (F.col("user_id") == F.col("of_user")) & (F.col("visit.id") == F.col("opening_id")), "left")
 
     def credit(visit: str, bookings: Column, first: Column, last: Column, linear: Column) -> Column:
         return F.struct(F.col(f"{visit}.channel_name").alias("channel_name"), bookings.cast("long").alias("n"),
                         first.alias("first_part"), last.alias("last_part"), linear.alias("linear_part"))
 
     nothing, revenue = F.lit(0.0), F.col("revenue")
-    own = credit("visit", F.when(F.col("nth_on_channel") == 1, F.col("later")).otherwise(0), nothing, nothing, F.coalesce("part", nothing))
+    own = credit("visit", F.when(F.col("opening_id").isNotNull(), F.col("later")).otherwise(0), nothing, nothing, F.coalesce("part", nothing))
     ends = [credit("first", F.lit(0), revenue, nothing, nothing), credit("last", F.lit(0), nothing, revenue, nothing)]
     credits = line.select(F.inline(F.when(F.col("is_booking") == 1, F.array(*ends)).otherwise(F.array(own))))
     return credits.groupBy("channel_name").agg(

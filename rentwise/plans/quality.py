@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentwise.functions import flag, title_case
+from rentwise.functions import flag, row_digest, title_case
 from rentwise.operators.lookup import broadcast_if_small
 from rentwise.operators.windows import trailing_count
 from rentwise.plans._sql import title_case_sql, with_ctes
@@ -44,9 +44,9 @@ def null_counts(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
 
 
 def duplicate_ids(df: DataFrame, table: str, id_col: str) -> DataFrame:
-    """Non-NULL ids on two or more rows, with their row count and number of different rows."""
-    rows = df.where(F.col(id_col).isNotNull())
-    distinct_rows = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    """Non-NULL ids on two or more rows, with their row count and number of different rows. Only ids and digests of rows are shuffled."""
+    rows = df.where(F.col(id_col).isNotNull()).select(id_col, row_digest(df.columns).alias("_digest"))
+    distinct_rows = rows.groupBy(id_col, "_digest").agg(F.count(F.lit(1)).alias("_copies"))
     per_id = distinct_rows.groupBy(id_col).agg(
         F.sum("_copies").cast(T.LongType()).alias("nr_rows"), F.count(F.lit(1)).alias("nr_distinct_rows")
     )
@@ -408,54 +408,54 @@ def rejected_bookings(raw_bookings: DataFrame, partners: DataFrame) -> DataFrame
     return rejected.join(versions, "booking_id", "left").select("booking_id", "reason", "nr_versions")
 
 
+def row_defects() -> list[tuple[int, str, str, Column]]:
+    """Defects that a single row shows: number, name, table and condition."""
+    differs = lambda column, canonical: F.col(column) != canonical(F.col(column))
+    duration = F.timestamp_diff("MINUTE", F.col("started_at"), F.col("ended_at"))
+    return [
+        (2, "device_case_variants", "raw_sessions", differs("device", F.lower)),
+        (3, "country_case_variants", "raw_sessions", differs("country", F.upper)),
+        (4, "sessions_over_24h", "raw_sessions", duration > 1440),
+        (6, "searches_dropoff_before_pickup", "raw_searches", F.col("dropoff_date") < F.col("pickup_date")),
+        (7, "place_case_variants", "raw_searches", differs("pickup_location", title_case)),
+        (8, "bookings_negative_amount", "raw_bookings", F.col("total_amount") < 0),
+        (9, "bookings_zero_amount", "raw_bookings", F.col("total_amount") == 0),
+        (10, "bookings_above_15000", "raw_bookings", F.col("total_amount") > 15000),
+        (12, "booking_status_case_variants", "raw_bookings", differs("status", F.lower)),
+        (14, "partner_status_case_variants", "raw_partners", differs("status", F.lower)),
+        (15, "cancellations_after_pickup", "raw_cancellations", F.col("days_before_pickup") < 0),
+    ]
+
+
+#: Tables whose repeated rows are counted, with the number of that defect.
+REPEATED_ROWS = {"raw_sessions": 1, "raw_searches": 1, "raw_bookings": 1, "raw_cancellations": 1, "raw_partners": 13}
+
+
 def profile_raw_defects(raw: dict[str, DataFrame], burst_limit: int = 50, min_daily_bookings: int = 4) -> DataFrame:
-    """Row counts for the catalogued raw-data defects, one row per defect."""
-    def repeated_rows(table: str) -> DataFrame:
-        df = raw[table]
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-        return copies.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast(T.LongType()).alias("nr_rows"))
+    """Row counts for the catalogued raw-data defects, one row per defect.
 
-    def case_variants(table: str, column: str, canonical) -> DataFrame:
-        c = F.col(column)
-        return raw[table].agg(F.count_if(c.isNotNull() & (c != canonical(c))).alias("nr_rows"))
+    All defects that single rows show are counted in one pass over each table.
+    """
+    def named(counts: DataFrame, number: int, defect: str, table: str) -> DataFrame:
+        return counts.select(F.lit(number).alias("defect_id"), F.lit(defect).alias("defect"), F.lit(table).alias("table_name"), F.col("nr_rows").cast("long"))
 
-    def count_where(table: str, cond: Column) -> DataFrame:
-        return raw[table].agg(F.count_if(flag(cond)).alias("nr_rows"))
+    def repeated_rows(table: str) -> DataFrame:
+        copies = raw[table].groupBy(row_digest(raw[table].columns)).agg(F.count(F.lit(1)).alias("_n"))
+        return copies.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("nr_rows"))
 
-    q, b = raw["raw_searches"], raw["raw_bookings"]
-    duration = F.timestamp_diff("MINUTE", F.col("started_at"), F.col("ended_at"))
-    bursts = trailing_count(q.where(F.col("searched_at").isNotNull()), ["session_id"], "searched_at", "5 MINUTES", "_n5")
+    profile = [named(repeated_rows(t), number, "repeated_rows", t) for t, number in REPEATED_ROWS.items()]
+    for table, df in raw.items():
+        found = [(number, name, F.count_if(flag(condition))) for number, name, of, condition in row_defects() if of == table]
+        cells = [F.struct(F.lit(n).alias("defect_id"), F.lit(d).alias("defect"), F.lit(table).alias("table_name"), F.col(d).cast("long").alias("nr_rows")) for n, d, _ in found]
+        profile.append(df.agg(*[count.alias(d) for _, d, count in found]).select(F.inline(F.array(*cells))))
+
+    searches, bookings = raw["raw_searches"], raw["raw_bookings"]
+    bursts = trailing_count(searches.where(F.col("searched_at").isNotNull()), ["session_id"], "searched_at", "5 MINUTES", "_n5")
     burst_sessions = bursts.where(F.col("_n5") >= burst_limit).agg(F.count_distinct("session_id").alias("nr_rows"))
-    sprees = (
-        b.where(F.col("user_id").isNotNull() & F.col("booked_at").isNotNull())
-        .groupBy("user_id", F.to_date("booked_at")).count().where(F.col("count") >= min_daily_bookings)
-        .agg(F.count(F.lit(1)).alias("nr_rows"))
-    )
-    defects = [
-        (1, "repeated_rows", "raw_sessions", repeated_rows("raw_sessions")),
-        (1, "repeated_rows", "raw_searches", repeated_rows("raw_searches")),
-        (1, "repeated_rows", "raw_bookings", repeated_rows("raw_bookings")),
-        (1, "repeated_rows", "raw_cancellations", repeated_rows("raw_cancellations")),
-        (2, "device_case_variants", "raw_sessions", case_variants("raw_sessions", "device", F.lower)),
-        (3, "country_case_variants", "raw_sessions", case_variants("raw_sessions", "country", F.upper)),
-        (4, "sessions_over_24h", "raw_sessions", count_where("raw_sessions", duration > 1440)),
-        (5, "sessions_with_search_bursts", "raw_searches", burst_sessions),
-        (6, "searches_dropoff_before_pickup", "raw_searches", count_where("raw_searches", F.col("dropoff_date") < F.col("pickup_date"))),
-        (7, "place_case_variants", "raw_searches", case_variants("raw_searches", "pickup_location", title_case)),
-        (8, "bookings_negative_amount", "raw_bookings", count_where("raw_bookings", F.col("total_amount") < 0)),
-        (9, "bookings_zero_amount", "raw_bookings", count_where("raw_bookings", F.col("total_amount") == 0)),
-        (10, "bookings_above_15000", "raw_bookings", count_where("raw_bookings", F.col("total_amount") > 15000)),
-        (11, "users_with_booking_sprees", "raw_bookings", sprees),
-        (12, "booking_status_case_variants", "raw_bookings", case_variants("raw_bookings", "status", F.lower)),
-        (13, "repeated_rows", "raw_partners", repeated_rows("raw_partners")),
-        (14, "partner_status_case_variants", "raw_partners", case_variants("raw_partners", "status", F.lower)),
-        (15, "cancellations_after_pickup", "raw_cancellations", count_where("raw_cancellations", F.col("days_before_pickup") < 0)),
-    ]
-    return _union([
-        df.select(F.lit(i).alias("defect_id"), F.lit(name).alias("defect"), F.lit(t).alias("table_name"),
-                  F.col("nr_rows").cast(T.LongType()).alias("nr_rows"))
-        for i, name, t, df in defects
-    ])
+    by_day = bookings.where(F.col("user_id").isNotNull() & F.col("booked_at").isNotNull()).groupBy("user_id", F.to_date("booked_at")).count()
+    sprees = by_day.where(F.col("count") >= min_daily_bookings).agg(F.count(F.lit(1)).alias("nr_rows"))
+    profile += [named(burst_sessions, 5, "sessions_with_search_bursts", "raw_searches"), named(sprees, 11, "users_with_booking_sprees", "raw_bookings")]
+    return _union(profile)
 
 
 # DuckDB reference queries.
