@@ -61,6 +61,8 @@ def apply_booking_changes(spark: SparkSession, source_dir: str, arrivals: DataFr
 
     The result has one row per changed fact row: ``fact``, ``row_id`` and ``change``. Versions that were delivered before change nothing.
     """
+    for table in facts:
+        table.finish_swaps()
     known = before(arrivals, this_load)
     touched = checkpointed(spark, known.where(F.col("ingested_at") >= F.lit(last_load).cast("timestamp_ntz")).select("booking_id").distinct())
     latest = staging.latest_arrivals(known.join(touched, "booking_id", "left_semi"))

@@ -56,6 +56,7 @@ def sessions_fact_table(spark: SparkSession, location: str) -> KeyedParquetTable
 
 def bookings_to_load(wh: Warehouse, target: KeyedParquetTable, lookback_days: int = 7) -> DataFrame:
     """The fact rows of valid bookings within the lookback of the target's latest booking."""
+    target.finish_swaps()
     mark = high_water_mark(target.read(), "tsp_booked", wh.as_of)
     valid = lookback_slice(wh.valid_bookings, "tsp_booked", mark, lookback_days)
     return marts.build_bookings_fact(valid, wh.partners, wh.valid_sessions, wh.cancellations)
@@ -70,6 +71,7 @@ def load_bookings_fact(wh: Warehouse, target: KeyedParquetTable, lookback_days:
 
 def load_sessions_fact(wh: Warehouse, target: KeyedParquetTable, lookback_days: int = 7, horizon_days: int = 10) -> None:
     """Upsert the session fact rows of recent or still-open sessions (full load when empty)."""
+    target.finish_swaps()
     mark = high_water_mark(target.read(), "tsp_ended_final", wh.as_of)
     target.upsert(session_slice(wh.sessions_fact, mark, wh.as_of, lookback_days, horizon_days))
 

@@ -28,6 +28,19 @@ def location_exists(spark: SparkSession, location: str) -> bool:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 
 
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    """The folders in ``location``, by name; none if it does not exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(s.getPath().toString() for s in fs.listStatus(path) if s.isDirectory()) if fs.exists(path) else []
+
+
+def delete_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder that the caller has just made."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A raw table; the rate lookup may also come as ``exchange_rates.csv`` with a header."""
     lookup = f"{source_dir.rstrip('/')}/{name}.csv"

@@ -3,12 +3,16 @@
 Plain Parquet has no MERGE. A batch of rows (and optionally keys to delete) replaces the rows
 with the same keys: only the partitions holding the batch rows or the old versions of its keys
 are read and rewritten, with dynamic partition overwrite. A partition that loses its last row is
-overwritten by an empty file, since dynamic overwrite would leave its old ones. New content is checkpointed before it overwrites the files it was read from. Keys
-compare NULL-safely.
+overwritten by an empty file, since dynamic overwrite would leave its old ones. Keys compare NULL-safely.
+
+Spark removes the old files of a partition before it moves the new ones in, so a stop between the two would lose rows.
+New content is therefore stored whole beside the table first. The next writer finds a swap that was not finished and
+does it again, which changes nothing if it had been finished after all.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from functools import reduce
 
@@ -17,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentwise.sources.io import checkpointed, cluster_for_write, distinct_values, location_exists
+from rentwise.sources.io import checkpointed, cluster_for_write, delete_folder, distinct_values, location_exists, subfolders
 
 BUCKET = "_key_bucket"
 #: Folder value of rows whose partition column is NULL.
@@ -78,6 +82,7 @@ class KeyedParquetTable:
 
     def upsert(self, rows: DataFrame, delete_keys: DataFrame | None = None) -> None:
         """Replace stored rows that share a key with ``rows`` or ``delete_keys``; keep the rest."""
+        self.finish_swaps()
         rows = self._prepare(rows)
         current = self.read()
         if current is None:
@@ -100,14 +105,34 @@ class KeyedParquetTable:
             return
         in_touched = self._in(touched)
         kept = null_safe_join(current.where(in_touched), changed, self.keys, "left_anti")
-        fresh = checkpointed(self.spark, kept.unionByName(rows.select(*current.columns)))
+        swap = f"{self.swaps}/{time.time_ns():020d}"
+        kept.unionByName(rows.select(*current.columns)).write.parquet(f"{swap}/rows")
+        self.spark.createDataFrame([(v,) for v in touched], T.StructType([current.schema[self.partition_col]])).write.parquet(f"{swap}/partitions")
+        self._swap_in(swap)
+        delete_folder(self.spark, swap)
+
+    @property
+    def swaps(self) -> str:
+        return f"{self.location}_swaps"
+
+    def finish_swaps(self) -> None:
+        """Do again what a writer that was stopped may have left half done. Swaps with all their rows stored are marked as done."""
+        for swap in subfolders(self.spark, self.swaps):
+            if location_exists(self.spark, f"{swap}/partitions/_SUCCESS") and not location_exists(self.spark, f"{swap}/done"):
+                self._swap_in(swap)
+                self.spark.range(0).write.mode("overwrite").parquet(f"{swap}/done")
+
+    def _swap_in(self, swap: str) -> None:
+        """Replace whole partitions of the table by the rows stored under ``swap``."""
+        fresh = self.spark.read.parquet(f"{swap}/rows")
+        touched = distinct_values(self.spark.read.parquet(f"{swap}/partitions"), self.partition_col)
         (
             cluster_for_write(fresh, [self.partition_col]).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition_col)
             .parquet(self.location)
         )
-        plain = T.StructType([f for f in current.schema if f.name != self.partition_col])
+        plain = T.StructType([f for f in fresh.schema if f.name != self.partition_col])
         for value in set(touched) - set(distinct_values(fresh, self.partition_col)):
             folder = f"{self.partition_col}={NULL_PARTITION if value is None else value}"
             self.spark.createDataFrame([], plain).write.mode("overwrite").parquet(f"{self.location}/{folder}")

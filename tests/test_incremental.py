@@ -60,6 +60,27 @@ def test_upsert_deletes_keys_and_matches_null_keys(spark):
     assert got == {(None, dt.date(2025, 1, 1), "x2"), ("c", None, "z")}
 
 
+@pytest.mark.parametrize("lost", [True, False])
+def test_a_load_stopped_in_the_swap_is_finished_by_the_next(spark, monkeypatch, lost):
+    location = os.path.join(fresh_dir(), "t")
+    t = KeyedParquetTable(spark, location, ["k"], partition_col="day")
+    d1, d2, schema = dt.date(2025, 1, 1), dt.date(2025, 1, 2), "k string, day date, v string"
+    t.upsert(spark.createDataFrame([("a", d1, "x"), ("b", d1, "y"), ("c", d2, "z")], schema))
+
+    def stop(self, swap):
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(KeyedParquetTable, "_swap_in", stop)
+        with pytest.raises(RuntimeError):
+            t.upsert(spark.createDataFrame([("a", d1, "new")], schema))
+    if lost:  # the old files were removed already, the new ones not moved in yet
+        spark.createDataFrame([], "k string, v string").write.mode("overwrite").parquet(os.path.join(location, "day=2025-01-01"))
+    t.upsert(spark.createDataFrame([("c", d2, "newer")], schema))
+    t.upsert(spark.createDataFrame([("a", d1, "newest")], schema))
+    assert rows(t) == [("a", d1, "newest"), ("b", d1, "y"), ("c", d2, "newer")]
+
+
 def test_incremental_load_equals_full_build_and_reruns_change_nothing(spark):
     source = scale_dir("odd")
     wh = Warehouse(spark, source)
