@@ -14,7 +14,7 @@ from rentwise.llm.mixing import mix_sources, repeating_weights
 from rentwise.llm.near_vectors import near_vectors
 from rentwise.llm.packing import pack_documents
 from rentwise.llm.passages import drop_repeated_passages
-from rentwise.llm.secrets import KINDS, find_secrets
+from rentwise.llm.secrets import KINDS, find_secrets, frequent_identifiers
 from rentwise.llm.shards import assign_shards
 from rentwise.llm.simhash import simhash_groups
 from rentwise.llm.vector_search import nearest_vectors
@@ -95,7 +95,8 @@ def site_boilerplate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credentials in every document: counts by format, a digest of these spans, and all spans."""
-    found = find_secrets(_table(spark, source_dir, "documents"))
+    docs = _table(spark, source_dir, "documents")
+    found = find_secrets(docs, identifiers=frequent_identifiers(docs))
     base = F.filter("secrets", lambda s: s["kind"] != KINDS[-1])
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *[count(k) for k in KINDS[:-1]], F.sha2(_written(base), 256).alias("base_sha256"), _written(F.col("secrets")).alias("spans"))

@@ -7,6 +7,7 @@ almost its full length to their compressed size, while names, paths and prose ad
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,8 +20,12 @@ ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Words that announce a credential, and the run of key characters that may be one.
-CONTEXT = re.compile(r"(?ai:password|passwd|secret|token|key|auth|bearer|credential|private|signature)")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+CONTEXT = re.compile(
+    r"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?ai:passwords?|passwd|secrets?|tokens?|keys?|auth|bearer|credentials?|private|signature)(?![a-z])"
+)
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Names and paths: words in camel case or parted by signs, and short numbers between them. Random keys hardly ever look like this.
+NAME = re.compile(r"[_/+-]*(?:[A-Z]?[a-z]{2,14}|[A-Z]{2,8}|[0-9]{1,4})(?:[_/+-]+(?:[A-Z]?[a-z]{1,14}|[A-Z]{1,8}|[0-9]{1,4})|[A-Z][a-z]{2,14})+[_/+-]*")
 #: Identifiers and phrases common in code and settings, which no secret is made of.
 IDENTIFIERS = (
     "password secret token api_key access_key private_key public_key client_id client_secret authorization bearer "
@@ -73,44 +78,46 @@ def novel_spans(text: str, taken: list[tuple[int, int, str]], novelty: Novelty,
 
     Other copies of a string nearby do not count as its surroundings, so a key is found wherever it stands.
     """
-    found, done = [], 0
-    for word in CONTEXT.finditer(text):
-        for m in CANDIDATE.finditer(text, max(done, word.end()), min(len(text), word.end() + reach + 16)):
-            end = m.end()
-            while end < len(text) and CANDIDATE_CHAR.match(text, end):
-                end += 1
-            done = end
-            own = text[m.start() : end]
-            if any(c.isalpha() for c in own) and not any(a < end and m.start() < b for a, b, _ in taken):
-                # 15 characters more on each side, to know copies that the border cuts
-                before = without_copies(text[max(0, m.start() - 271) : m.start()], own)[-256:]
-                around = before + without_copies(text[end : end + 271], own)[:256]
-                if not any(c.isdigit() for c in own):
-                    around = PROSE + around
-                if novelty.ratio(own, around) >= min_ratio:
-                    found.append((m.start(), end, "novel"))
+    found, announced = [], [word.end() for word in CONTEXT.finditer(text)]
+    for m in CANDIDATE.finditer(text) if announced else ():
+        before, end, own = bisect_right(announced, m.start()) - 1, m.end(), m.group()
+        if before < 0 or m.start() - announced[before] > reach or NAME.fullmatch(own):
+            continue
+        if any(c.isalpha() for c in own) and not any(a < end and m.start() < b for a, b, _ in taken):
+            # 15 characters more on each side, to know copies that the border cuts
+            before = without_copies(text[max(0, m.start() - 271) : m.start()], own)[-256:]
+            around = before + without_copies(text[end : end + 271], own)[:256]
+            if not any(c.isdigit() for c in own):
+                around = PROSE + around
+            if novelty.ratio(own, around) >= min_ratio:
+                found.append((m.start(), end, "novel"))
     return found
 
 
-CANDIDATE_CHAR = re.compile(r"[A-Za-z0-9+/_=-]")
+def frequent_identifiers(docs: DataFrame, text_col: str = "text", most: int = 4000) -> str:
+    """A dictionary for ``find_secrets``: up to ``most`` words that many of all texts hold, the most frequent last, where they cost least."""
+    words = F.array_distinct(F.regexp_extract_all(text_col, F.lit("([A-Za-z]{5,24})"), F.lit(1)))
+    counted = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("texts")).where("texts > 9")
+    return IDENTIFIERS + " ".join(r.word for r in reversed(counted.orderBy(F.desc("texts"), "word").limit(most).collect()))
 
 
 def find_secrets(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_ratio: float = 0.7, reach: int = 48
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_ratio: float = 0.7, reach: int = 48, identifiers: str = IDENTIFIERS
 ) -> DataFrame:
     """Credentials of each text as ``secrets``, an array of kind, start and end, in text order.
 
     Positions count code points, and the end is exclusive. ``assign``, ``access`` and ``hex`` are
     matches of known formats. ``novel`` adds strings of 16 or more key characters, letters among
     them, that begin at most ``reach`` characters after a word such as "key" or "bearer" and add at least
-    ``min_ratio`` of their length to the compressed size of their surroundings. NULL and empty
+    ``min_ratio`` of their length to the compressed size of their surroundings, given a dictionary of ``identifiers``. Names
+    in camel case and paths are left out. NULL and empty
     texts have none. One row per input row, repeated rows included; nothing is shuffled.
     """
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     place = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        novelty = Novelty()
+        novelty = Novelty(identifiers)
         for batch in batches:
             rows = []
             for text in batch.column(1):

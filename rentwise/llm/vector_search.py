@@ -9,6 +9,7 @@ each task holds in memory.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from rentwise.llm.tables import saved
 #: Most centroids, so that the graph stays within a few MB in each task.
 MAX_LISTS = 4096
 #: Fewest vectors per list on average; smaller lists would part too many neighbours.
-LIST_ROWS = 1000
+LIST_ROWS = 250
 #: Vectors the centroids are fitted on; all vectors are then put in lists.
 SAMPLE_ROWS = 20_000
 #: A vector joins up to so many lists whose centroids are within this ratio of its nearest.
@@ -90,7 +91,7 @@ def nearest_vectors(
     vectors: DataFrame,
     is_query: Column,
     k: int = 5,
-    ratio: float = 1.25,
+    ratio: float = 1.18,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     sample_rows: int = SAMPLE_ROWS,
@@ -99,20 +100,24 @@ def nearest_vectors(
 
     Ids are whole numbers. Returns ``query_id``, ``rank`` (from 1), the neighbour's id and ``score``,
     the cosine. Rows with the query's own id are no candidates, and repeated rows of an id count as one
-    neighbour. Vectors without direction, with a NULL id, or of another length than most take no part.
+    neighbour. Vectors without direction or with a NULL id take no part; those of different lengths are never compared.
     A query reads more lists, nearest first, while those it has can't hold ``k`` others, so it gets
     fewer rows only if there are fewer ids.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & usable(F.col("vector")))
-    sizes = rows.groupBy(F.size("vector").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    empty = vectors.sparkSession.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
-    if sizes is None:
-        return empty
-    rows = rows.where(F.size("vector") == sizes.d)
+    sizes = rows.groupBy(F.size("vector").alias("d")).agg(F.count("*").alias("n")).orderBy("d").collect()
+    found = [nearest_of_one_length(rows.where(F.size("vector") == s.d), s.n, k, ratio, sample_rows) for s in sizes]
+    empty = vectors.sparkSession.createDataFrame([], "query_id long, id long, score double")
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    ranked = reduce(DataFrame.unionByName, found or [empty]).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
+
+
+def nearest_of_one_length(rows: DataFrame, total: int, k: int, ratio: float, sample_rows: int) -> DataFrame:
+    """Candidates for the ``k`` nearest of each row that ``asks``, among ``total`` rows of ``id`` and ``vector``."""
     sample = rows.select("vector").orderBy(F.xxhash64("id", "vector")).limit(sample_rows).toArrow()
-    total = sizes["count"]
-    lists = max(1, min(MAX_LISTS, sample.num_rows, int(total**0.5 / 2), total // LIST_ROWS))
+    lists = max(1, min(MAX_LISTS, sample.num_rows, int(total**0.5), total // LIST_ROWS))
     graph = CentroidGraph(balanced_centroids(unit_rows(sample.column("vector")), lists))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +170,4 @@ def nearest_vectors(
         return pa.table({"query_id": pa.array(cells[0], pa.int64()), "id": pa.array(cells[1], pa.int64()), "score": pa.array(cells[2], pa.float64())})
 
     found = met.groupBy("list", "v_block", "q_block").applyInArrow(compare, "query_id long, id long, score double")
-    found = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
+    return found.groupBy("query_id", "id").agg(F.max("score").alias("score"))

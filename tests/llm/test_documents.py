@@ -135,6 +135,13 @@ def test_lines_on_many_pages_of_a_site_go(spark, nothing):
     assert drop_boilerplate(nothing).count() == 0
 
 
+def test_small_sites_have_boilerplate_too(spark):
+    pages = {"three": ["Menu\na", "Menu\nb", "Menu\nc"], "twenty": ["Twice\n1", "Twice\n2", *map(str, range(3, 21))], "one": ["Menu"]}
+    rows = [(n, t, None, site, None, 0) for n, (site, t) in enumerate((site, t) for site, texts in pages.items() for t in texts)]
+    found = [r.text for r in drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()]
+    assert found == ["a", "b", "c", *pages["twenty"], "Menu"]
+
+
 def test_copies_of_a_page_are_not_boilerplate(spark):
     rows = [(n, f"Menu\nline {n}", None, "site", None, 0) for n in range(20)] + [(20 + n, "A text\nheld often", None, "site", None, 0) for n in range(30)]
     found = {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
@@ -280,6 +287,10 @@ def test_novel_keys_are_found_twice_without_digits_and_at_full_reach(spark):
         f"token={key}\nbearer {key}": [key] * 2,
         f"the key is {letters} here": [letters],
         "the key is internationalization here": [],
+        "the key of a ConcurrentHashMap or DocumentFragmentSerializer": [],
+        "see author/publications/2021/quarterly and auth/publications/2021/quarterly": [],
+        f"a monkey {key} and keyboard {key}": [],
+        f"apiKey: {key}== x": [key + "=="],
         "the key" + " of" * 15 + " : " + key: [key],
         "the key" + " of" * 16 + " : " + key: [],
     }

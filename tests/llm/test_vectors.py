@@ -69,6 +69,12 @@ def test_repeated_rows_of_a_neighbour_count_once(spark):
     assert [(r["rank"], r.vec_id) for r in found] == [(n, n) for n in range(1, 6)]
 
 
+def test_each_length_is_searched_apart(spark):
+    made = [(i, [1.0, 0.1 * i], 0, None) for i in range(6)] + [(10 + i, [1.0, 0.0, 0.1 * i], 0, None) for i in range(3)] + [(20, [1.0], 0, None)]
+    found = nearest_vectors(spark.createDataFrame(made, SCHEMA), F.col("vec_id") % 10 == 0, k=2).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(0, 1), (0, 2), (10, 11), (10, 12)]
+
+
 def test_few_vectors_and_none(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], 0, None), (3, [1.0, 1.0], 0, None), (2, [2.0, 2.0], 0, None)], SCHEMA)
     found = nearest_vectors(few, F.col("vec_id") == 0).orderBy("rank").collect()
