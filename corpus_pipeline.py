@@ -38,7 +38,8 @@ def language_stage(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 def line_stage(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Take the boilerplate lines of each source out of its documents."""
-    return drop_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long"))
+    cleaned = drop_boilerplate(docs)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
