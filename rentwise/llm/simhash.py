@@ -10,7 +10,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +29,8 @@ def fingerprint(text: bytes, shingle_words: int = 4) -> int:
     Only A-Z are lower-cased and only ASCII white space parts words. A text shorter than one
     shingle counts as a single one.
     """
+    from xxhash import xxh64_intdigest
+
     words = text.lower().split()
     if not words:
         return 0
@@ -38,10 +39,9 @@ def fingerprint(text: bytes, shingle_words: int = 4) -> int:
     starts = np.concatenate(([0], ends[:-1] + 1))
     span = min(shingle_words, len(words))
     starts, ends = starts[: len(words) - span + 1].tolist(), ends[span - 1 :].tolist()
-    digest = xxhash.xxh64_intdigest
     ones = np.zeros(64, dtype=np.int64)
     for at in range(0, len(starts), HASHES_AT_ONCE):
-        some = [digest(joined[s:e], HASH_SEED) for s, e in zip(starts[at : at + HASHES_AT_ONCE], ends[at : at + HASHES_AT_ONCE], strict=True)]
+        some = [xxh64_intdigest(joined[s:e], HASH_SEED) for s, e in zip(starts[at : at + HASHES_AT_ONCE], ends[at : at + HASHES_AT_ONCE], strict=True)]
         bits = np.unpackbits(np.array(some, dtype=">u8").view(np.uint8).reshape(-1, 8), axis=1)
         ones += bits.sum(axis=0, dtype=np.int32)
     return int.from_bytes(np.packbits(ones * 2 > len(starts)).tobytes(), "big")
