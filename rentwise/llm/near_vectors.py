@@ -3,7 +3,8 @@
 Unit vectors of cosine c lie sqrt(2 - 2c) apart. The vectors are rotated so that their leading
 coordinates vary most, and sorted by the cells of a grid of that width on these coordinates. The
 join compares intervals of this sequence, and halves them again and again, leaving out pairs of
-intervals whose boxes lie further apart than a link can reach.
+intervals whose boxes lie further apart than a link can reach. Intervals meet by their leading
+coordinates first; whole vectors follow only where these leave a partner within reach.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ from rentwise.llm.components import connected_components, merge_links
 from rentwise.llm.tables import saved
 
 GRID_DIMS = 6
+#: Leading coordinates by which vectors of different intervals are compared before they are sent.
+COARSE_DIMS = 16
 #: Vectors in one interval of the sorted sequence; two of them meet in one task.
-INTERVAL_ROWS = 4096
+INTERVAL_ROWS = 16_384
 #: Intervals of this length are compared without halving them further.
 LEAF_ROWS = 256
 
@@ -65,12 +68,12 @@ def principal_axes(vectors: DataFrame, dims: int) -> dict[int, np.ndarray]:
     return axes
 
 
-def link_sequences(a: np.ndarray, b: np.ndarray, grid_a: np.ndarray, grid_b: np.ndarray, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions in ``a`` and ``b``, both in grid order, of vectors with at least ``min_cosine``.
+def link_sequences(a: np.ndarray, b: np.ndarray, grid_a: np.ndarray, grid_b: np.ndarray, reach: float, min_product: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions in ``a`` and ``b``, both in grid order, of rows whose inner product is at least ``min_product``.
 
-    When both are the same array, each pair of different vectors comes once.
+    Rows further apart than ``reach`` on the grid's axes are taken to have less. When both are
+    the same array, each pair of different rows comes once.
     """
-    reach = np.sqrt(2 - 2 * min_cosine) + 1e-9
     same = a is b
     todo = [(0, len(a), 0, len(b))]
     while todo:
@@ -89,7 +92,7 @@ def link_sequences(a: np.ndarray, b: np.ndarray, grid_a: np.ndarray, grid_b: np.
                 middle = (b0 + b1) // 2
                 todo += [(a0, a1, b0, middle), (a0, a1, middle, b1)]
             continue
-        i, j = np.nonzero(a[a0:a1] @ b[b0:b1].T >= min_cosine)
+        i, j = np.nonzero(a[a0:a1] @ b[b0:b1].T >= min_product)
         i, j = i + a0, j + b0
         if same:
             i, j = i[i < j], j[i < j]
@@ -97,6 +100,18 @@ def link_sequences(a: np.ndarray, b: np.ndarray, grid_a: np.ndarray, grid_b: np.
             yield i, j
 
 
+def within_reach(a: np.ndarray, b: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows of ``a`` and of ``b``, both in grid order, have a row of the other within ``reach``."""
+    half = lambda x: -(x**2).sum(axis=1, keepdims=True) / 2
+    one = lambda x: np.ones((len(x), 1))
+    # The inner product of these longer rows is minus half the squared distance.
+    long_a, long_b = np.hstack([a, half(a), one(a)]), np.hstack([b, one(b), half(b)])
+    near_a, near_b = np.zeros(len(a), dtype=bool), np.zeros(len(b), dtype=bool)
+    for i, j in link_sequences(long_a, long_b, a[:, :GRID_DIMS], b[:, :GRID_DIMS], reach, -(reach**2) / 2 - 1e-12):
+        near_a[i] = near_b[j] = True
+    return near_a, near_b
+
+
 def near_vectors(
     vectors: DataFrame,
     min_cosine: float = 0.98,
@@ -138,26 +153,27 @@ def near_vectors(
 
 def _class_links(classes: DataFrame, min_cosine: float, interval_rows: int) -> DataFrame:
     """``node``, ``links`` (rows linked to it) and ``root`` (a node linked to it) from each pair of intervals."""
-    axes = principal_axes(classes, GRID_DIMS)
+    axes = principal_axes(classes, COARSE_DIMS)
     width = float(np.sqrt(2 - 2 * min_cosine))
+    reach = width + 1e-9
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = batch.column(0)
             lengths = vectors.value_lengths().to_numpy()
-            grid = np.zeros((len(lengths), GRID_DIMS))
+            grid = np.zeros((len(lengths), COARSE_DIMS))
             for d in np.unique(lengths):
                 own = axes[int(d)]
                 grid[lengths == d, : own.shape[1]] = unit_rows(vectors.filter(pa.array(lengths == d))) @ own
             flat = pa.array(grid.ravel())
-            offsets = pa.array(np.arange(0, grid.size + 1, GRID_DIMS, dtype=np.int32))
+            offsets = pa.array(np.arange(0, grid.size + 1, COARSE_DIMS, dtype=np.int32))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(offsets, flat)], names=[*batch.schema.names, "grid"])
 
     kinds = {f.name: f.dataType.simpleString() for f in classes.schema}
     columns = ["vector", "label", "node", "copies"]
     schema = ", ".join(f"{c} {kinds[c]}" for c in columns)
     placed = classes.select(*columns).mapInArrow(project, f"{schema}, grid array<double>")
-    cells = F.transform("grid", lambda x: F.floor(x / width))
+    cells = F.transform(F.slice("grid", 1, GRID_DIMS), lambda x: F.floor(x / width))
     placed = placed.withColumns({"size": F.size("vector"), "cells": cells})
     order = ["label", "size", "cells", "node"]
     placed = placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("cells")
@@ -182,27 +198,41 @@ def _class_links(classes: DataFrame, min_cosine: float, interval_rows: int) -> D
     right = boxes.withColumn("cell", F.explode(F.sequence(cell("l0", -1), cell("h0", 1))))
     right = right.select("label", "size", "cell", *[F.col(c).alias(f"other_{c}") for c in boxes.columns if c not in ("label", "size")])
     gaps = [F.greatest(F.lit(0.0), F.col(f"l{k}") - F.col(f"other_h{k}"), F.col(f"other_l{k}") - F.col(f"h{k}")) for k in range(GRID_DIMS)]
-    near = left.join(right, ["label", "size", "cell"]).where(sum(g * g for g in gaps) <= (width + 1e-9) ** 2)
+    near = left.join(right, ["label", "size", "cell"]).where(sum(g * g for g in gaps) <= reach**2)
     pairs = near.select(F.least("interval", "other_interval").alias("low"), F.greatest("interval", "other_interval").alias("high")).distinct()
-    sides = pairs.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("interval"))
-    met = placed.select("interval", "node", "copies", "vector", "grid").join(sides, "interval")
+    pairs = pairs.where("low < high")
+    sides = pairs.select("low", "high", F.explode(F.array("low", "high")).alias("interval"))
 
-    def compare(group: pa.Table) -> pa.Table:
+    def in_order(group: pa.Table) -> tuple[np.ndarray, np.ndarray, int]:
+        """Places of a group's rows by interval and grid cell, their coordinates, and the number of rows in the first interval."""
         interval = group.column("interval").to_numpy()
-        grid = group.column("grid").combine_chunks().flatten().to_numpy().reshape(-1, GRID_DIMS)
-        order = np.lexsort([*np.floor(grid / width).T[::-1], interval])
-        split = int((interval == interval.min()).sum())
-        units, grid = unit_rows(group.column("vector"))[order], grid[order]
+        grid = group.column("grid").combine_chunks().flatten().to_numpy().reshape(-1, COARSE_DIMS)
+        order = np.lexsort([*np.floor(grid[:, :GRID_DIMS] / width).T[::-1], interval])
+        return order, grid[order], int((interval == interval.min()).sum())
+
+    def coarse(group: pa.Table) -> pa.Table:
+        order, grid, split = in_order(group)
+        near = np.concatenate(within_reach(grid[:split], grid[split:], reach))
+        return group.select(["low", "high", "node"]).take(pa.array(order[near]))
+
+    def compare(group: pa.Table) -> pa.Table:
+        order, grid, split = in_order(group)
+        grid = grid[:, :GRID_DIMS]
+        units = unit_rows(group.column("vector"))[order]
         copies, nodes = group.column("copies").to_numpy()[order], group.column("node").to_numpy()[order]
         links, roots = np.zeros(len(order), dtype=np.int64), np.arange(len(order))
         alone = split == len(order)
         a, grid_a = units[:split], grid[:split]
         b, grid_b, shift = (a, grid_a, 0) if alone else (units[split:], grid[split:], split)
-        for i, j in link_sequences(a, b, grid_a, grid_b, min_cosine):
+        for i, j in link_sequences(a, b, grid_a, grid_b, reach, min_cosine):
             np.add.at(links, i, copies[j + shift])
             np.add.at(links, j + shift, copies[i])
             merge_links(roots, i, j + shift)
         linked = np.flatnonzero(links)
         return pa.table({"node": nodes[linked], "links": links[linked], "root": nodes[roots[linked]]})
 
+    coordinates = placed.select("interval", "node", "grid").join(sides, "interval")
+    asked = coordinates.groupBy("low", "high").applyInArrow(coarse, "low long, high long, node long")
+    own = placed.select(F.col("interval").alias("low"), F.col("interval").alias("high"), "node")
+    met = placed.select("interval", "node", "copies", "vector", "grid").join(asked.unionByName(own), "node")
     return met.groupBy("low", "high").applyInArrow(compare, "node long, links long, root long")

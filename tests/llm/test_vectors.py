@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentwise.llm.components import connected_components
-from rentwise.llm.near_vectors import near_vectors
+from rentwise.llm.near_vectors import near_vectors, within_reach
 from rentwise.llm.vector_search import nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, component string"
@@ -47,6 +47,17 @@ def test_near_vectors_match_all_pairs(spark, interval_rows):
         assert (r.n_links, r.component_id, r.kept) == (len(near.get(r.vec_id, ())), lowest[r.vec_id], lowest[r.vec_id] == r.vec_id)
 
 
+def test_only_rows_with_a_partner_in_reach_are_asked_for():
+    rng = np.random.default_rng(5)
+    a, b = (x[np.argsort(x[:, 0])] for x in (rng.normal(size=(700, 16)), rng.normal(size=(500, 16))))
+    b[:40] = a[:40] + 0.01
+    b = b[np.argsort(b[:, 0])]
+    for reach in (1e-9, 0.041, 2.5):
+        near = np.linalg.norm(a[:, None] - b, axis=2) <= reach
+        found = within_reach(a, b, reach)
+        assert all(np.array_equal(f, e) for f, e in zip(found, (near.any(axis=1), near.any(axis=0)), strict=True))
+
+
 def test_nearest_vectors_find_most_neighbours(spark):
     made = rows(4000, 300, 0.5)
     ids, cosine = cosines(made)
