@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from rentwise.llm.tables import free_name, saved
 
 KEY_BITS = 63
+#: Parts that one turn may always measure; beyond them it measures about one or two for each shard.
+FREE_PARTS = 4096
 
 
 class Bucket(NamedTuple):
@@ -35,14 +37,21 @@ def leading(key: Column, depth: int) -> Column:
     return F.shiftright(key, KEY_BITS - depth)
 
 
-def shard_directory(keyed: DataFrame, max_bytes: int, bits_at_once: int = 4) -> list[Bucket]:
+def deeper(parts: int, shards: int) -> int:
+    """How many more bits to look at, when ``parts`` buckets are too large and ``shards`` are settled."""
+    return 4 if parts << 4 <= max(shards, FREE_PARTS) else 1
+
+
+def shard_directory(keyed: DataFrame, max_bytes: int) -> list[Bucket]:
     """The shards of a table of ``key`` and ``size``.
 
-    Each turn measures the parts of the buckets that are still too large some bits deeper, and
-    splits these buckets bit by bit. The driver holds a few numbers per shard and no rows.
+    The first turn measures parts about as large as the limit. Each further turn measures the
+    parts of the buckets that are still too large some bits deeper, and splits these buckets bit
+    by bit. The driver holds a few numbers per shard and no rows.
     """
     total = keyed.agg(F.sum("size")).first()[0] or 0
-    depth, below = 0, bits_at_once + (total // max_bytes).bit_length()
+    depth, below = 0, (total // max_bytes).bit_length()
+    below += deeper(1 << below, 0) - 1
     found, too_large = [], [0]
     while too_large:
         rows = keyed
@@ -73,7 +82,7 @@ def shard_directory(keyed: DataFrame, max_bytes: int, bits_at_once: int = 4) ->
                     still.append(b.prefix)
                 else:
                     stack += [buckets[k] for k in ((b.depth + 1, 2 * b.prefix), (b.depth + 1, 2 * b.prefix + 1)) if k in buckets]
-        too_large, depth, below = still, below, min(KEY_BITS, below + bits_at_once)
+        too_large, depth, below = still, below, min(KEY_BITS, below + deeper(len(still), len(found)))
     return found
 
 
