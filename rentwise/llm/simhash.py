@@ -7,10 +7,12 @@ shingles, so documents that share most shingles differ in few bits.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentwise.llm.components import connected_components, merge_links
@@ -19,6 +21,8 @@ from rentwise.llm.tables import free_name, saved
 HASH_SEED = 42
 #: Fingerprints that one task compares with as many others.
 TILE_ROWS = 4_096
+#: Most keys under which one fingerprint is compared with others.
+MAX_KEYS = 40
 #: Shingle hashes whose bits are counted at once.
 HASHES_AT_ONCE = 65_536
 
@@ -90,21 +94,37 @@ def close_pairs(a: np.ndarray, b: np.ndarray, radius: int, side: int = 256) -> I
                 yield rows[i], right[k][0][j]
 
 
+def shared_keys(bits: Column, max_distance: int, key_bits: int) -> list[Column]:
+    """Keys of a fingerprint, one of which any two fingerprints within ``max_distance`` bits share at the same place.
+
+    Bits that differ spoil at most ``max_distance`` parts of the 64, so that among
+    ``max_distance + n`` parts at least n agree. Each key joins n parts, the fewest that give it
+    ``key_bits`` bits, and keeps that many; it stays shorter where that would take over ``MAX_KEYS`` keys.
+    """
+    together = 1
+    while together * (64 // (max_distance + together)) < key_bits and comb(max_distance + together + 1, together + 1) <= MAX_KEYS:
+        together += 1
+    width = 64 // (max_distance + together)
+    part = lambda p: F.shiftrightunsigned(bits, p * width).bitwiseAND(F.lit((1 << width) - 1))
+    keys = []
+    for chosen in combinations(range(max_distance + together), together):
+        key = part(chosen[0])
+        for p in chosen[1:]:
+            key = F.shiftleft(key, width).bitwiseOR(part(p))
+        keys.append(key.bitwiseAND(F.lit((1 << key_bits) - 1)))
+    return keys
+
+
 def fingerprint_links(distinct: DataFrame, max_distance: int = 4, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Links that connect all fingerprints (column ``bits``, no repeats) within ``max_distance`` bits.
 
-    Fingerprints so close agree in at least one of ``max_distance + 1`` parts of the 64 bits, so
-    only those that share a part meet. The parts get longer keys as the table grows, which
-    holds the rows that meet near ``tile_rows``. A key with more rows is dealt into blocks, and
-    each pair of blocks is a group of its own. Each group returns a spanning set of its links,
-    never more than its rows.
+    Fingerprints so close share one of a few keys made of their bits, so only those that share a
+    key meet. The keys get longer as the table grows, which holds the rows that meet near
+    ``tile_rows``. A key with more rows is dealt into blocks, and each pair of blocks is a group
+    of its own. Each group returns a spanning set of its links, never more than its rows.
     """
-    parts = max_distance + 1
-    width = 64 // parts
-    total = distinct.count()
-    key_bits = min(width, max(0, (max(total, 1) // tile_rows).bit_length()))
-    mask = (1 << key_bits) - 1
-    keys = F.array(*[F.shiftrightunsigned("bits", p * width).bitwiseAND(F.lit(mask)).cast("int") for p in range(parts)])
+    key_bits = min(32, (distinct.count() // tile_rows).bit_length())
+    keys = F.array(*shared_keys(F.col("bits"), max_distance, key_bits))
     keyed = distinct.select("bits", F.posexplode(keys).alias("part", "key"))
     sizes = keyed.groupBy("part", "key").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("bits"), F.col("blocks")).cast("int")
