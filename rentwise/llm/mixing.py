@@ -30,7 +30,8 @@ def repeating_weights(docs: DataFrame, pattern: list[float], source_col: str = "
 
 
 def source_targets(sources: DataFrame, total_share: float, max_passes: int) -> DataFrame:
-    """Add ``target``, the words each source (``source_size``, ``weight``) gives to the mix.
+    """Add ``target``, the words each source (``source_size``, ``weight``) gives to the mix, and
+    ``last_finish``, the virtual time at which the mix is complete.
 
     All targets make up ``total_share`` of all words. None exceeds ``max_passes`` times its
     source; what such a source can't give is shared by weight among the others until none is
@@ -46,7 +47,7 @@ def source_targets(sources: DataFrame, total_share: float, max_passes: int) -> D
         ).first()
         reached = (budget - given) / open_weight if open_weight > 0 else level
         if reached <= level:
-            return sources.withColumn("target", F.least(limit, F.col("weight") * F.lit(level)))
+            return sources.withColumns({"target": F.least(limit, F.col("weight") * F.lit(level)), "last_finish": F.lit(level)})
         level = reached
 
 
@@ -64,8 +65,9 @@ def mix_sources(
     ``weights`` has one row per source (``source``, ``weight``); a source without a row gives
     nothing. Returns for each row of ``docs``: its id, ``source``, ``size`` (words), ``mark`` (a
     hash of id and text), ``source_size``, ``target``, ``copies`` (0 to ``max_passes``),
-    ``taken`` (``size`` times ``copies``) and ``virtual_finish``, by which the rows are sorted.
-    A document is taken when at least half of it falls within its source's target, so a source
+    ``taken`` (``size`` times ``copies``) and ``finish_times``, the virtual finish time of each copy
+    taken. Every source queues all its documents up to ``max_passes`` times, and the mix is cut at one
+    virtual time for all: a copy is taken when half of it is served by then, so a source
     misses its target by at most half a document. NULL is a source like any other; NULL texts
     have no words and are taken with their neighbours. Repeated rows are queued one by one. The
     order is a hash of id and text, so reruns agree.
@@ -98,23 +100,25 @@ def mix_sources(
     queued = queued.join(parts, F.col("source").eqNullSafe(F.col("of")) & (F.col("stretch") == F.col("part")))
 
     served = F.col("before") + F.col("inside")
-    due = served - F.col("size") / 2
-    copies = sum(((due + F.lit(k) * F.col("source_size") < F.col("target")).cast("int") for k in range(max_passes)), F.lit(0))
-    mixed = queued.withColumns({"copies": copies, "virtual_finish": served / F.nullif("weight", F.lit(0.0))})
-    return mixed.select(
+    weight = F.nullif("weight", F.lit(0.0))
+    finish = F.transform(F.array(*[F.lit(k) for k in range(max_passes)]), lambda k: (served + k * F.col("source_size")) / weight)
+    mixed = queued.withColumn("finish_times", F.filter(finish, lambda at: at - F.col("size") / 2 / weight < F.col("last_finish")))
+    return mixed.withColumn("copies", F.size("finish_times")).select(
         F.col("id").alias(id_col), "source", "size", "mark", "source_size", "target", "copies",
-        (F.col("size") * F.col("copies")).alias("taken"), "virtual_finish",
-    ).orderBy(F.col("virtual_finish").asc_nulls_last(), "mark")
+        (F.col("size") * F.col("copies")).alias("taken"), "finish_times",
+    )
 
 
 def draw_mix(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` as often as ``mixed`` takes them, with the columns of ``docs``.
+    """The rows of ``docs`` as often as ``mixed`` takes them, with the columns of ``docs``, in order of virtual finish time.
 
-    Repeated rows can't be told apart, so each is taken as often as the one taken most.
+    Any stretch of the result holds the sources by weight, until one runs out. Repeated rows
+    can't be told apart, so each is taken as often as the one taken most.
     """
-    copies, mark, other = (free_name(docs, c) for c in ("copies", "mark", "other_id"))
+    times, finish, mark, other = (free_name(docs, c) for c in ("finish_times", "finish", "mark", "other_id"))
     wanted = mixed.where("copies > 0").groupBy(F.col(id_col).alias(other), F.col("mark").alias(mark))
-    wanted = wanted.agg(F.max("copies").alias(copies))
+    wanted = wanted.agg(F.max(F.struct("copies", "finish_times"))["finish_times"].alias(times))
     marked = docs.withColumn(mark, F.xxhash64(F.col(id_col), F.col(text_col)))
     drawn = marked.join(wanted, mark).where(F.col(id_col).eqNullSafe(F.col(other)))
-    return drawn.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*[F.col(f"`{c}`") for c in docs.columns])
+    drawn = drawn.withColumn(finish, F.explode(times)).orderBy(finish, mark)
+    return drawn.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -82,7 +82,7 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document go into a mix of one and a half times the corpus."""
     docs = _table(spark, source_dir, "documents")
     mixed = mix_sources(docs, repeating_weights(docs, MIX_WEIGHTS), total_share=1.5, max_passes=2)
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "virtual_finish")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "finish_times")
 
 
 def site_boilerplate(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from corpus_pipeline import language_stage
-from rentwise.llm import passages, simhash
+from rentwise.llm import passages, shards, simhash
 from rentwise.llm.language import held_out, identify_language, train_language_model
 from rentwise.llm.lines import drop_boilerplate
 from rentwise.llm.mixing import draw_mix, mix_sources, repeating_weights
@@ -86,6 +86,18 @@ def test_close_pairs_match_plain_comparison():
     assert {(i, j) for x, y in simhash.close_pairs(a, b, 4, side=64) for i, j in zip(x.tolist(), y.tolist(), strict=True)} == expected
 
 
+@pytest.mark.parametrize(("key_bits", "keys"), [(0, 5), (12, 5), (13, 15), (20, 15), (27, 35)])
+def test_close_fingerprints_share_a_key(spark, key_bits, keys):
+    rng = random.Random(6)
+    pairs = []
+    for _ in range(400):
+        a = rng.getrandbits(64)
+        pairs.append((a - 2**63, (a ^ sum(1 << b for b in rng.sample(range(64), 4))) - 2**63))
+    sides = [F.array(*simhash.shared_keys(F.col(c), 4, key_bits)).alias(c) for c in "ab"]
+    for r in spark.createDataFrame(pairs, "a long, b long").select(*sides).collect():
+        assert len(r.a) == keys and any(x == y for x, y in zip(r.a, r.b, strict=True)) and max(r.a) < 2**key_bits
+
+
 def test_one_document_of_each_group_stays(spark, docs, nothing):
     kept = keep_one_per_group(docs)
     groups = simhash_groups(docs).where("doc_id = component_id")
@@ -173,6 +185,16 @@ def test_shards_fit_and_hold_every_document(spark, docs, texts, nothing, tmp_pat
     assert assign_shards(nothing, 10).count() == 0
 
 
+def test_shards_are_found_from_few_parts(spark, monkeypatch):
+    monkeypatch.setattr(shards, "FREE_PARTS", 0)
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "repeat('x', 10) AS text")
+    keyed = docs.select(shards.hash_key("doc_id", "text").alias("key"), F.lit(10).alias("size"))
+    few = shards.shard_directory(keyed, 1000)
+    monkeypatch.setattr(shards, "FREE_PARTS", 2**20)
+    assert sorted(few) == sorted(shards.shard_directory(keyed, 1000)) and sum(b.rows for b in few) == 20_000
+    assert all(b.size <= 1000 for b in few)
+
+
 def test_mix_comes_near_its_targets(spark, nothing):
     rng = random.Random(4)
     rows = [(n, words(rng, rng.randint(0, 40)), None, rng.choice(["a", "a", "a", "b", "c", None]), None, 0) for n in range(600)]
@@ -192,6 +214,12 @@ def test_mix_comes_near_its_targets(spark, nothing):
     assert sorted(map(str, mixed.collect())) == sorted(map(str, found))
     drawn = draw_mix(docs, mixed)
     assert drawn.columns == docs.columns and drawn.count() == sum(r.copies for r in found)
+    assert all(len(r.finish_times) == r.copies for r in found) and max(t for r in found for t in r.finish_times) < 1.1 * max(open_shares.values())
+    times = {r.doc_id: r.finish_times for r in found}
+    order = [(n, times[n]) for n in (r.doc_id for r in drawn.collect())]
+    seen = Counter()
+    served = [t[(seen.update([n]), seen[n] - 1)[1]] for n, t in order]
+    assert served == sorted(served)
     assert mix_sources(nothing, repeating_weights(nothing, [1])).count() == 0
 
 
