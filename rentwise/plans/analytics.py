@@ -31,26 +31,31 @@ def conversion_funnel(sessions_fact: DataFrame) -> DataFrame:
     ).orderBy(F.desc("sessions"), "country_code", "device_type")
 
 
-def top_partners_by_revenue(bookings_fact: DataFrame, anchor: str = "2025-03-31", days: int = 90, k: int = 10) -> DataFrame:
+def top_partners_by_revenue(
+    bookings_fact: DataFrame, anchor: str = "2025-03-31", days: int = 90, k: int = 10, revenue: str = "gross_revenue_amt"
+) -> DataFrame:
     """The ``k`` partners with the greatest gross revenue from non-cancelled bookings made on or
-    after ``anchor`` minus ``days`` (no upper bound; pending and no-show bookings count at 0)."""
+    after ``anchor`` minus ``days`` (no upper bound; pending and no-show bookings count at 0).
+
+    ``revenue`` names the summed column. The default adds amounts in the currencies they were paid
+    in; "gross_revenue_brl_amt" compares partners in one currency."""
     since = F.date_sub(F.lit(anchor).cast(T.DateType()), days).cast(T.TimestampNTZType())
     recent = bookings_fact.where((F.col("tsp_booked") >= since) & (F.col("is_cancelled_booking_flag") == 0))
     g = recent.groupBy("partner_id", "partner_name").agg(
-        F.sum("gross_revenue_amt").alias("total_revenue"), F.count(F.lit(1)).alias("total_bookings")
+        F.sum(revenue).alias("total_revenue"), F.count(F.lit(1)).alias("total_bookings")
     )
     return g.orderBy(F.desc("total_revenue"), "partner_id").limit(k)
 
 
-def user_gross_revenue(bookings_fact: DataFrame) -> DataFrame:
-    return bookings_fact.groupBy("user_id").agg(F.sum("gross_revenue_amt").alias("_lifetime_revenue"))
+def user_gross_revenue(bookings_fact: DataFrame, revenue: str = "gross_revenue_amt") -> DataFrame:
+    return bookings_fact.groupBy("user_id").agg(F.sum(revenue).alias("_lifetime_revenue"))
 
 
-def cohort_lifetime_value(users_dim: DataFrame, bookings_fact: DataFrame) -> DataFrame:
+def cohort_lifetime_value(users_dim: DataFrame, bookings_fact: DataFrame, revenue: str = "gross_revenue_amt") -> DataFrame:
     """Per month of first session: users, their total gross revenue (non-buyers count as 0) and
-    the mean per user rounded to 2 decimals."""
+    the mean per user rounded to 2 decimals. ``revenue`` is as in ``top_partners_by_revenue``."""
     cohorts = users_dim.select("user_id", to_ntz(F.date_trunc("MONTH", "first_session_at")).alias("cohort_month"))
-    joined = cohorts.join(user_gross_revenue(bookings_fact), "user_id", "left")
+    joined = cohorts.join(user_gross_revenue(bookings_fact, revenue), "user_id", "left")
     g = joined.groupBy("cohort_month").agg(
         F.count_distinct("user_id").alias("users"),
         F.sum(F.coalesce("_lifetime_revenue", F.lit(0.0))).alias("total_ltv"),

@@ -245,6 +245,10 @@ def test_engagement_levels_and_session_revenue_of_any_status(spark):
     assert rows["S0"].total_revenue_amt == 100.0 and rows["S0"].has_valid_booking_flag == 0
     mart = marts.build_funnel_mart(marts.build_sessions_fact(vs, vq, vb).where("session_id = 'S0'")).first()
     assert mart.search_to_booking_rate is None and mart.booking_rate == 1.0
+    strict = marts.build_sessions_fact(vs, vq, vb, unsearched_level="no_search", sold_revenue_only=True)
+    rows = {r.session_id: r for r in strict.collect()}
+    assert [rows[f"S{n}"].engagement_level for n in counts] == ["no_search", "low", "low", "medium", "medium", "high"]
+    assert rows["S0"].total_revenue_amt == 0.0 and rows["S0"].has_booking_flag == 1
 
 
 def test_dates_dimension(spark):
@@ -265,6 +269,17 @@ def test_top_partners_window_starts_90_days_before_the_anchor(spark):
     assert (row.total_bookings, row.total_revenue) == (2, 20.0)
 
 
+def test_revenue_reports_in_one_currency(spark):
+    fact = spark.createDataFrame(
+        [("P1", "ours", "U1", dt.datetime(2025, 3, 1), 0, 100.0, 100.0), ("P2", "abroad", "U2", dt.datetime(2025, 3, 1), 0, 50.0, 250.0)],
+        "partner_id string, partner_name string, user_id string, tsp_booked timestamp_ntz, is_cancelled_booking_flag int, "
+        "gross_revenue_amt double, gross_revenue_brl_amt double")
+    assert analytics.top_partners_by_revenue(fact).first().partner_id == "P1"
+    assert analytics.top_partners_by_revenue(fact, revenue="gross_revenue_brl_amt").first().partner_id == "P2"
+    users = spark.createDataFrame([("U2", dt.datetime(2025, 2, 3))], "user_id string, first_session_at timestamp_ntz")
+    assert analytics.cohort_lifetime_value(users, fact, "gross_revenue_brl_amt").first().total_ltv == 250.0
+
+
 def test_ratios_round_half_up_to_four_decimals(spark):
     from decimal import Decimal
 
