@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from rentwise.functions import safe_div
 from rentwise.plans._sql import with_ctes
 from rentwise.plans.marts import BOOKINGS_FACT_CHAIN, SESSIONS_FACT_CHAIN, USERS_CHAIN
-from rentwise.sources.io import checkpointed, cluster_for_write, location_exists
+from rentwise.sources.io import checkpointed, distinct_values, location_exists
 
 ACTIVITY_START = "2024-10-01"
 ACTIVITY_END = "2025-03-31"
@@ -248,6 +248,7 @@ def customer_health_daily(
     start_date: str | None = None,
     end_date: str = ACTIVITY_END,
     window_days: int = 30,
+    with_month: bool = False,
 ) -> DataFrame:
     """Per identified user and reference date, from the user's first active day (or
     ``start_date``, if given) to ``end_date``: sessions in 7 and 30 days, searches, revenue and bookings in
@@ -255,13 +256,12 @@ def customer_health_daily(
     (had one before, none within ``window_days``) flags, and the health score.
 
     Revenue is in BRL, and ``lifetime_revenue`` counts all of it up to the date. The grid grows as
-    users times days, so it is bounded by the date range.
+    users times days, so it is bounded by the date range. ``with_month`` adds ``dt_month``, by which ``store_health`` partitions it.
     """
     days = user_days(sessions_fact, bookings_fact)
-    if start_date is None:
-        return health_of_days(days, None, None, end_date, window_days)
-    history = user_history(days, inputs_from(start_date, window_days))
-    return health_of_days(days, history, start_date, end_date, window_days)
+    history = user_history(days, inputs_from(start_date, window_days)) if start_date else None
+    health = health_of_days(days, history, start_date, end_date, window_days)
+    return health if with_month else health.drop("dt_month")
 
 
 def inputs_from(start_date: str, window_days: int) -> Column:
@@ -269,45 +269,80 @@ def inputs_from(start_date: str, window_days: int) -> Column:
     return F.date_sub(F.lit(start_date).cast(T.DateType()), window_days)
 
 
-def health_of_days(days: DataFrame, history: DataFrame | None, start_date: str | None, end_date: str, window_days: int = 30) -> DataFrame:
-    """The health grid from ``start_date`` to ``end_date``.
+def health_steps(days: DataFrame, history: DataFrame | None, start_date: str | None, end_date: str, window_days: int = 30) -> DataFrame:
+    """The spans of days, ``from_day`` to ``until_day``, on which a user's trailing sums stay the same, up to ``end_date``.
 
-    ``history`` sums up all that lies before the windows of ``start_date``, so ``days`` needs to hold only what follows. Each
-    user's trailing sums are row frames over that user's dense daily rows. Without ``start_date`` there is no history, and ``days`` holds all.
+    A sum changes only on a day with a session or booking and on the days when one leaves the 7 or ``window_days`` days, so there are
+    a few rows per active day, however long the calendar is. ``history`` sums up all that lies before the windows of ``start_date``.
     """
     hi = F.lit(end_date).cast(T.DateType())
-    since = inputs_from(start_date, window_days) if start_date else None
-    daily = days.where(F.col("dt_date") >= since) if start_date else days
-    users = daily.select("user_id", F.col("dt_date").alias("first_day"), F.lit(None).cast("date").alias("last_active"), F.lit(0.0).alias("revenue_before"))
-    first = (users if history is None else users.unionByName(history)).groupBy("user_id").agg(
-        F.min("first_day").alias("_first"), F.max("last_active").alias("_active_before"), F.sum("revenue_before").alias("_revenue_before"))
-    from_day = F.greatest(F.col("_first"), since) if start_date else F.col("_first")
-    grid = first.where(F.col("_first") <= hi).select("user_id", "_active_before", "_revenue_before", F.explode(F.sequence(from_day, hi)).alias("dt_date"))
-    g = grid.join(daily, ["user_id", "dt_date"], "left").na.fill(0, ["_sessions", "_searches", "_bookings"]).na.fill(0.0, ["_revenue"])
-    w = Window.partitionBy("user_id").orderBy("dt_date")
-
-    def trailing(c: str, n: int):
-        return F.sum(c).over(w.rowsBetween(-(n - 1), 0))
-
-    last_active = F.last(F.when(F.col("_sessions") > 0, F.col("dt_date")), ignorenulls=True).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)
-    )
-    health = g.select(
-        "user_id", "dt_date",
+    daily = days.where(F.col("dt_date") <= hi).na.fill(0, ["_sessions", "_searches", "_bookings"]).na.fill(0.0, ["_revenue"])
+    sums = ["_sessions", "_searches", "_revenue", "_bookings"]
+    nothing = [F.lit(0).cast(daily.schema[c].dataType).alias(c) for c in sums]
+    leaves = F.array(*[F.date_add("dt_date", n) for n in sorted({7, window_days})])
+    rows = daily.select("user_id", F.explode(leaves).alias("dt_date"), *nothing).where(F.col("dt_date") <= hi).unionByName(daily.select("user_id", "dt_date", *sums))
+    rows = rows.withColumns({"_active_before": F.lit(None).cast("date"), "_revenue_before": F.lit(0.0)})
+    if start_date:
+        since = inputs_from(start_date, window_days)
+        known = history.select("user_id", since.alias("dt_date"), *nothing, F.col("last_active").alias("_active_before"), F.col("revenue_before").alias("_revenue_before"))
+        rows = rows.where(F.col("dt_date") >= since).unionByName(known)
+    changes = rows.repartition("user_id").groupBy("user_id", "dt_date").agg(
+        *[F.sum(c).alias(c) for c in [*sums, "_revenue_before"]], F.max("_active_before").alias("_active_before"))
+
+    w = Window.partitionBy("user_id").orderBy(F.unix_date("dt_date"))
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    trailing = lambda c, n: F.sum(c).over(w.rangeBetween(-(n - 1), 0))
+    return changes.select(
+        "user_id", F.col("dt_date").alias("from_day"),
+        F.coalesce(F.date_sub(F.lead("dt_date").over(w), 1), hi).alias("until_day"),
         trailing("_sessions", 7).cast(T.LongType()).alias("sessions_7d"),
         trailing("_sessions", window_days).cast(T.LongType()).alias("sessions_30d"),
         trailing("_searches", window_days).cast(T.LongType()).alias("searches_30d"),
         trailing("_revenue", window_days).alias("revenue_30d"),
         trailing("_bookings", window_days).cast(T.LongType()).alias("bookings_30d"),
-        F.datediff("dt_date", F.coalesce(last_active, F.col("_active_before"))).alias("recency_days"),
-        F.col("_revenue").alias("revenue_day"),
-        (F.col("_revenue_before") + F.sum("_revenue").over(w.rowsBetween(Window.unboundedPreceding, 0))).alias("lifetime_revenue"),
+        F.max(F.greatest(F.when(F.col("_sessions") > 0, F.col("dt_date")), "_active_before")).over(so_far).alias("_last_active"),
+        F.col("_revenue").alias("_revenue_first_day"),
+        (F.sum("_revenue_before").over(so_far) + F.sum("_revenue").over(so_far)).alias("lifetime_revenue"),
+    )
+
+
+def health_of_days(days: DataFrame, history: DataFrame | None, start_date: str | None, end_date: str, window_days: int = 30) -> DataFrame:
+    """The health grid from ``start_date`` to ``end_date``, with ``dt_month``.
+
+    ``history`` sums up all that lies before the windows of ``start_date``, so ``days`` needs to hold only what follows.
+    Without ``start_date`` there is no history, and ``days`` holds all. Only the few spans per user are shuffled and sorted. They are
+    spread over their days last, by a join with the calendar, which also brings each day's maxima over all users.
+    """
+    steps = health_steps(days, history, start_date, end_date, window_days)
+    if start_date:
+        first = F.lit(start_date).cast(T.DateType())
+        steps = steps.where(F.col("until_day") >= first)
+    else:
+        first = F.col("from_day")
+    months = F.sequence(_month(F.greatest("from_day", first)), _month("until_day"), F.expr("INTERVAL 1 MONTH"))
+    # This window leaves each task's spans in the order of months, which the join keeps, so that storing months sorts no grid rows.
+    in_month = Window.partitionBy("dt_month", "user_id").orderBy("from_day")
+    last_in_month = F.coalesce(F.date_sub(F.lead("from_day").over(in_month), 1), F.last_day("dt_month"))
+    spans = steps.withColumn("dt_month", F.explode(months)).withColumn("until_day", F.least("until_day", last_in_month))
+    maxima = steps.select(F.explode(F.sequence(F.greatest("from_day", first), "until_day")).alias("dt_date"), "sessions_30d", "revenue_30d").groupBy("dt_date").agg(
+        F.max("sessions_30d").alias("_max_s"), F.max("revenue_30d").alias("_max_r"))
+    calendar = maxima.withColumn("_in_month", _month("dt_date"))
+    of_day = (F.col("dt_month") == F.col("_in_month")) & F.col("dt_date").between(F.col("from_day"), F.col("until_day"))
+    health = spans.join(F.broadcast(calendar), of_day).select(
+        "dt_month", "dt_date", "user_id", "sessions_7d", "sessions_30d", "searches_30d", "revenue_30d", "bookings_30d",
+        F.datediff("dt_date", "_last_active").alias("recency_days"),
+        F.when(F.col("dt_date") == F.col("from_day"), F.col("_revenue_first_day")).otherwise(0.0).alias("revenue_day"),
+        "lifetime_revenue", "_max_s", "_max_r",
     )
-    health = health.where(F.col("dt_date") >= F.lit(start_date).cast(T.DateType())) if start_date else health
     health = health.withColumn("is_active", F.coalesce(F.col("recency_days") <= window_days, F.lit(False))).withColumn(
         "is_churned", F.col("recency_days").isNotNull() & (F.col("recency_days") > window_days)
     )
-    return add_health_score(health, window_days)
+    return score_health(health, window_days)
+
+
+def store_health(grid: DataFrame, location: str, overwrite: str = "dynamic") -> None:
+    """Write whole months of the health grid; others stay, unless ``overwrite`` is "static". The rows of a user stay together, so that the files hardly repeat the ids."""
+    grid.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy("dt_month").parquet(location)
 
 
 class HealthTables(NamedTuple):
@@ -322,16 +357,18 @@ def refresh_customer_health(
 ) -> DataFrame:
     """Write the last ``lookback_days`` of the health grid up to ``end_date`` and return the whole stored grid.
 
-    Late bookings and status changes within the lookback are taken up; older days stay as they were stored. Each refresh
+    Late bookings and status changes within the lookback are taken up; older days stay as they were stored, also those in the month
+    where the lookback begins, which is written whole. Each refresh
     stores the users' histories up to its first window, from which the next one continues, so it reads only the
-    days since then. The first one, without a stored history, builds all days, and one after a longer pause also those it missed. A refresh that is run again replaces its own days.
+    days since then. The first one, without a stored history, builds all days, and one after a longer pause, or after a refresh that was stopped, also those that are missing. A refresh that is run again replaces its own days.
     """
     spark, last = sessions_fact.sparkSession, dt.date.fromisoformat(end_date)
     start = last - dt.timedelta(days=lookback_days - 1)
-    if location_exists(spark, tables.health) and (written := spark.read.parquet(tables.health).agg(F.max("dt_date")).first()[0]):
-        start = min(start, written + dt.timedelta(days=1))
+    grid_before = spark.read.parquet(tables.health) if location_exists(spark, tables.health) else None
+    if grid_before is not None:
+        start = min(start, first_missing_day(distinct_values(grid_before, "dt_date")) or start)
     cut = start - dt.timedelta(days=window_days)
-    stored = spark.read.parquet(tables.history) if location_exists(spark, tables.history) else None
+    stored = spark.read.parquet(tables.history) if grid_before is not None and location_exists(spark, tables.history) else None
     known_until = stored.where(F.col("until") <= F.lit(cut)).agg(F.max("until")).first()[0] if stored is not None else None
     known = None
     if known_until:
@@ -340,22 +377,36 @@ def refresh_customer_health(
         bookings_fact = bookings_fact.where(F.col("tsp_booked") >= F.lit(known_until).cast(T.TimestampNTZType()))
     days = checkpointed(spark, user_days(sessions_fact, bookings_fact))
     history = checkpointed(spark, user_history(days, F.lit(cut), known))
-    grid = health_of_days(days, history, start.isoformat(), end_date, window_days) if known_until else health_of_days(days, None, None, end_date, window_days)
-    cluster_for_write(grid, ["dt_date"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt_date").parquet(tables.health)
+    grid = health_of_days(days, history if known_until else None, start.isoformat() if known_until else None, end_date, window_days)
+    if known_until and start.day > 1:
+        kept = grid_before.where((F.col("dt_month") == F.lit(start.replace(day=1))) & (F.col("dt_date") < F.lit(start)))
+        grid = grid.unionByName(kept)
+    store_health(grid, tables.health)
     history.write.mode("overwrite").parquet(f"{tables.history}/until={cut}")
-    return spark.read.parquet(tables.health).select(*grid.columns)
+    return spark.read.parquet(tables.health).select(*grid.drop("dt_month").columns)
 
 
-def add_health_score(df: DataFrame, window_days: int = 30) -> DataFrame:
+def first_missing_day(days: list[dt.date]) -> dt.date | None:
+    """The first day after the earliest of ``days`` that is not among them; None if there are none."""
+    found = set(days)
+    return min((d + dt.timedelta(days=1) for d in found if d + dt.timedelta(days=1) not in found), default=None)
+
+
+def score_health(df: DataFrame, window_days: int = 30) -> DataFrame:
     """Health score 0-100: 40% recency (1 on the day of a session, falling linearly to 0 at
     ``window_days``), 30% 30-day sessions and 30% 30-day revenue, each scaled by that date's
-    maximum over users."""
-    maxima = df.groupBy("dt_date").agg(F.max("sessions_30d").alias("_max_s"), F.max("revenue_30d").alias("_max_r"))
+    maximum over users, which ``df`` holds as ``_max_s`` and ``_max_r``."""
     recency = F.greatest(F.lit(0.0), 1.0 - F.coalesce(F.col("recency_days"), F.lit(window_days)).cast("double") / window_days)
     freq = F.coalesce(safe_div("sessions_30d", F.when(F.col("_max_s") > 0, F.col("_max_s"))), F.lit(0.0))
     value = F.coalesce(safe_div(F.greatest("revenue_30d", F.lit(0.0)), F.when(F.col("_max_r") > 0, F.col("_max_r"))), F.lit(0.0))
     score = F.round(100 * (0.4 * recency + 0.3 * freq + 0.3 * value), 2)
-    return df.join(maxima, "dt_date").withColumn("health_score", score).drop("_max_s", "_max_r")
+    return df.withColumn("health_score", score).drop("_max_s", "_max_r")
+
+
+def add_health_score(df: DataFrame, window_days: int = 30) -> DataFrame:
+    """Add the health score of each user and date, scaled by the date's maxima over the users in ``df``."""
+    maxima = df.groupBy("dt_date").agg(F.max("sessions_30d").alias("_max_s"), F.max("revenue_30d").alias("_max_r"))
+    return score_health(df.join(maxima, "dt_date"), window_days)
 
 
 def health_score(
