@@ -53,3 +53,37 @@ def test_a_refresh_leaves_older_days_alone(spark):
     before = files()
     customer.refresh_customer_health(wh.sessions_fact, wh.bookings_fact, tables, "2025-03-31")
     assert files() == before
+
+
+def made_up_days(spark, users: int):
+    """Made-up sessions and bookings: every user comes on two days, and every third one books on the second."""
+    user = F.format_string("user-%06d", "id").alias("user_id")
+    visits = spark.range(users).select("id", user, F.explode(F.array(F.lit("2024-10-05").cast("date"), F.lit("2025-01-20").cast("date"))).alias("dt_session"))
+    sessions = visits.select("user_id", "dt_session", F.lit(2).cast("long").alias("nr_searches"))
+    bookings = visits.where("id % 3 = 0 AND dt_session = '2025-01-20'").select(
+        "user_id", F.col("dt_session").cast("timestamp_ntz").alias("tsp_booked"), F.lit(50.0).alias("gross_revenue_brl_amt"))
+    return sessions, bookings
+
+
+def test_the_health_grid_is_spread_over_days_after_the_last_shuffle(spark):
+    health = customer.customer_health_daily(*made_up_days(spark, 500), with_month=True)
+    location = table_path(spark, f"health_{uuid.uuid4().hex}")
+    customer.store_health(health, location)
+    stored = spark.read.parquet(location)
+    assert stored.count() == 500 * 178 == stored.select("user_id", "dt_date").distinct().count()
+    # Storing months asks for this order, which the spans have before the join with the calendar.
+    plan = health.sortWithinPartitions("dt_month")._jdf.queryExecution().executedPlan().toString()
+    top = plan[:plan.index("Window [")]
+    assert "BroadcastHashJoin" in top and "Exchange" not in top and "Sort [" not in top
+
+
+def test_a_refresh_fills_days_that_a_stopped_one_left_out(spark):
+    facts = made_up_days(spark, 20)
+    folder = table_path(spark, f"health_{uuid.uuid4().hex}")
+    tables = customer.HealthTables(f"{folder}/health", f"{folder}/history")
+    full = customer.customer_health_daily(*facts, end_date="2025-03-20", with_month=True)
+    customer.refresh_customer_health(*facts, tables, "2025-03-10")
+    kept = spark.read.parquet(tables.health).where("dt_month <> '2024-12-01'").localCheckpoint()
+    customer.store_health(kept, tables.health, "static")
+    refreshed = customer.refresh_customer_health(*facts, tables, "2025-03-20")
+    assert_frames_match(refreshed.toPandas(), full.drop("dt_month").toPandas(), ["user_id", "dt_date"])
