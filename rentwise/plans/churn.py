@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rentwise.sources.io import checkpointed
+
 FEATURES = ["sessions", "searches", "converted_sessions", "bookings", "gross_revenue", "days_since_last_session",
             "tenure_months"]
 
@@ -32,6 +34,7 @@ def user_month_features(sessions_fact: DataFrame, bookings_fact: DataFrame) -> D
         F.sum("is_converted_session").cast(T.DoubleType()).alias("converted_sessions"),
         F.max("dt_session").alias("_last_day"),
     )
+    s = checkpointed(sessions_fact.sparkSession, s)
     b = bookings_fact.where(F.col("user_id").isNotNull() & F.col("tsp_booked").isNotNull()).groupBy(
         "user_id", F.to_date(F.date_trunc("MONTH", "tsp_booked")).alias("month")
     ).agg(F.count(F.lit(1)).alias("bookings"), F.sum("gross_revenue_amt").alias("gross_revenue"))
@@ -78,7 +81,8 @@ def churn_auc(model, labelled: DataFrame) -> float:
 def churn_propensity(sessions_fact: DataFrame, bookings_fact: DataFrame) -> DataFrame:
     """Scores for the users active in the latest month: probability of no session next month and
     the predicted class at 0.5."""
-    features = user_month_features(sessions_fact, bookings_fact)
+    # Fitting reads the features several times, and would build both facts anew each time.
+    features = checkpointed(sessions_fact.sparkSession, user_month_features(sessions_fact, bookings_fact))
     model = fit_churn_model(features)
     scored = model.transform(features.where(F.col("label").isNull()))
     probability = vector_to_array("probability")[1]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentwise import jobs
-from rentwise.plans import customer
+from rentwise.plans import churn, customer
 from rentwise.plans.warehouse import Warehouse
 from rentwise.session import AS_OF_KEY, table_path
 from tests.conftest import assert_frames_match, scale_dir
@@ -87,3 +87,11 @@ def test_a_refresh_fills_days_that_a_stopped_one_left_out(spark):
     customer.store_health(kept, tables.health, "static")
     refreshed = customer.refresh_customer_health(*facts, tables, "2025-03-20")
     assert_frames_match(refreshed.toPandas(), full.drop("dt_month").toPandas(), ["user_id", "dt_date"])
+
+
+def test_monthly_features_build_the_session_fact_once(spark):
+    sessions, bookings = made_up_days(spark, 30)
+    sessions = sessions.withColumn("is_converted_session", F.lit(0))
+    features = churn.user_month_features(sessions, bookings.withColumn("gross_revenue_amt", F.lit(50.0)))
+    assert features._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1  # the bookings
+    assert features.where("label = 1").count() == 30
