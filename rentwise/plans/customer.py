@@ -249,6 +249,7 @@ def customer_health_daily(
     end_date: str = ACTIVITY_END,
     window_days: int = 30,
     with_month: bool = False,
+    with_earlier: bool = False,
 ) -> DataFrame:
     """Per identified user and reference date, from the user's first active day (or
     ``start_date``, if given) to ``end_date``: sessions in 7 and 30 days, searches, revenue and bookings in
@@ -257,10 +258,11 @@ def customer_health_daily(
 
     Revenue is in BRL, and ``lifetime_revenue`` counts all of it up to the date. The grid grows as
     users times days, so it is bounded by the date range. ``with_month`` adds ``dt_month``, by which ``store_health`` partitions it.
+    ``with_earlier`` adds what ``cs_kpis_daily`` compares: ``was_active`` and ``earlier_revenue_30d``, the user's values ``window_days`` earlier.
     """
     days = user_days(sessions_fact, bookings_fact)
     history = user_history(days, inputs_from(start_date, window_days)) if start_date else None
-    health = health_of_days(days, history, start_date, end_date, window_days)
+    health = health_of_days(days, history, start_date, end_date, window_days, with_earlier)
     return health if with_month else health.drop("dt_month")
 
 
@@ -269,7 +271,7 @@ def inputs_from(start_date: str, window_days: int) -> Column:
     return F.date_sub(F.lit(start_date).cast(T.DateType()), window_days)
 
 
-def health_steps(days: DataFrame, history: DataFrame | None, start_date: str | None, end_date: str, window_days: int = 30) -> DataFrame:
+def health_steps(days: DataFrame, history: DataFrame | None, start_date: str | None, end_date: str, window_days: int = 30, with_earlier: bool = False) -> DataFrame:
     """The spans of days, ``from_day`` to ``until_day``, on which a user's trailing sums stay the same, up to ``end_date``.
 
     A sum changes only on a day with a session or booking and on the days when one leaves the 7 or ``window_days`` days, so there are
@@ -279,7 +281,7 @@ def health_steps(days: DataFrame, history: DataFrame | None, start_date: str | N
     daily = days.where(F.col("dt_date") <= hi).na.fill(0, ["_sessions", "_searches", "_bookings"]).na.fill(0.0, ["_revenue"])
     sums = ["_sessions", "_searches", "_revenue", "_bookings"]
     nothing = [F.lit(0).cast(daily.schema[c].dataType).alias(c) for c in sums]
-    leaves = F.array(*[F.date_add("dt_date", n) for n in sorted({7, window_days})])
+    leaves = F.array(*[F.date_add("dt_date", n) for n in sorted({7, window_days} | ({2 * window_days} if with_earlier else set()))])
     rows = daily.select("user_id", F.explode(leaves).alias("dt_date"), *nothing).where(F.col("dt_date") <= hi).unionByName(daily.select("user_id", "dt_date", *sums))
     rows = rows.withColumns({"_active_before": F.lit(None).cast("date"), "_revenue_before": F.lit(0.0)})
     if start_date:
@@ -292,7 +294,14 @@ def health_steps(days: DataFrame, history: DataFrame | None, start_date: str | N
     w = Window.partitionBy("user_id").orderBy(F.unix_date("dt_date"))
     so_far = w.rowsBetween(Window.unboundedPreceding, 0)
     trailing = lambda c, n: F.sum(c).over(w.rangeBetween(-(n - 1), 0))
+    active_day = F.greatest(F.when(F.col("_sessions") > 0, F.col("dt_date")), "_active_before")
+    earlier = [
+        F.max(active_day).over(w.rangeBetween(Window.unboundedPreceding, -window_days)).alias("_earlier_active"),
+        F.sum("_revenue").over(w.rangeBetween(1 - 2 * window_days, -window_days)).alias("_earlier_revenue"),
+        F.min("dt_date").over(so_far).alias("_first_day"),
+    ]
     return changes.select(
+        *(earlier if with_earlier else []),
         "user_id", F.col("dt_date").alias("from_day"),
         F.coalesce(F.date_sub(F.lead("dt_date").over(w), 1), hi).alias("until_day"),
         trailing("_sessions", 7).cast(T.LongType()).alias("sessions_7d"),
@@ -300,20 +309,20 @@ def health_steps(days: DataFrame, history: DataFrame | None, start_date: str | N
         trailing("_searches", window_days).cast(T.LongType()).alias("searches_30d"),
         trailing("_revenue", window_days).alias("revenue_30d"),
         trailing("_bookings", window_days).cast(T.LongType()).alias("bookings_30d"),
-        F.max(F.greatest(F.when(F.col("_sessions") > 0, F.col("dt_date")), "_active_before")).over(so_far).alias("_last_active"),
+        F.max(active_day).over(so_far).alias("_last_active"),
         F.col("_revenue").alias("_revenue_first_day"),
         (F.sum("_revenue_before").over(so_far) + F.sum("_revenue").over(so_far)).alias("lifetime_revenue"),
     )
 
 
-def health_of_days(days: DataFrame, history: DataFrame | None, start_date: str | None, end_date: str, window_days: int = 30) -> DataFrame:
+def health_of_days(days: DataFrame, history: DataFrame | None, start_date: str | None, end_date: str, window_days: int = 30, with_earlier: bool = False) -> DataFrame:
     """The health grid from ``start_date`` to ``end_date``, with ``dt_month``.
 
     ``history`` sums up all that lies before the windows of ``start_date``, so ``days`` needs to hold only what follows.
     Without ``start_date`` there is no history, and ``days`` holds all. Only the few spans per user are shuffled and sorted. They are
     spread over their days last, by a join with the calendar, which also brings each day's maxima over all users.
     """
-    steps = health_steps(days, history, start_date, end_date, window_days)
+    steps = health_steps(days, history, start_date, end_date, window_days, with_earlier)
     if start_date:
         first = F.lit(start_date).cast(T.DateType())
         steps = steps.where(F.col("until_day") >= first)
@@ -328,7 +337,14 @@ def health_of_days(days: DataFrame, history: DataFrame | None, start_date: str |
         F.max("sessions_30d").alias("_max_s"), F.max("revenue_30d").alias("_max_r"))
     calendar = maxima.withColumn("_in_month", _month("dt_date"))
     of_day = (F.col("dt_month") == F.col("_in_month")) & F.col("dt_date").between(F.col("from_day"), F.col("until_day"))
+    then = F.date_sub("dt_date", window_days)
+    in_grid = then >= (first if start_date else F.col("_first_day"))
+    earlier = [
+        F.when(in_grid, F.coalesce(F.datediff(then, "_earlier_active") <= window_days, F.lit(False))).alias("was_active"),
+        F.when(in_grid, F.coalesce("_earlier_revenue", F.lit(0.0))).alias("earlier_revenue_30d"),
+    ]
     health = spans.join(F.broadcast(calendar), of_day).select(
+        *(earlier if with_earlier else []),
         "dt_month", "dt_date", "user_id", "sessions_7d", "sessions_30d", "searches_30d", "revenue_30d", "bookings_30d",
         F.datediff("dt_date", "_last_active").alias("recency_days"),
         F.when(F.col("dt_date") == F.col("from_day"), F.col("_revenue_first_day")).otherwise(0.0).alias("revenue_day"),
@@ -434,21 +450,21 @@ def cs_kpis_daily(health: DataFrame, window_days: int = 30) -> DataFrame:
     """Daily customer-success KPIs from the health grid, each date compared with ``window_days``
     earlier: active users, churned and retained users among those active then, churn and
     retention rates, ARPU over the trailing window, mean lifetime value of the users known so far
-    over all their history, and expansion revenue of users who had revenue in the earlier window."""
-    w = Window.partitionBy("user_id").orderBy("dt_date")
-    g = health.select(
-        "user_id", "dt_date", "is_active", "revenue_30d", "lifetime_revenue",
-        F.lag("is_active", window_days).over(w).alias("_was_active"),
-        F.lag("revenue_30d", window_days).over(w).alias("_prev_revenue"),
-    )
-    was_active = F.coalesce("_was_active", F.lit(False))
-    daily = g.groupBy("dt_date").agg(
+    over all their history, and expansion revenue of users who had revenue in the earlier window.
+
+    A grid built ``with_earlier`` holds the earlier values and is only added up; any other is first sorted by user and day."""
+    if "was_active" not in health.columns:
+        w = Window.partitionBy("user_id").orderBy("dt_date")
+        health = health.withColumns({
+            "was_active": F.lag("is_active", window_days).over(w), "earlier_revenue_30d": F.lag("revenue_30d", window_days).over(w)})
+    was_active = F.coalesce("was_active", F.lit(False))
+    daily = health.groupBy("dt_date").agg(
         F.count_if("is_active").alias("active_users"),
         F.count_if(was_active).alias("active_before"),
         F.count_if(was_active & F.col("is_active")).alias("retained_users"),
         F.sum(F.when(F.col("is_active"), F.col("revenue_30d"))).alias("_active_revenue"),
         F.avg("lifetime_revenue").alias("mean_ltv"),
-        F.sum(F.when(F.col("_prev_revenue") > 0, F.col("revenue_30d") - F.col("_prev_revenue"))).alias("expansion_revenue"),
+        F.sum(F.when(F.col("earlier_revenue_30d") > 0, F.col("revenue_30d") - F.col("earlier_revenue_30d"))).alias("expansion_revenue"),
     )
     return daily.select(
         "dt_date", "active_users", "active_before", "retained_users",

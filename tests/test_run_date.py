@@ -89,6 +89,14 @@ def test_a_refresh_fills_days_that_a_stopped_one_left_out(spark):
     assert_frames_match(refreshed.toPandas(), full.drop("dt_month").toPandas(), ["user_id", "dt_date"])
 
 
+def test_kpis_from_stored_earlier_values_equal_those_from_a_sorted_grid(spark):
+    facts = made_up_days(spark, 30)
+    for start in (None, "2024-12-20"):
+        plain = customer.cs_kpis_daily(customer.customer_health_daily(*facts, start_date=start))
+        added_up = customer.cs_kpis_daily(customer.customer_health_daily(*facts, start_date=start, with_earlier=True))
+        assert_frames_match(added_up.toPandas(), plain.toPandas(), ["dt_date"])
+
+
 def test_monthly_features_build_the_session_fact_once(spark):
     sessions, bookings = made_up_days(spark, 30)
     sessions = sessions.withColumn("is_converted_session", F.lit(0))
