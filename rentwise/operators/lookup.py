@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +42,29 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_by
     return df
 
 
+# Most keys whose hashes are shipped to every task: some 100 MB there.
+MAX_MARKED_KEYS = 4_000_000
+
+
+def rows_with_keys(df: DataFrame, keys: DataFrame, on: Sequence[str], keep: bool = True) -> DataFrame:
+    """The rows of ``df`` whose ``on`` columns are among ``keys``, or with ``keep`` false those whose columns are not. NULLs match.
+
+    For few keys and a large ``df``: every task gets the hashes of the keys, so only rows that may match are shuffled for the exact
+    join, and the others stay where they are. The keys are counted first, so they should be stored. With more than ``MAX_MARKED_KEYS``, all rows are shuffled.
+    """
+    wanted = keys.select(*[F.col(c).alias(f"_key_{c}") for c in on])
+
+    def exact(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(wanted, reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in on]), how)
+
+    if keys.limit(MAX_MARKED_KEYS + 1).count() > MAX_MARKED_KEYS:
+        return exact(df, "left_semi" if keep else "left_anti")
+    marks = F.broadcast(wanted.select(F.xxhash64(*wanted.columns).alias("_mark")))
+    marked = F.xxhash64(*on) == F.col("_mark")
+    candidates = df.join(marks, marked, "left_semi")
+    return exact(candidates, "left_semi") if keep else df.join(marks, marked, "left_anti").unionByName(exact(candidates, "left_anti"))
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise.operators.changes import changed_rows
+from rentwise.operators.lookup import rows_with_keys
 from rentwise.plans import incremental, staging
 from rentwise.plans.daily import warehouse_prefix
 from rentwise.plans.warehouse import Warehouse
@@ -65,14 +66,14 @@ def apply_booking_changes(spark: SparkSession, source_dir: str, arrivals: DataFr
         table.finish_swaps()
     known = before(arrivals, this_load)
     touched = checkpointed(spark, known.where(F.col("ingested_at") >= F.lit(last_load).cast("timestamp_ntz")).select("booking_id").distinct())
-    latest = staging.latest_arrivals(known.join(touched, "booking_id", "left_semi"))
-    raw = lambda name, keys: read_raw(spark, source_dir, name).join(keys, keys.columns, "left_semi")
+    latest = checkpointed(spark, staging.latest_arrivals(rows_with_keys(known, touched, ["booking_id"])))
+    raw = lambda name, keys: rows_with_keys(read_raw(spark, source_dir, name), keys, keys.columns)
 
     bookings = Warehouse(spark, source_dir, overrides={
         "stage_bookings": staging.conform_bookings(latest), "raw_sessions": raw("raw_sessions", latest.select("session_id").distinct()),
         "raw_cancellations": raw("raw_cancellations", touched)}).bookings_fact
     new = checkpointed(spark, bookings)
-    old = checkpointed(spark, facts.bookings.read().join(touched, "booking_id", "left_semi"))
+    old = checkpointed(spark, rows_with_keys(facts.bookings.read(), touched, ["booking_id"]))
     changed = checkpointed(spark, changed_rows(old, new, "booking_id"))
     store_changes(facts.bookings, changed, with_day(new))
 
@@ -80,9 +81,9 @@ def apply_booking_changes(spark: SparkSession, source_dir: str, arrivals: DataFr
     visits = checkpointed(spark, places.join(changed, "booking_id", "left_semi").select("session_id").distinct())
     wh = Warehouse(spark, source_dir, overrides={
         "raw_sessions": raw("raw_sessions", visits), "raw_searches": raw("raw_searches", visits),
-        "valid_bookings": facts.bookings.read().join(visits, "session_id", "left_semi")})
+        "valid_bookings": rows_with_keys(facts.bookings.read(), visits, ["session_id"])})
     sessions = checkpointed(spark, wh.sessions_fact)
-    changed_sessions = checkpointed(spark, changed_rows(facts.sessions.read().join(visits, "session_id", "left_semi"), sessions, "session_id"))
+    changed_sessions = checkpointed(spark, changed_rows(rows_with_keys(facts.sessions.read(), visits, ["session_id"]), sessions, "session_id"))
     store_changes(facts.sessions, changed_sessions, sessions)
 
     listed = lambda fact, rows, key: rows.select(F.lit(fact).alias("fact"), F.col(key).alias("row_id"), "change")

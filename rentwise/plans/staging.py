@@ -42,11 +42,15 @@ def stage_partners(raw: DataFrame) -> DataFrame:
     )
 
 
+def human_sessions(raw: DataFrame) -> DataFrame:
+    """All versions of sessions that are not from bots (``is_bot`` false; NULL counts as not human)."""
+    return raw.where(F.col("is_bot") == F.lit(False))
+
+
 def latest_human_sessions(raw: DataFrame) -> DataFrame:
     """The newest version of each session by ``started_at`` (NULL ranks newest) among rows that are
     not from bots (``is_bot`` false; NULL counts as not human)."""
-    humans = raw.where(F.col("is_bot") == F.lit(False))
-    return keep_latest(humans, ["session_id"], newest_session_first())
+    return keep_latest(human_sessions(raw), ["session_id"], newest_session_first())
 
 
 def newest_session_first() -> list[Column]:

@@ -32,7 +32,8 @@ class Warehouse:
         self.as_of = as_of or spark.conf.get(AS_OF_KEY, None) or AS_OF
         self.materialize = materialize
         self._raw_overrides = {k: v for k, v in (overrides or {}).items() if k in RAW_TABLES}
-        self.__dict__.update({k: v for k, v in (overrides or {}).items() if k not in RAW_TABLES})
+        self._given = {k: v for k, v in (overrides or {}).items() if k not in RAW_TABLES}
+        self.__dict__.update(self._given)
 
     def raw(self, name: str) -> DataFrame:
         if name in self._raw_overrides:
@@ -76,9 +77,17 @@ class Warehouse:
     def valid_sessions(self) -> DataFrame:
         return self._keep(intermediate.build_valid_sessions(self.stage_sessions))
 
+    @property
+    def valid_session_ids(self) -> DataFrame:
+        """The ids of the valid sessions, which may repeat. Every human session has a valid version, so unless the sessions
+        are stored, their ids are read without ranking the versions, which would shuffle whole rows."""
+        if self.materialize or self._given.keys() & {"stage_sessions", "valid_sessions"}:
+            return self.valid_sessions.select("session_id")
+        return staging.human_sessions(self.raw("raw_sessions")).select("session_id")
+
     @cached_property
     def valid_searches(self) -> DataFrame:
-        return self._keep(intermediate.build_valid_searches(self.stage_searches, self.valid_sessions, self.partners))
+        return self._keep(intermediate.build_valid_searches(self.stage_searches, self.valid_session_ids, self.partners))
 
     @cached_property
     def valid_bookings_with_rate_day(self) -> DataFrame:

@@ -14,13 +14,13 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rentwise.operators.lookup import rows_with_keys
 from rentwise.sources.io import checkpointed, cluster_for_write, delete_folder, distinct_values, location_exists, subfolders
 
 BUCKET = "_key_bucket"
@@ -33,13 +33,6 @@ def key_bucket(columns: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Semi or anti join on ``on`` where NULL keys match each other."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on])
-    cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(r[f"_r_{c}"]) for c in on])
-    return left.join(r, cond, how)
-
-
 class KeyedParquetTable:
     """A Parquet table with unique ``keys``.
 
@@ -99,12 +92,12 @@ class KeyedParquetTable:
                 parts = parts.unionByName(self._prepare(delete_keys).select(self.partition_col))
             touched = distinct_values(parts, self.partition_col)
         else:
-            old_parts = null_safe_join(current, changed, self.keys, "left_semi").select(self.partition_col)
+            old_parts = rows_with_keys(current, changed, self.keys).select(self.partition_col)
             touched = distinct_values(old_parts.unionByName(rows.select(self.partition_col)), self.partition_col)
         if not touched:
             return
         in_touched = self._in(touched)
-        kept = null_safe_join(current.where(in_touched), changed, self.keys, "left_anti")
+        kept = rows_with_keys(current.where(in_touched), changed, self.keys, keep=False)
         swap = f"{self.swaps}/{time.time_ns():020d}"
         kept.unionByName(rows.select(*current.columns)).write.parquet(f"{swap}/rows")
         self.spark.createDataFrame([(v,) for v in touched], T.StructType([current.schema[self.partition_col]])).write.parquet(f"{swap}/partitions")

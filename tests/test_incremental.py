@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentwise import jobs
+from rentwise.operators import lookup
 from rentwise.plans import changes, churn, customer, incremental, marts, staging
 from rentwise.plans.warehouse import Warehouse
 from rentwise.sources.io import read_raw
@@ -174,6 +175,17 @@ def test_replay_equals_loading_day_by_day(spark):
     assert replayed.columns == marts.BOOKINGS_FACT_COLUMNS and replayed.count() == len(target)
 
 
+@pytest.mark.parametrize("most", [0, 100])
+def test_only_rows_with_the_wanted_keys_are_shuffled(spark, monkeypatch, most):
+    monkeypatch.setattr(lookup, "MAX_MARKED_KEYS", most)
+    table = spark.range(5000).select(F.when(F.col("id") > 0, F.col("id") % 1000).alias("k"), F.col("id").alias("v"))
+    keys = spark.createDataFrame([(7,), (None,), (7,), (2000,)], "k long")
+    found, others = lookup.rows_with_keys(table, keys, ["k"]), lookup.rows_with_keys(table, keys, ["k"], keep=False)
+    assert sorted(r.v for r in found.collect()) == [0, 7, 1007, 2007, 3007, 4007]
+    assert others.count() == 5000 - 6 and others.where("k = 7 OR k IS NULL").count() == 0
+    assert ("_mark" in found._jdf.queryExecution().optimizedPlan().toString()) == (most > 0)
+
+
 @pytest.mark.parametrize("last_load", ["2025-01-06 00:00:00", "2025-03-24 00:00:00"])
 def test_changes_of_a_load_lead_to_the_full_build(spark, last_load):
     source, this_load = scale_dir("odd"), "2025-03-31 00:00:00"
