@@ -322,6 +322,8 @@ def _keyed_failures(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
     return failures.agg(F.count(F.lit(1)).alias("nr_failures")).select(F.lit(check.name).alias("check_name"), "nr_failures")
 
 
+#: What the checks and the layers above read of the staged searches.
+CHECKED_SEARCH_COLUMNS = ["search_id", "session_id", "tsp_searched", "partner_id_clicked"]
 ROW_KINDS = {"not_null", "accepted_values", "between", "pair_greater", "no_future_dates"}
 
 

@@ -1,7 +1,7 @@
 """The daily batch builds every layer, and a second run over unchanged input changes nothing."""
 
 from rentwise import jobs
-from rentwise.plans import marts
+from rentwise.plans import marts, quality
 from rentwise.plans.daily import warehouse_prefix
 from rentwise.plans.warehouse import Warehouse
 from rentwise.session import table_path
@@ -21,3 +21,11 @@ def test_daily_build_twice_equals_full_build(spark):
     assert_frames_match(stored.select(*marts.BOOKINGS_FACT_COLUMNS).toPandas(), full.toPandas(), ["booking_id"])
     sessions = spark.read.parquet(table_path(spark, f"{warehouse_prefix(source)}/sessions_fact"))
     assert sessions.count() == sessions.select("session_id").distinct().count() == Warehouse(spark, source).sessions_fact.count()
+
+
+def test_quality_report_keeps_of_searches_only_what_is_read(spark, monkeypatch):
+    seen = {}
+    monkeypatch.setattr(quality, "quality_report", lambda tables, as_of: seen.update(tables))
+    jobs.quality_report(spark, scale_dir("odd"))
+    assert seen["stage_searches"].columns == quality.CHECKED_SEARCH_COLUMNS
+    assert "price_shown_amt" not in seen["valid_searches"].columns and seen["valid_searches"].count()
