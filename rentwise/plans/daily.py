@@ -60,9 +60,10 @@ def daily_warehouse_build(spark: SparkSession, source_dir: str, as_of: str | Non
         steps.append(("intermediate", f"int_{name}", stored[name], "built"))
     built = Warehouse(spark, source_dir, as_of, overrides=stored)
 
+    dimensions: dict[str, DataFrame] = {}
     for layer, name in DIMENSIONS.items():
-        df = publish_table(spark, getattr(built, layer), named(name))
-        steps.append(("dimension", name, df, "built"))
+        dimensions[layer] = publish_table(spark, getattr(built, layer), named(name))
+        steps.append(("dimension", name, dimensions[layer], "built"))
     dates = publish_table(spark, marts.build_dates_dim(spark), named("dates_dim"))
     steps.append(("dimension", "dates_dim", dates, "built"))
 
@@ -77,7 +78,7 @@ def daily_warehouse_build(spark: SparkSession, source_dir: str, as_of: str | Non
     mart = marts.build_funnel_mart(sessions_fact)
     tables = {name: getattr(wh, name) for name in STAGED}
     tables.update(stored)
-    tables.update({"exchange_rates": built.exchange_rates, "users_dim": built.users_dim, "dates_dim": dates,
+    tables.update({"exchange_rates": built.exchange_rates, "users_dim": dimensions["users_dim"], "dates_dim": dates,
                    "bookings_fact": bookings_fact, "sessions_fact": sessions_fact, "funnel_mart": mart})
     report = publish_table(spark, quality.quality_report(tables, as_of=wh.as_of), named("quality_report"))
     failing = report.where(F.col("status") != "pass")
@@ -87,7 +88,7 @@ def daily_warehouse_build(spark: SparkSession, source_dir: str, as_of: str | Non
     reason = publishing_barrier(loaded, broken)
     if reason is None:
         steps.append(("mart", "funnel_mart", publish_table(spark, mart, named("funnel_mart")), "built"))
-        users = built.users_dim
+        users = dimensions["users_dim"]
         reports = {
             "conversion_funnel": analytics.conversion_funnel(sessions_fact),
             "top_partners_by_revenue": analytics.top_partners_by_revenue(bookings_fact),

@@ -307,7 +307,8 @@ def _keyed_failures(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
         df = df.where(check.where)
     if check.kind == "unique":
         col = check.columns[0]
-        failures = df.where(F.col(col).isNotNull()).groupBy(col).count().where("count > 1")
+        # Counting the ids instead of filtering them leaves a staged table's shuffle the same as for its row checks, so it runs once.
+        failures = df.groupBy(col).agg(F.count(col).alias("_rows")).where("_rows > 1")
     elif check.kind == "unique_combination":
         failures = repeated_combinations(df, check.columns)
     elif check.kind == "relationships":
