@@ -49,13 +49,18 @@ def trailing_count(
     interval: str = "5 MINUTES",
     out: str = "nr_in_window",
     bucket_unit: str = "HOUR",
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add ``out``: rows with the same keys whose ``ts`` lies in the closed range [t - interval, t].
 
     Equal times count each other. ``bucket_unit`` must be at least as long as ``interval``.
+    ``drop_copies`` first drops rows that are equal in all columns; the shuffle for the frames brings them together too.
     """
     frame = _frame(keys, ts, interval)
-    counted = _bucketed(df, ts, interval, bucket_unit).withColumn(out, F.expr(f"count(1) OVER {frame}"))
+    rows = _bucketed(df, ts, interval, bucket_unit)
+    if drop_copies:
+        rows = rows.repartition(*keys, _BUCKET).distinct()
+    counted = rows.withColumn(out, F.expr(f"count(1) OVER {frame}"))
     return counted.where(F.col(_OWN)).drop(_OWN, _BUCKET)
 
 

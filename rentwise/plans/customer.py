@@ -281,14 +281,17 @@ def health_steps(days: DataFrame, history: DataFrame | None, start_date: str | N
     daily = days.where(F.col("dt_date") <= hi).na.fill(0, ["_sessions", "_searches", "_bookings"]).na.fill(0.0, ["_revenue"])
     sums = ["_sessions", "_searches", "_revenue", "_bookings"]
     nothing = [F.lit(0).cast(daily.schema[c].dataType).alias(c) for c in sums]
-    leaves = F.array(*[F.date_add("dt_date", n) for n in sorted({7, window_days} | ({2 * window_days} if with_earlier else set()))])
-    rows = daily.select("user_id", F.explode(leaves).alias("dt_date"), *nothing).where(F.col("dt_date") <= hi).unionByName(daily.select("user_id", "dt_date", *sums))
-    rows = rows.withColumns({"_active_before": F.lit(None).cast("date"), "_revenue_before": F.lit(0.0)})
+    no_history = [F.lit(None).cast("date").alias("_active_before"), F.lit(0.0).alias("_revenue_before")]
+    rows = daily.select("user_id", "dt_date", *sums, *no_history)
     if start_date:
         since = inputs_from(start_date, window_days)
         known = history.select("user_id", since.alias("dt_date"), *nothing, F.col("last_active").alias("_active_before"), F.col("revenue_before").alias("_revenue_before"))
         rows = rows.where(F.col("dt_date") >= since).unionByName(known)
-    changes = rows.repartition("user_id").groupBy("user_id", "dt_date").agg(
+    # Only the days themselves are shuffled; the dates on which they leave a window are added after that.
+    own = F.struct("dt_date", *sums, "_active_before", "_revenue_before")
+    leaves = [F.struct(F.date_add("dt_date", n).alias("dt_date"), *nothing, *no_history) for n in sorted({7, window_days} | ({2 * window_days} if with_earlier else set()))]
+    dates = F.when(F.col("_sessions") + F.col("_bookings") > 0, F.array(own, *leaves)).otherwise(F.array(own))
+    changes = rows.repartition("user_id").select("user_id", F.inline(dates)).where(F.col("dt_date") <= hi).groupBy("user_id", "dt_date").agg(
         *[F.sum(c).alias(c) for c in [*sums, "_revenue_before"]], F.max("_active_before").alias("_active_before"))
 
     w = Window.partitionBy("user_id").orderBy(F.unix_date("dt_date"))
@@ -357,8 +360,9 @@ def health_of_days(days: DataFrame, history: DataFrame | None, start_date: str |
 
 
 def store_health(grid: DataFrame, location: str, overwrite: str = "dynamic") -> None:
-    """Write whole months of the health grid; others stay, unless ``overwrite`` is "static". The rows of a user stay together, so that the files hardly repeat the ids."""
-    grid.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy("dt_month").parquet(location)
+    """Write whole months of the health grid; others stay, unless ``overwrite`` is "static". The rows of a user stay together, so that the files hardly repeat the ids.
+    Values stay the same over many days, which Zstandard packs much closer than the default codec."""
+    grid.write.mode("overwrite").option("compression", "zstd").option("partitionOverwriteMode", overwrite).partitionBy("dt_month").parquet(location)
 
 
 class HealthTables(NamedTuple):

@@ -53,9 +53,22 @@ def latest_human_sessions(raw: DataFrame) -> DataFrame:
     return keep_latest(human_sessions(raw), ["session_id"], newest_session_first())
 
 
-def newest_session_first() -> list[Column]:
+SESSION_TIEBREAK = ["ended_at", "user_id", "channel", "device", "country", "page_views", "utm_source", "utm_campaign"]
+
+
+def newest_session_first(tiebreak: Sequence[str] = SESSION_TIEBREAK) -> list[Column]:
     """The order of versions of one session."""
-    return [newest_first("started_at"), *tie_breakers(["ended_at", "user_id", "channel", "device", "country", "page_views", "utm_source", "utm_campaign"])]
+    return [newest_first("started_at"), *tie_breakers(tiebreak)]
+
+
+def stage_session_users(raw: DataFrame) -> DataFrame:
+    """Only id, user and start of each staged session.
+
+    Versions that tie as far as the user agree in all three, so the columns after it decide nothing here and are not shuffled.
+    """
+    upto_user = SESSION_TIEBREAK[:SESSION_TIEBREAK.index("user_id") + 1]
+    latest = keep_latest(human_sessions(raw), ["session_id"], newest_session_first(upto_user))
+    return latest.select("session_id", "user_id", F.col("started_at").alias("tsp_started"))
 
 
 def stage_sessions(raw: DataFrame) -> DataFrame:
@@ -76,14 +89,18 @@ def stage_sessions(raw: DataFrame) -> DataFrame:
     )
 
 
+def search_dates_ok() -> Column:
+    """True unless a raw search has a reversed date range."""
+    return F.col("dropoff_date").isNull() | (F.col("dropoff_date") >= F.col("pickup_date"))
+
+
 def stage_searches(raw: DataFrame) -> DataFrame:
     """Newest version per search, then rows with a reversed date range dropped (a missing
     drop-off keeps the row); place names title-cased, category lower-cased."""
     # Rows sharing a search id are copies, so the newest-first order needs no tie-breaker and
     # the scan reads only the columns a job uses.
     latest = keep_latest(raw, ["search_id"], [newest_first("searched_at")])
-    dates_ok = F.col("dropoff_date").isNull() | (F.col("dropoff_date") >= F.col("pickup_date"))
-    return latest.where(dates_ok).select(
+    return latest.where(search_dates_ok()).select(
         "search_id",
         "session_id",
         F.col("searched_at").alias("tsp_searched"),

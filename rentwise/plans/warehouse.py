@@ -114,6 +114,15 @@ class Warehouse:
     def sessions_fact(self) -> DataFrame:
         return self._keep(marts.build_sessions_fact(self.valid_sessions, self.valid_searches, self.valid_bookings, self.as_of))
 
+    @cached_property
+    def user_sessions(self) -> DataFrame:
+        """The sessions of identified users as customer health reads them. Unless layers are stored or given, they come
+        straight from the raw tables, so that only the few columns behind them are shuffled."""
+        if self.materialize or self._given:
+            return self.sessions_fact.where("user_id IS NOT NULL").select("session_id", "user_id", "dt_session", "nr_searches")
+        searches = intermediate.count_valid_searches(self.raw("raw_searches"), self.partners)
+        return marts.build_user_sessions(staging.stage_session_users(self.raw("raw_sessions")), searches)
+
     @cached_property
     def funnel_mart(self) -> DataFrame:
         return self._keep(marts.build_funnel_mart(self.sessions_fact))

@@ -12,6 +12,7 @@ from rentwise import jobs
 from rentwise.plans import churn, customer
 from rentwise.plans.warehouse import Warehouse
 from rentwise.session import AS_OF_KEY, table_path
+from rentwise.sources.schemas import RAW_TABLES
 from tests.conftest import assert_frames_match, scale_dir
 
 
@@ -103,3 +104,35 @@ def test_monthly_features_build_the_session_fact_once(spark):
     features = churn.user_month_features(sessions, bookings.withColumn("gross_revenue_amt", F.lit(50.0)))
     assert features._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1  # the bookings
     assert features.where("label = 1").count() == 30
+
+
+def test_users_sessions_equal_those_of_the_session_fact(spark):
+    """Made-up sessions in several versions and searches with copies, bursts, reversed dates and unknown partners."""
+    noon = dt.datetime(2025, 1, 10, 11, 58)
+    session = lambda sid, user, **kw: dict(session_id=sid, user_id=user, started_at=noon, is_bot=False) | kw
+    search = lambda n, sid, at=noon, **kw: dict(search_id=f"Q{n}", session_id=sid, searched_at=at, pickup_date=dt.date(2025, 2, 2)) | kw
+    sessions = [
+        session("S1", "U2", channel="a"), session("S1", "U1", channel="b"), session("S1", "U1", channel="a"),
+        session("S2", "U1"), session("S2", None, started_at=noon + dt.timedelta(days=1)),
+        session("S3", "U3"), session("S3", "U4", started_at=noon + dt.timedelta(days=1), is_bot=True),
+        session("S4", "U4"), session("S5", "U5", is_bot=True),
+    ]
+    searches = [
+        *[search(1, "S1")] * 3, search(2, "S1", partner_id_clicked="P1"), search(3, "S1", partner_id_clicked="P9"),
+        search(4, "S1", dropoff_date=dt.date(2025, 2, 1)), search(5, "S2"), search(6, "S5"), search(7, "S9"),
+        *[search(100 + n, "S3", noon + dt.timedelta(seconds=4 * n)) for n in range(60)] * 2,
+    ]
+    raw = {"raw_sessions": sessions, "raw_searches": searches, "raw_partners": [dict(partner_id="P1", status="active")], "raw_bookings": [], "exchange_rates": []}
+    tables = {n: spark.createDataFrame([tuple(r.get(c) for c in RAW_TABLES[n].fieldNames()) for r in rows], RAW_TABLES[n]) for n, rows in raw.items()}
+    wh = Warehouse(spark, "", overrides=tables)
+    found = {tuple(r) for r in wh.user_sessions.collect()}
+    assert found == {("S1", "U1", noon.date(), 2), ("S3", "U3", noon.date(), 49), ("S4", "U4", noon.date(), 0)}
+    assert found == {tuple(r) for r in wh.sessions_fact.where("user_id IS NOT NULL").select(*wh.user_sessions.columns).collect()}
+
+
+def test_customer_health_shuffles_only_days_and_the_columns_behind_them(spark):
+    steps = customer.health_steps(customer.user_days(*made_up_days(spark, 20)), None, None, "2025-03-31")
+    plan = steps._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")  # the dates on which days leave a window are added after the shuffle
+    plan = Warehouse(spark, scale_dir("sf0.001")).user_sessions._jdf.queryExecution().executedPlan().toString()
+    assert "channel" not in plan and "hashpartitioning(search_id" not in plan
